@@ -73,8 +73,8 @@ def expand_ticks(intervals: DataFrame) -> DataFrame:
     )
 
 
-def load_changes(intervals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Net change of load and of running instances at each change tick (per key).
+def change_rows(intervals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Two change rows per interval: (keys..., tick, d_load, d_active) at its start and end.
 
     Intervals without a `cpu` column change only the running count.
     """
@@ -86,24 +86,27 @@ def load_changes(intervals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     end = F.struct(
         F.col("end_time").alias("tick"), (-cpu).alias("d_load"), F.lit(-1).cast("bigint").alias("d_active")
     )
-    changes = intervals.select(*keys, F.inline(F.array(start, end)))
+    return intervals.select(*keys, F.inline(F.array(start, end)))
+
+
+def sum_changes(changes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Net change of load and running count per change tick (a partial aggregate)."""
     return changes.groupBy(*keys, "tick").agg(
         F.sum("d_load").alias("d_load"), F.sum("d_active").alias("d_active")
     )
 
 
-def load_segments(
-    intervals: DataFrame, keys: Sequence[str] = (), width: int = DEFAULT_WIDTH
-) -> DataFrame:
-    """Constant-load busy stretches: (keys..., seg_start, seg_end, load, active).
+def load_changes(intervals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Net change of load and of running instances at each change tick (per key)."""
+    return sum_changes(change_rows(intervals, keys), keys)
 
-    Each row covers ticks seg_start <= t < seg_end, during which `active`
-    intervals run with exact summed CPU `load` (a decimal).  Idle stretches
-    are absent.  Adjacent segments may share a load when only the instance count
-    changed between them.
-    """
+
+def segments_from_changes(
+    changes: DataFrame, keys: Sequence[str] = (), width: int = DEFAULT_WIDTH
+) -> DataFrame:
+    """Constant-load busy segments from summed change rows (see load_segments)."""
     scanned = running_totals(
-        load_changes(intervals, keys),
+        changes,
         keys,
         "tick",
         sums={"load": "d_load", "active": "d_active"},
@@ -119,6 +122,19 @@ def load_segments(
     )
 
 
+def load_segments(
+    intervals: DataFrame, keys: Sequence[str] = (), width: int = DEFAULT_WIDTH
+) -> DataFrame:
+    """Constant-load busy stretches: (keys..., seg_start, seg_end, load, active).
+
+    Each row covers ticks seg_start <= t < seg_end, during which `active`
+    intervals run with exact summed CPU `load` (a decimal).  Idle stretches
+    are absent.  Adjacent segments may share a load when only the instance count
+    changed between them.
+    """
+    return segments_from_changes(load_changes(intervals, keys), keys, width)
+
+
 def segments_to_ticks(segments: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Expand segments to one row per tick: (keys..., tick, load, active)."""
     return segments.select(
