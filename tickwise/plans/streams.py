@@ -13,6 +13,7 @@ import glob as _glob
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.plans.tables import table_path
+from tickwise.plans.tasks import VALID_INSTANCES_SQL
 from tickwise.sources.storage import exists, new_run_dir, read_latest
 from tickwise.sources.trace import parse_trace_lines
 from tickwise.streaming import reports
@@ -26,6 +27,13 @@ CORES_SCHEMA = "machine_id string, peak_load double, cores bigint"
 WINDOWS_SCHEMA = "window_start bigint, window_end bigint, finished bigint, failed bigint"
 PEAKS_SCHEMA = "peak_rank bigint, peak_start bigint, usage double, duration bigint"
 
+FINISHED_PER_MINUTE_SQL = f"""
+SELECT end_time - (end_time % 60) AS window_start, end_time - (end_time % 60) + 60 AS window_end,
+       COUNT(*) AS finished,
+       COUNT(*) FILTER (WHERE lower(trim(status, ' ' || chr(9) || chr(10) || chr(13))) = 'failed') AS failed
+FROM ({VALID_INSTANCES_SQL}) GROUP BY 1, 2
+"""
+
 
 def stream_path(path: str) -> str:
     """A path the file stream source accepts for `path`.
