@@ -8,8 +8,9 @@ with one row per bucket, are scanned in order to give each bucket its carry-in
 the classic two-level prefix scan (Blelloch, 1990).
 
 The big side is partitioned by (key, bucket) once, for the local window; the
-join with the carry table reuses that partitioning.  The carry table has one
-row per non-empty bucket, so adaptive execution broadcasts it when it is small.
+bucket totals are aggregated from the same partitions without a shuffle.  The
+carry table has one row per non-empty bucket, so adaptive execution broadcasts
+it back when it is small and joins it by bucket otherwise.
 """
 
 from __future__ import annotations
@@ -74,12 +75,25 @@ def running_totals(
         local_cols.append(F.lead(order).over(local_w).alias("_ln"))
     local = df.select("*", *local_cols)
 
-    total_aggs = [F.sum(src).alias(f"_ts_{out}") for out, src in sums.items()]
-    total_aggs += [F.max(src).alias(f"_tm_{out}") for out, src in maxes.items()]
+    # Bucket totals are read off each bucket's last scanned row.  Referring to
+    # the window's output keeps the local scan in this branch, so the totals
+    # reuse its (key, bucket) shuffle instead of shuffling the input again.
+    last = F.col(order)
+    total_aggs = []
+    for out, src in sums.items():
+        running = F.coalesce(F.col(f"_ls_{out}"), F.lit(0))
+        if exclusive:
+            running = running + F.coalesce(F.col(src), F.lit(0))
+        total_aggs.append(F.max_by(running, last).alias(f"_ts_{out}"))
+    for out, src in maxes.items():
+        running = F.col(f"_lm_{out}")
+        if exclusive:
+            running = F.greatest(running, F.col(src))
+        total_aggs.append(F.max_by(running, last).alias(f"_tm_{out}"))
     if previous:
-        total_aggs.append(F.max_by(F.struct(*previous), F.col(order)).alias("_tlast"))
+        total_aggs.append(F.max_by(F.struct(*previous), last).alias("_tlast"))
     total_aggs.append(F.min(order).alias("_tfirst"))
-    totals = df.groupBy(*part).agg(*total_aggs)
+    totals = local.groupBy(*part).agg(*total_aggs)
 
     bucket_w = _window(keys, BUCKET)
     before = bucket_w.rowsBetween(Window.unboundedPreceding, -1)
