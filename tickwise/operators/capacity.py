@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.operators.load import machine_segments
-from tickwise.operators.scan import DEFAULT_WIDTH
 
 
 def cores_for(peak_load: Column, cpu_per_core: float = 100.0) -> Column:
@@ -21,7 +20,7 @@ def cores_for(peak_load: Column, cpu_per_core: float = 100.0) -> Column:
     return F.when(peak_load > 0, F.ceil(peak_load / F.lit(float(cpu_per_core)))).otherwise(F.lit(0)).cast("bigint")
 
 
-def machine_cores(trace: DataFrame, cpu_per_core: float = 100.0, width: int = DEFAULT_WIDTH) -> DataFrame:
+def machine_cores(trace: DataFrame, cpu_per_core: float = 100.0, width: int | None = None) -> DataFrame:
     """(machine_id, peak_load, cores) for every machine with a usable interval."""
     peak = machine_segments(trace, width).groupBy("machine_id").agg(F.max("load").cast("double").alias("peak_load"))
     return peak.select("machine_id", "peak_load", cores_for(F.col("peak_load"), cpu_per_core).alias("cores"))
@@ -32,7 +31,7 @@ def cores_histogram(cores: DataFrame) -> DataFrame:
     return cores.groupBy("cores").agg(F.count("*").alias("machine_count"))
 
 
-def machine_peak_tick(trace: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
+def machine_peak_tick(trace: DataFrame, width: int | None = None) -> DataFrame:
     """(machine_id, peak_load, first_peak_tick, peak_ticks): when and how long each machine peaked."""
     seg = machine_segments(trace, width)
     peak = seg.groupBy("machine_id").agg(F.max("load").alias("_peak"))
@@ -44,7 +43,7 @@ def machine_peak_tick(trace: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame
     )
 
 
-def machine_usage_summary(trace: DataFrame, cpu_per_core: float = 100.0, width: int = DEFAULT_WIDTH) -> DataFrame:
+def machine_usage_summary(trace: DataFrame, cpu_per_core: float = 100.0, width: int | None = None) -> DataFrame:
     """(machine_id, busy_ticks, core_seconds, mean_busy_load, peak_load, cores)."""
     seg = machine_segments(trace, width)
     length = F.col("seg_end") - F.col("seg_start")

@@ -102,7 +102,7 @@ def load_changes(intervals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def segments_from_changes(
-    changes: DataFrame, keys: Sequence[str] = (), width: int = DEFAULT_WIDTH
+    changes: DataFrame, keys: Sequence[str] = (), width: int | None = DEFAULT_WIDTH
 ) -> DataFrame:
     """Constant-load busy segments from summed change rows (see load_segments)."""
     scanned = running_totals(
@@ -123,7 +123,7 @@ def segments_from_changes(
 
 
 def load_segments(
-    intervals: DataFrame, keys: Sequence[str] = (), width: int = DEFAULT_WIDTH
+    intervals: DataFrame, keys: Sequence[str] = (), width: int | None = DEFAULT_WIDTH
 ) -> DataFrame:
     """Constant-load busy stretches: (keys..., seg_start, seg_end, load, active).
 
@@ -151,12 +151,16 @@ def cluster_load(trace: DataFrame, metric: str = "avg", width: int = DEFAULT_WID
     return ticks.select("tick", F.col("load").cast("double").alias("cpu_load"))
 
 
-def machine_segments(trace: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
-    """Per-machine constant-load segments on maximum CPU."""
+def machine_segments(trace: DataFrame, width: int | None = None) -> DataFrame:
+    """Per-machine constant-load segments on maximum CPU.
+
+    Each machine's changes are scanned in one window partition: their number is
+    bounded by the ticks the machine is busy, however many rows it ran.
+    """
     return load_segments(cpu_intervals(trace, "max"), keys=["machine_id"], width=width)
 
 
-def machine_load(trace: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
+def machine_load(trace: DataFrame, width: int | None = None) -> DataFrame:
     """(machine_id, tick, cpu_load): summed maximum CPU per machine and busy tick."""
     ticks = segments_to_ticks(machine_segments(trace, width), keys=["machine_id"])
     return ticks.select("machine_id", "tick", F.col("load").cast("double").alias("cpu_load"))

@@ -35,7 +35,7 @@ def detect_peaks(
     keys: Sequence[str] = (),
     tick: str = "tick",
     value: str = "load",
-    width: int = DEFAULT_WIDTH,
+    width: int | None = DEFAULT_WIDTH,
 ) -> DataFrame:
     """(keys..., peak_start, usage, duration) for a series with one row per (keys, tick).
 
@@ -46,11 +46,12 @@ def detect_peaks(
     base = series.select(*keys, F.col(tick).alias("tick"), F.col(value).alias("v"))
     with_record = running_totals(base, keys, "tick", maxes={"_b": "v"}, exclusive=True, width=width)
     b = F.greatest(F.coalesce(F.col("_b"), F.lit(0)), F.lit(0))
+    carried = ["_bucket"] if "_bucket" in with_record.columns else []
     classified = with_record.select(
         *keys,
         "tick",
         "v",
-        "_bucket",
+        *carried,
         (F.col("v") > b).alias("_rise"),
         (F.col("v") < b).alias("_drop"),
     ).withColumn("_non_rise", F.when(F.col("_rise"), 0).otherwise(1))

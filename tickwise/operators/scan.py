@@ -44,7 +44,7 @@ def running_totals(
     previous: Sequence[str] = (),
     next_order: str | None = None,
     exclusive: bool = False,
-    width: int = DEFAULT_WIDTH,
+    width: int | None = DEFAULT_WIDTH,
 ) -> DataFrame:
     """Add running aggregates along `order` within each group of `keys`.
 
@@ -56,10 +56,18 @@ def running_totals(
 
     `order` must be unique within a key.  The result keeps all columns of `df`
     plus the bucket column `_bucket`, which a later scan of the same series reuses.
+
+    width=None scans each key's series in one window partition, with no buckets.
+    That suits keyed series whose length is bounded by the clock rather than by
+    the row count (a machine's load changes at most twice per tick it sees).
     """
     sums = dict(sums or {})
     maxes = dict(maxes or {})
     keys = list(keys)
+    if width is None:
+        if not keys:
+            raise ValueError("a series without keys must be scanned in buckets")
+        return _direct_scan(df, keys, order, sums, maxes, previous, next_order, exclusive)
     if BUCKET not in df.columns:
         df = df.withColumn(BUCKET, bucket_of(order, width))
     part = [*keys, BUCKET]
@@ -122,3 +130,14 @@ def running_totals(
     if next_order:
         outs.append(F.coalesce(F.col("_ln"), F.col("_cn")).alias(next_order))
     return joined.select(*df.columns, *outs)
+
+
+def _direct_scan(df, keys, order, sums, maxes, previous, next_order, exclusive) -> DataFrame:
+    w = _window(keys, order)
+    frame = w.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
+    cols = [F.coalesce(F.sum(src).over(frame), F.lit(0)).alias(out) for out, src in sums.items()]
+    cols += [F.max(src).over(frame).alias(out) for out, src in maxes.items()]
+    cols += [F.lag(c).over(w).alias(f"prev_{c}") for c in previous]
+    if next_order:
+        cols.append(F.lead(order).over(w).alias(next_order))
+    return df.select("*", *cols)

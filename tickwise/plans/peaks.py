@@ -75,16 +75,23 @@ def ranked_cluster_peaks(trace: DataFrame, metric: str = "avg", width: int = DEF
     return peaks.rank_peaks(peaks.with_double_usage(found))
 
 
-def ranked_machine_peaks(trace: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
-    """(machine_id, peak_rank, peak_start, usage, duration) of each machine's max-CPU load."""
+def ranked_machine_peaks(trace: DataFrame, width: int | None = None) -> DataFrame:
+    """(machine_id, peak_rank, peak_start, usage, duration) of each machine's max-CPU load.
+
+    Each machine's series is scanned in its own window partition (see machine_segments).
+    """
     keys = ["machine_id"]
     segments = load.machine_segments(trace, width)
     found = peaks.detect_peaks(peaks.segment_probe_ticks(segments, keys), keys, width=width)
     return peaks.rank_peaks(peaks.with_double_usage(found), keys)
 
 
-def monitored_series_peaks(series: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
-    """(series_id, peak_start, usage, duration) per monitored series; repeated rows count once."""
+def monitored_series_peaks(series: DataFrame, width: int | None = DEFAULT_WIDTH) -> DataFrame:
+    """(series_id, peak_start, usage, duration) per monitored series; repeated rows count once.
+
+    A monitored series is a raw tick series, one row per sample, so it is scanned
+    in tick buckets: one series may be long.
+    """
     clean = (
         series.where(is_finite(F.col("cpu_load")))
         .select("series_id", "tick", exact(F.col("cpu_load")).alias("load"))
