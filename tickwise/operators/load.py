@@ -193,6 +193,30 @@ def cluster_idle_gaps(trace: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame
     )
 
 
+def machine_idle_gaps(trace: DataFrame) -> DataFrame:
+    """(machine_id, gap_start, gap_end, length): idle stretches of each machine.
+
+    A machine is busy at a tick when any run with usable times covers it,
+    whatever its metrics.  Gaps lie strictly between the machine's first and
+    last busy tick.  Each machine's changes are scanned in one window partition.
+    """
+    keys = ["machine_id"]
+    scanned = running_totals(
+        load_changes(run_intervals(trace), keys),
+        keys,
+        "tick",
+        sums={"active": "d_active"},
+        next_order="next_tick",
+        width=None,
+    )
+    return scanned.where((F.col("active") == 0) & F.col("next_tick").isNotNull()).select(
+        "machine_id",
+        F.col("tick").alias("gap_start"),
+        F.col("next_tick").alias("gap_end"),
+        (F.col("next_tick") - F.col("tick")).alias("length"),
+    )
+
+
 def cluster_load_segments(
     trace: DataFrame, metric: str = "avg", width: int = DEFAULT_WIDTH
 ) -> DataFrame:

@@ -87,6 +87,16 @@ SELECT tick + 1 AS gap_start, next_tick AS gap_end, next_tick - tick - 1 AS leng
 FROM n WHERE next_tick > tick + 1
 """
 
+MACHINE_IDLE_GAPS_SQL = """
+WITH t AS (
+  SELECT DISTINCT COALESCE(machine_id, '') AS machine_id, unnest(range(start_time, end_time)) AS tick
+  FROM instances WHERE start_time IS NOT NULL AND end_time IS NOT NULL AND start_time < end_time
+),
+n AS (SELECT machine_id, tick, LEAD(tick) OVER (PARTITION BY machine_id ORDER BY tick) AS next_tick FROM t)
+SELECT machine_id, tick + 1 AS gap_start, next_tick AS gap_end, next_tick - tick - 1 AS length
+FROM n WHERE next_tick > tick + 1
+"""
+
 CLUSTER_LOAD_HOURLY_SQL = f"""
 WITH e AS (SELECT tick, SUM(CAST(cpu AS DECIMAL(24,6))) AS load FROM ({EXPAND_TICKS_AVG_SQL}) GROUP BY tick)
 SELECT CAST(floor(tick / 3600) AS BIGINT) AS hour, COUNT(*) AS active_ticks,
@@ -155,6 +165,10 @@ def cluster_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.cluster_idle_gaps(instances(spark, data_dir))
 
 
+def machine_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load.machine_idle_gaps(instances(spark, data_dir))
+
+
 def cluster_load_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.cluster_load_hourly(instances(spark, data_dir))
 
