@@ -114,6 +114,18 @@ def assignment_stats(points: DataFrame, centroids: Sequence[Centroid]) -> StepSt
     return stats
 
 
+def _spread(points: DataFrame) -> DataFrame:
+    """Points spread over at least the cluster's default parallelism before caching.
+
+    Every step scans the cached points; input with fewer splits than cores
+    would leave cores idle in every step, so it is redistributed once.
+    """
+    parallelism = points.sparkSession.sparkContext.defaultParallelism
+    if points.rdd.getNumPartitions() < parallelism:
+        return points.repartition(parallelism)
+    return points
+
+
 def move_centroids(centroids: Sequence[Centroid], stats: StepStats, anchor_weight: float) -> list[Centroid]:
     """(sum + w * old) / (n + w) per coordinate; a cluster with no point stays."""
     moved = []
@@ -158,7 +170,7 @@ def kmeans_fit(
     each step (used to write and checkpoint progress); `start_iteration` numbers
     the first step when resuming.
     """
-    features = points.select(*FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+    features = _spread(points.select(*FEATURES)).persist(StorageLevel.MEMORY_AND_DISK)
     history: list[Iteration] = []
     current = [tuple(map(float, c)) for c in seeds]
     try:
@@ -255,7 +267,7 @@ def kmeans_fit_last_point(
     "Last" is the point with the largest `position`, a column fixing the order
     in which points are seen (table order), which makes the result repeatable.
     """
-    features = points.select(*FEATURES, position).persist(StorageLevel.MEMORY_AND_DISK)
+    features = _spread(points.select(*FEATURES, position)).persist(StorageLevel.MEMORY_AND_DISK)
     history: list[Iteration] = []
     current = [tuple(map(float, c)) for c in seeds]
     try:
