@@ -10,13 +10,34 @@ import pytest
 from tickwise.plans import load, peaks, tasks
 
 
+@pytest.fixture(autouse=True)
+def no_cached_tables(spark):
+    """Cached copies of the input would replace the file scans these tests inspect."""
+    spark.catalog.clearCache()
+
+
 def plan_text(df):
     buf = io.StringIO()
     with redirect_stdout(buf):
-        df.explain("formatted")
+        df.explain()
     return buf.getvalue()
 
 
+def windows(text):
+    """(partitioned, line) for every Window operator in a plan.
+
+    A window prints its function list, then its partition list when it has one,
+    then its order list.
+    """
+    found = []
+    for line in text.splitlines():
+        if "Window [" not in line:
+            continue
+        body = line.split("Window [", 1)[1]
+        found.append((body.count("], [") >= 2, line.strip()))
+    return found
+
+
 QUERIES = [
     tasks.task_list_report,
     tasks.flag_stragglers,
@@ -32,27 +53,38 @@ QUERIES = [
 def test_no_python_evaluation(spark, small_dir, query):
     text = plan_text(query(spark, small_dir))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
-    assert "Scan parquet" in text
+    assert "FileScan parquet" in text
 
 
 def test_filters_reach_the_scan(spark, small_dir):
     text = plan_text(tasks.task_list_report(spark, small_dir))
-    assert re.search(r"PushedFilters: \[IsNotNull\(start_time\), IsNotNull\(end_time\)", text)
+    assert "PushedFilters: [IsNotNull(start_time), IsNotNull(end_time)" in text
     read_schema = re.search(r"ReadSchema: struct<([^>]*)>", text).group(1)
     assert "cpu_avg" not in read_schema and "machine_id" not in read_schema
 
 
-def test_windows_are_partitioned(spark, small_dir):
-    """Every ordered window has a partition key; the global ones only see bucket totals or peaks."""
+def test_cluster_scans_are_bucketed(spark, small_dir):
+    """Windows over the load series are partitioned by bucket; the unpartitioned
+    ones run over bucket totals (one per ordered pass) and the final peak ranking."""
     text = plan_text(peaks.peak_report_avg(spark, small_dir))
-    windows = re.findall(r"Window \[.*?\], \[(.*?)\], \[", text)
-    assert windows
-    unpartitioned = [w for w in windows if not w.strip()]
-    # One bucket-total scan per ordered pass (running maximum, run count, sweep) and the final rank.
-    assert len(unpartitioned) <= 4
+    found = windows(text)
+    partitioned = [line for ok, line in found if ok]
+    unpartitioned = [line for ok, line in found if not ok]
+    assert partitioned and all("_bucket" in line for line in partitioned)
+    # The printed tree repeats shared subtrees, so count kinds rather than nodes.
+    assert unpartitioned
+    assert all("_ts_" in line or "_tm_" in line or "row_number()" in line for line in unpartitioned)
+    assert any("row_number()" in line for line in unpartitioned)
+
+
+def test_machine_scans_partition_by_machine(spark, small_dir):
+    text = plan_text(peaks.machine_load_peaks(spark, small_dir))
+    found = windows(text)
+    assert found and all(ok for ok, _ in found)
+    assert all("machine_id" in line for _, line in found)
 
 
 def test_task_report_single_pass_over_rows(spark, small_dir):
     text = plan_text(tasks.task_list_report(spark, small_dir))
-    assert text.count("Scan parquet") == 1
-    assert "HashAggregate" in text
+    assert text.count("FileScan parquet") == 1
+    assert "partial_count" in text
