@@ -114,3 +114,13 @@ def test_results_ignore_partitioning(spark, partitions):
     got = sorted(tuple(r) for r in load.cluster_load(trace, width=4).collect())
     ref = sorted(tuple(r) for r in load.cluster_load(random_trace(spark, 5)).collect())
     assert got == ref
+
+
+def test_long_intervals_expand_in_chunks(spark):
+    rows = [("i", "t", "j", "ok", -5, 10_000, "m", 1.0, 2.0, 1.0, 1.0), ("k", "t", "j", "ok", 9_990, 10_003, "m", 0.5, 1.0, 1.0, 1.0)]
+    trace = spark.createDataFrame(rows, TRACE_SCHEMA)
+    ticks = load.expand_ticks(load.cpu_intervals(trace))
+    assert ticks.count() == 10_005 + 13
+    assert ticks.agg(F.min("tick"), F.max("tick"), F.countDistinct("tick")).first() == (-5, 10_002, 10_008)
+    series = {r.tick: r.cpu_load for r in load.cluster_load(trace).collect()}
+    assert len(series) == 10_008 and series[9_995] == 1.5 and series[10_001] == 0.5

@@ -64,13 +64,27 @@ def run_intervals(trace: DataFrame) -> DataFrame:
     )
 
 
+#: Ticks per chunk when expanding a range: no generated array is longer than this.
+EXPAND_CHUNK = 4096
+
+
+def explode_range(df: DataFrame, start: str, end: str, out: str = "tick", chunk: int = EXPAND_CHUNK) -> DataFrame:
+    """One row per integer in [start, end) for each row of `df`, in column `out`.
+
+    The range is cut into chunks first, so a very long interval never becomes one
+    huge in-memory array.
+    """
+    step = F.lit(chunk).cast("bigint")
+    chunked = df.withColumn(
+        "_chunk", F.explode(F.sequence(F.col(start), F.col(end) - 1, step))
+    )
+    last = F.least(F.col("_chunk") + step, F.col(end)) - 1
+    return chunked.withColumn(out, F.explode(F.sequence(F.col("_chunk"), last))).drop("_chunk")
+
+
 def expand_ticks(intervals: DataFrame) -> DataFrame:
     """One (machine_id, tick, cpu) row per tick of every interval; nothing is summed."""
-    return intervals.select(
-        "machine_id",
-        F.explode(F.sequence(F.col("start_time"), F.col("end_time") - 1)).alias("tick"),
-        "cpu",
-    )
+    return explode_range(intervals, "start_time", "end_time").select("machine_id", "tick", "cpu")
 
 
 def change_rows(intervals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -137,12 +151,7 @@ def load_segments(
 
 def segments_to_ticks(segments: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Expand segments to one row per tick: (keys..., tick, load, active)."""
-    return segments.select(
-        *keys,
-        F.explode(F.sequence(F.col("seg_start"), F.col("seg_end") - 1)).alias("tick"),
-        "load",
-        "active",
-    )
+    return explode_range(segments, "seg_start", "seg_end").select(*keys, "tick", "load", "active")
 
 
 def cluster_load(trace: DataFrame, metric: str = "avg", width: int = DEFAULT_WIDTH) -> DataFrame:
