@@ -1,11 +1,11 @@
 """Command-line jobs: each reads a trace and writes one report folder.
 
-    spark-submit -m tickwise.plans.cli task-list  INPUT OUTPUT
-    spark-submit -m tickwise.plans.cli job-list   INPUT OUTPUT
-    spark-submit -m tickwise.plans.cli peaks      INPUT OUTPUT [--max]
-    spark-submit -m tickwise.plans.cli capacity   INPUT OUTPUT
-    spark-submit -m tickwise.plans.cli kmeans     INPUT OUTPUT SEEDS [--iter N]
-    spark-submit -m tickwise.plans.cli ingest     INPUT TABLE CHECKPOINT
+    spark-submit --py-files tickwise.zip tickwise/plans/cli.py task-list INPUT OUTPUT
+    ... job-list INPUT OUTPUT
+    ... peaks    INPUT OUTPUT [--max]
+    ... capacity INPUT OUTPUT
+    ... kmeans   INPUT OUTPUT SEEDS [--iter N]
+    ... ingest   INPUT TABLE CHECKPOINT
 
 INPUT is a headerless CSV trace (file or folder) or a Parquet table whose path
 ends in .parquet.  Reports are folders of text part files and are never
