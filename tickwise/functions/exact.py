@@ -7,7 +7,6 @@ decimal; the result is returned as a double only at the end.
 """
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 #: Six decimal places; values up to 10**18 in magnitude.
 EXACT_TYPE = "decimal(24,6)"
