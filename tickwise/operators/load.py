@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.exact import exact
 from tickwise.functions.parse import is_finite
 from tickwise.operators.scan import DEFAULT_WIDTH, running_totals
+from tickwise.sources.storage import materialize
 
 METRICS = {"avg": "cpu_avg", "max": "cpu_max"}
 
@@ -239,9 +240,10 @@ def cluster_load_segments(
     scanned = running_totals(
         changes, [], "tick", sums={"load": "d_load", "active": "d_active"}, width=width
     )
-    with_prev = running_totals(
-        scanned.drop("_bucket"), [], "tick", previous=["load", "active"], width=width
-    )
+    # The series of change ticks is small; storing it keeps the two later scans
+    # from re-deriving it from the trace.
+    scanned = materialize(scanned.drop("_bucket"))
+    with_prev = running_totals(scanned, [], "tick", previous=["load", "active"], width=width)
     opens = (F.col("active") > 0) & (
         F.col("prev_active").isNull()
         | (F.col("prev_active") == 0)

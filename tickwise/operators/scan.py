@@ -27,8 +27,14 @@ DEFAULT_WIDTH = 2048
 
 
 def bucket_of(order: str, width: int) -> Column:
-    """floor(order / width) in 64-bit integer arithmetic (negative values included)."""
-    return F.expr(f"(`{order}` - pmod(`{order}`, {int(width)}L)) div {int(width)}L")
+    """floor(order / width) in 64-bit integer arithmetic (negative values included).
+
+    The result is declared non-null: a nullable join key would make the optimizer
+    add a not-null filter below one side's shuffle, and the two sides of a scan
+    could then no longer share that shuffle.
+    """
+    w = int(width)
+    return F.coalesce(F.expr(f"(`{order}` - pmod(`{order}`, {w}L)) div {w}L"), F.lit(0).cast("bigint"))
 
 
 def _window(keys: Sequence[str], order: str):

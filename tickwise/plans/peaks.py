@@ -11,6 +11,7 @@ from tickwise.operators import load, peaks, report_lines
 from tickwise.operators.scan import DEFAULT_WIDTH
 from tickwise.plans.load import CLUSTER_LOAD_AVG_SQL, CLUSTER_LOAD_MAX_SQL, MACHINE_LOAD_SQL
 from tickwise.plans.tables import instances, load_series
+from tickwise.sources.storage import materialize
 
 
 def _peaks_sql(series_sql: str, keys: str = "") -> str:
@@ -69,9 +70,15 @@ SERIES_PEAKS_RANKED_SQL = _ranked_sql(SERIES_PEAKS_SQL, "series_id")
 
 
 def ranked_cluster_peaks(trace: DataFrame, metric: str = "avg", width: int = DEFAULT_WIDTH) -> DataFrame:
-    """(peak_rank, peak_start, usage, duration) of the cluster-wide load on one metric."""
+    """(peak_rank, peak_start, usage, duration) of the cluster-wide load on one metric.
+
+    The probe ticks (two per constant-load segment, see segment_probe_ticks) are
+    written to the shared folder before the two ordered scans of the peak rule,
+    so those scans start from a small stored series rather than the raw trace.
+    """
     segments = load.load_segments(load.cpu_intervals(trace, metric), width=width)
-    found = peaks.detect_peaks(peaks.segment_probe_ticks(segments), width=width)
+    probes = materialize(peaks.segment_probe_ticks(segments))
+    found = peaks.detect_peaks(probes, width=width)
     return peaks.rank_peaks(peaks.with_double_usage(found))
 
 

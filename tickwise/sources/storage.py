@@ -23,6 +23,19 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` to the shared checkpoint folder and continue from the written copy.
+
+    This cuts the lineage: later plans start from the stored rows, so chained
+    scans do not grow the plan, and a lost executor recomputes from the copy
+    rather than from the original input.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared folder for one run of `name`."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
