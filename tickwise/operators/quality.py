@@ -27,7 +27,12 @@ def duplicate_instance_rows(trace: DataFrame) -> DataFrame:
 
 
 def instance_retries(trace: DataFrame) -> DataFrame:
-    """Instance names seen in more than one distinct row of the same task."""
+    """Instance names seen in more than one distinct row of the same task.
+
+    Exact copies are removed first with a partial (map-side) aggregation, so
+    even a row copied millions of times is collapsed before any shuffle; the
+    attempts per instance are then counted over distinct rows only.
+    """
     attempts = distinct_instances(trace).groupBy("job_name", "task_name", "instance_name").agg(
         F.count("*").alias("attempts"),
         F.count_if(is_status(F.col("status"), "failed")).alias("failed_attempts"),
