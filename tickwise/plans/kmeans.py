@@ -58,6 +58,88 @@ FROM c LEFT JOIN s ON c.cluster_id = s.cluster_id
 """
 
 
+def _distance_sql(point: str, centre: str) -> str:
+    return (
+        f"sqrt(({point}.duration - {centre}.duration) * ({point}.duration - {centre}.duration)"
+        f" + ({point}.cpu_avg - {centre}.cpu_avg) * ({point}.cpu_avg - {centre}.cpu_avg)"
+        f" + ({point}.mem_avg - {centre}.mem_avg) * ({point}.mem_avg - {centre}.mem_avg))"
+    )
+
+
+def kmeans_steps_sql(centroid_set: str, iterations: int, weight: float) -> tuple[str, list[str]]:
+    """SQL common table expressions unrolling `iterations` k-means steps.
+
+    Returns the WITH clause and the names of the per-step centroid tables
+    (c1 .. cN), each with (cluster_id, duration, cpu_avg, mem_avg, point_count).
+    """
+    ctes = [
+        f"p AS MATERIALIZED (SELECT *, ROW_NUMBER() OVER () AS pid FROM ({INSTANCE_FEATURES_SQL}))",
+        f"c0 AS MATERIALIZED (SELECT cluster_id, duration, cpu_avg, mem_avg, 0 AS point_count "
+        f"FROM ({READ_INITIAL_CENTROIDS_SQL}) WHERE centroid_set = '{centroid_set}')",
+    ]
+    for i in range(1, iterations + 1):
+        prev = f"c{i - 1}"
+        ctes.append(
+            f"a{i} AS MATERIALIZED (SELECT p.pid, ANY_VALUE(p.duration) AS duration, ANY_VALUE(p.cpu_avg) AS cpu_avg, "
+            f"ANY_VALUE(p.mem_avg) AS mem_avg, arg_min(k.cluster_id, ({_distance_sql('p', 'k')}, k.cluster_id)) AS cid, "
+            f"MIN({_distance_sql('p', 'k')}) AS distance FROM p, {prev} k GROUP BY p.pid)"
+        )
+        ctes.append(
+            f"c{i} AS MATERIALIZED (SELECT k.cluster_id, "
+            + ", ".join(
+                f"CASE WHEN s.n IS NULL THEN k.{col} ELSE (s.s_{col} + {weight} * k.{col}) / (s.n + {weight}) END AS {col}"
+                for col in ("duration", "cpu_avg", "mem_avg")
+            )
+            + f", COALESCE(s.n, 0) AS point_count FROM {prev} k LEFT JOIN (SELECT cid, SUM(duration) AS s_duration, "
+            f"SUM(cpu_avg) AS s_cpu_avg, SUM(mem_avg) AS s_mem_avg, COUNT(*) AS n FROM a{i} GROUP BY cid) s "
+            f"ON s.cid = k.cluster_id)"
+        )
+    return "WITH " + ",\n".join(ctes), [f"c{i}" for i in range(1, iterations + 1)]
+
+
+def _history_sql(centroid_set: str, iterations: int, weight: float) -> str:
+    with_clause, steps = kmeans_steps_sql(centroid_set, iterations, weight)
+    parts = [
+        f"SELECT CAST({i} AS INTEGER) AS iteration, CAST(cluster_id AS INTEGER) AS cluster_id, duration, cpu_avg, "
+        f"mem_avg, point_count FROM {name}"
+        for i, name in enumerate(steps)
+    ]
+    return with_clause + "\n" + "\nUNION ALL\n".join(parts)
+
+
+KMEANS_REPORT_SQL = _history_sql(DEFAULT_SET, DEFAULT_ITERATIONS, 1.0)
+KMEANS_LLOYD_SQL = _history_sql(DEFAULT_SET, DEFAULT_ITERATIONS, 0.0)
+KMEANS_K8_SQL = _history_sql("k8", DEFAULT_ITERATIONS, 1.0)
+
+_FINAL_WITH, _FINAL_STEPS = kmeans_steps_sql(DEFAULT_SET, DEFAULT_ITERATIONS + 1, 1.0)
+
+# Step 11 assigns every point to the tenth step's centroids.
+KMEANS_ASSIGNMENTS_SQL = f"""{_FINAL_WITH}
+SELECT f.job_name, f.task_name, f.instance_name, f.machine_id, f.duration, f.cpu_avg, f.mem_avg,
+       CAST(a.cid AS INTEGER) AS cluster_id, a.distance
+FROM a{DEFAULT_ITERATIONS + 1} a JOIN p f ON f.pid = a.pid
+"""
+
+KMEANS_CLUSTER_SUMMARY_SQL = f"""{_FINAL_WITH}
+SELECT CAST(k.cluster_id AS INTEGER) AS cluster_id, COUNT(a.pid) AS point_count,
+       AVG(a.duration) AS mean_duration, AVG(a.cpu_avg) AS mean_cpu_avg, AVG(a.mem_avg) AS mean_mem_avg,
+       COALESCE(SUM(a.distance * a.distance), 0.0) AS sse, MAX(a.distance) AS max_distance
+FROM c{DEFAULT_ITERATIONS} k LEFT JOIN a{DEFAULT_ITERATIONS + 1} a ON a.cid = k.cluster_id
+GROUP BY k.cluster_id
+"""
+
+KMEANS_COST_HISTORY_SQL = (
+    _FINAL_WITH
+    + "\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT CAST({i - 1} AS INTEGER) AS iteration, "
+        f"(SELECT SUM(distance * distance) FROM a{i + 1}) AS cost, "
+        f"(SELECT MAX({_distance_sql('n', 'o')}) FROM c{i} n JOIN c{i - 1} o ON n.cluster_id = o.cluster_id) AS max_shift"
+        for i in range(1, DEFAULT_ITERATIONS + 1)
+    )
+)
+
+
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return kmeans.instance_features(instances(spark, data_dir))
 
