@@ -124,3 +124,36 @@ def test_long_intervals_expand_in_chunks(spark):
     assert ticks.agg(F.min("tick"), F.max("tick"), F.countDistinct("tick")).first() == (-5, 10_002, 10_008)
     series = {r.tick: r.cpu_load for r in load.cluster_load(trace).collect()}
     assert len(series) == 10_008 and series[9_995] == 1.5 and series[10_001] == 0.5
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_peak_drivers_against_brute_force(spark, seed):
+    from tickwise.plans.peaks import peak_drivers_of
+
+    rnd = random.Random(seed)
+    rows = []
+    for i in range(80):
+        start = rnd.randint(0, 60)
+        end = start + rnd.choice([1, 2, 3, 5, 9])
+        rows.append((f"i{i}", "t", f"j{rnd.randint(0, 3)}", "ok", start, end, "m", rnd.choice([0.5, 1.0, 2.0, 3.25]), 1.0, 1.0, 1.0))
+    trace = spark.createDataFrame(rows, TRACE_SCHEMA)
+    series = sorted(brute_load(rows_as_trace(rows)).items())
+    walk = brute_peaks([(t, round(v * 10**6)) for t, v in series])
+    got = {r.peak_start: r for r in peak_drivers_of(trace, width=8).collect()}
+    assert sorted(got) == sorted(s for s, _, _ in walk)
+    for start, _, _ in walk:
+        r = got[start]
+        per_job = {}
+        for row in rows:
+            if row[4] <= r.peak_tick < row[5]:
+                per_job[row[2]] = per_job.get(row[2], 0) + row[7]
+        best = max(per_job.items(), key=lambda kv: (kv[1], [-ord(c) for c in kv[0]]))
+        assert r.job_name == best[0] and r.job_load == pytest.approx(best[1])
+        assert r.cpu_load == pytest.approx(sum(per_job.values()))
+        assert r.peak_tick > r.peak_start
+
+
+def rows_as_trace(rows):
+    from types import SimpleNamespace
+
+    return [SimpleNamespace(start_time=r[4], end_time=r[5], cpu_avg=r[7]) for r in rows]

@@ -36,11 +36,14 @@ def detect_peaks(
     tick: str = "tick",
     value: str = "load",
     width: int | None = DEFAULT_WIDTH,
+    with_top: bool = False,
 ) -> DataFrame:
     """(keys..., peak_start, usage, duration) for a series with one row per (keys, tick).
 
     `value` should be exact (a decimal) so that equal loads compare equal;
-    usage is summed in the same type.
+    usage is summed in the same type.  with_top adds peak_tick and peak_load,
+    the last rising tick and its load, which is the peak's highest point since
+    every rise sets a new record.
     """
     keys = list(keys)
     base = series.select(*keys, F.col(tick).alias("tick"), F.col(value).alias("v"))
@@ -60,13 +63,17 @@ def detect_peaks(
         F.min(F.when(F.col("_rise"), F.col("tick"))).alias("_first_rise"),
         F.sum(F.when(F.col("_rise"), F.col("v"))).alias("usage"),
         F.max(F.when(F.col("_drop"), F.col("tick"))).alias("_drop_tick"),
+        F.max(F.when(F.col("_rise"), F.col("tick"))).alias("peak_tick"),
+        F.max(F.when(F.col("_rise"), F.col("v"))).alias("peak_load"),
     )
     peak_start = F.col("_first_rise") - 1
+    top = ["peak_tick", "peak_load"] if with_top else []
     return runs.where(F.col("_first_rise").isNotNull() & F.col("_drop_tick").isNotNull()).select(
         *keys,
         peak_start.alias("peak_start"),
         "usage",
         (F.col("_drop_tick") - peak_start).alias("duration"),
+        *top,
     )
 
 

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.exact import exact
 from tickwise.functions.parse import is_finite
 from tickwise.operators import load, peaks, report_lines
-from tickwise.operators.scan import DEFAULT_WIDTH
-from tickwise.plans.load import CLUSTER_LOAD_AVG_SQL, CLUSTER_LOAD_MAX_SQL, MACHINE_LOAD_SQL
+from tickwise.operators.scan import DEFAULT_WIDTH, bucket_of
+from tickwise.plans.load import (
+    CLUSTER_LOAD_AVG_SQL,
+    CLUSTER_LOAD_MAX_SQL,
+    CPU_INTERVALS_AVG_SQL,
+    MACHINE_LOAD_SQL,
+)
 from tickwise.plans.tables import instances, load_series
 from tickwise.sources.storage import materialize
 
@@ -55,6 +60,29 @@ PEAK_REPORT_LINES_SQL = f"""
 SELECT peak_rank, CAST(peak_start AS VARCHAR) || chr(9) || CAST(usage AS VARCHAR) || ';' || CAST(duration AS VARCHAR) AS line
 FROM ({PEAK_REPORT_AVG_SQL})
 """
+PEAK_DRIVERS_SQL = f"""
+WITH s AS (SELECT tick, CAST(cpu_load AS DECIMAL(38,6)) AS v FROM ({CLUSTER_LOAD_AVG_SQL})),
+b AS (SELECT *, GREATEST(COALESCE(MAX(v) OVER (ORDER BY tick ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0), 0) AS b FROM s),
+c AS (SELECT *, v > b AS rise, v < b AS drp FROM b),
+r AS (SELECT *, COALESCE(SUM(CASE WHEN rise THEN 0 ELSE 1 END) OVER (ORDER BY tick
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS run FROM c),
+g AS (SELECT MIN(tick) FILTER (WHERE rise) AS first_rise, SUM(v) FILTER (WHERE rise) AS usage,
+             MAX(tick) FILTER (WHERE drp) AS drop_tick, MAX(tick) FILTER (WHERE rise) AS peak_tick,
+             MAX(v) FILTER (WHERE rise) AS peak_load FROM r GROUP BY run),
+p AS (SELECT ROW_NUMBER() OVER (ORDER BY CAST(usage AS DOUBLE) DESC, first_rise - 1, drop_tick - (first_rise - 1) DESC) AS peak_rank,
+             first_rise - 1 AS peak_start, peak_tick, peak_load
+      FROM g WHERE first_rise IS NOT NULL AND drop_tick IS NOT NULL),
+j AS (SELECT p.peak_rank, p.peak_start, p.peak_tick, p.peak_load, i.job_name,
+             SUM(CAST(i.cpu AS DECIMAL(24,6))) AS job_load
+      FROM p JOIN ({CPU_INTERVALS_AVG_SQL}) i ON i.start_time <= p.peak_tick AND p.peak_tick < i.end_time
+      GROUP BY ALL),
+t AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY peak_rank ORDER BY job_load DESC, job_name) AS n FROM j)
+SELECT peak_rank, peak_start, peak_tick, CAST(peak_load AS DOUBLE) AS cpu_load, job_name,
+       CAST(job_load AS DOUBLE) AS job_load,
+       CASE WHEN peak_load <> 0 THEN CAST(job_load AS DOUBLE) / CAST(peak_load AS DOUBLE) END AS share
+FROM t WHERE n = 1
+"""
+
 MACHINE_LOAD_PEAKS_SQL = _ranked_sql(
     _peaks_sql(
         f"SELECT machine_id, tick, CAST(cpu_load AS DECIMAL(38,6)) AS v FROM ({MACHINE_LOAD_SQL})", "machine_id"
@@ -82,6 +110,54 @@ def ranked_cluster_peaks(trace: DataFrame, metric: str = "avg", width: int = DEF
     return peaks.rank_peaks(peaks.with_double_usage(found))
 
 
+def peak_drivers_of(trace: DataFrame, metric: str = "avg", width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Which job drove each cluster peak.
+
+    One row per ranked peak: peak_rank, peak_start, peak_tick (its highest tick),
+    cpu_load (the cluster load there), job_name (the job with the most CPU
+    running at that tick, ties to the smaller name), job_load and share =
+    job_load / cpu_load (NULL when the load is 0).
+
+    Intervals are matched to the peak ticks through the tick bucket: each
+    interval is listed once per bucket it overlaps, joined to the peaks of that
+    bucket, then filtered to the intervals covering the tick.  Adaptive
+    execution broadcasts the peak side when its measured size allows and
+    otherwise sorts and merges, splitting a bucket that holds many intervals.
+    """
+    intervals = load.cpu_intervals(trace, metric)
+    segments = load.load_segments(intervals, width=width)
+    probes = materialize(peaks.segment_probe_ticks(segments))
+    found = peaks.detect_peaks(probes, width=width, with_top=True)
+    ranked = peaks.rank_peaks(peaks.with_double_usage(found)).select(
+        "peak_rank", "peak_start", "peak_tick", "peak_load"
+    )
+    first = bucket_of("start_time", width)
+    last = F.expr(f"((end_time - 1) - pmod(end_time - 1, {int(width)}L)) div {int(width)}L")
+    spans = intervals.select(
+        "job_name", "start_time", "end_time", exact(F.col("cpu")).alias("cpu"),
+        F.explode(F.sequence(first, last)).alias("_bucket"),
+    )
+    at_peaks = ranked.withColumn("_bucket", bucket_of("peak_tick", width))
+    covering = spans.join(at_peaks, "_bucket").where(
+        (F.col("start_time") <= F.col("peak_tick")) & (F.col("peak_tick") < F.col("end_time"))
+    )
+    per_job = covering.groupBy("peak_rank", "peak_start", "peak_tick", "peak_load", "job_name").agg(
+        F.sum("cpu").alias("job_load")
+    )
+    order = Window.partitionBy("peak_rank").orderBy(F.desc("job_load"), F.asc("job_name"))
+    top = per_job.withColumn("_n", F.row_number().over(order)).where(F.col("_n") == 1)
+    load_at = F.col("peak_load").cast("double")
+    return top.select(
+        "peak_rank",
+        "peak_start",
+        "peak_tick",
+        load_at.alias("cpu_load"),
+        "job_name",
+        F.col("job_load").cast("double").alias("job_load"),
+        F.when(F.col("peak_load") != 0, F.col("job_load").cast("double") / load_at).alias("share"),
+    )
+
+
 def ranked_machine_peaks(trace: DataFrame, width: int | None = None) -> DataFrame:
     """(machine_id, peak_rank, peak_start, usage, duration) of each machine's max-CPU load.
 
@@ -108,6 +184,10 @@ def monitored_series_peaks(series: DataFrame, width: int | None = DEFAULT_WIDTH)
     return peaks.with_double_usage(found)
 
 
+def peak_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return peak_drivers_of(instances(spark, data_dir), "avg")
+
+
 def peak_report_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked_cluster_peaks(instances(spark, data_dir), "avg")
 
