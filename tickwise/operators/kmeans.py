@@ -260,7 +260,7 @@ def cluster_summary(assignments: DataFrame, k: int) -> DataFrame:
 def kmeans_fit_last_point(
     points: DataFrame, seeds: Sequence[Centroid], iterations: int = 10, position: str = "_pos"
 ) -> list[Iteration]:
-    """The update as originally shipped: the last point seen, divided by the count.
+    """A defective update kept for comparison: the last point seen, divided by the count.
 
     The count includes the one anchor point per cluster, so a cluster's new
     centroid is last_point / (n + 1), and an empty cluster keeps its centroid.
