@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.exact import exact
 from tickwise.operators.load import cpu_intervals
-from tickwise.operators.tasks import task_list, valid_instances
+from tickwise.operators.tasks import DEFAULT_FACTOR, is_valid, task_list_from_histogram
 from tickwise.schema import TASK_KEY
+from tickwise.sources.storage import materialize
 
 
 def instances_per_task(trace: DataFrame) -> DataFrame:
@@ -32,21 +33,42 @@ def job_list(trace: DataFrame) -> DataFrame:
     return job_list_from_task_counts(instances_per_task(trace))
 
 
-def job_summary(trace: DataFrame) -> DataFrame:
-    """Per job: tasks, all and valid instances, valid time span and stragglers."""
-    jobs = job_list(trace)
-    valid = valid_instances(trace).groupBy("job_name").agg(
-        F.count("*").alias("valid_count"),
-        F.min("start_time").alias("first_start"),
-        F.max("end_time").alias("last_end"),
+def job_summary(trace: DataFrame, factor: float = DEFAULT_FACTOR) -> DataFrame:
+    """Per job: tasks, all and valid instances, valid time span and stragglers.
+
+    One partial aggregation by (job, task, duration of a valid row, else NULL)
+    feeds all three parts: the job report (all rows), the valid counts and span,
+    and the task report's stragglers (the valid groups form the per-task
+    duration histogram).  The grouped rows, far fewer than the trace rows, are
+    stored once in the shared folder, so the trace is scanned and shuffled once
+    although three aggregations read the result.
+    """
+    valid = is_valid()
+    groups = trace.groupBy(
+        "job_name", "task_name", F.when(valid, F.col("end_time") - F.col("start_time")).alias("duration")
+    ).agg(
+        F.count("*").alias("n"),
+        F.min(F.when(valid, F.col("start_time"))).alias("first_start"),
+        F.max(F.when(valid, F.col("end_time"))).alias("last_end"),
+    )
+    groups = materialize(groups)
+    per_task = groups.groupBy(*TASK_KEY).agg(F.sum("n").alias("instance_count"))
+    jobs = job_list_from_task_counts(per_task)
+    hist = groups.where(F.col("duration").isNotNull())
+    valid_per_job = hist.groupBy("job_name").agg(
+        F.sum("n").alias("valid_count"),
+        F.min("first_start").alias("first_start"),
+        F.max("last_end").alias("last_end"),
+    )
+    stragglers = task_list_from_histogram(hist, factor).groupBy("job_name").agg(
+        F.sum("straggler_count").alias("straggler_count")
     )
-    stragglers = task_list(trace).groupBy("job_name").agg(F.sum("straggler_count").alias("straggler_count"))
-    joined = jobs.join(valid, "job_name", "left").join(stragglers, "job_name", "left")
+    joined = jobs.join(valid_per_job, "job_name", "left").join(stragglers, "job_name", "left")
     return joined.select(
         "job_name",
         "task_count",
         "instance_count",
-        F.coalesce(F.col("valid_count"), F.lit(0)).alias("valid_count"),
+        F.coalesce(F.col("valid_count"), F.lit(0)).cast("bigint").alias("valid_count"),
         "first_start",
         "last_end",
         (F.col("last_end") - F.col("first_start")).alias("job_span"),
