@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from tickwise.llm import simhash
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickwise.llm import byte_bpe, main_text, secret_scan, simhash
 from tickwise.plans.tables import table_path
 
 
@@ -15,3 +18,47 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and near-duplicate group."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every text and decode the ids again, with digests of both for comparison with other tools.
+
+    `tokenizer_dir` defaults to the folder named by TOKENIZER_DIR.
+    """
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoded = byte_bpe.encode(read_table(spark, folder, "documents"), ranks)
+    return byte_bpe.decode(encoded, ranks).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate credentials of every document; opaque strings only where one owner or few hold them."""
+    found = secret_scan.scan(read_table(spark, folder, "documents"))
+    base = F.filter("spans", lambda s: s["kind"] != "opaque")
+    shown = F.filter("spans", lambda s: (s["kind"] != "opaque") | ~s["copied"])
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    copied = F.size(F.filter("spans", lambda s: s["copied"])).cast("bigint")
+    return found.select(
+        "doc_id",
+        number("assign"),
+        number("access"),
+        number("hex"),
+        F.sha2(secret_scan.listed(base), 256).alias("base_sha256"),
+        secret_scan.listed(shown).alias("spans"),
+        copied.alias("n_copied"),
+    )
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every page."""
+    pages = main_text.extract(read_table(spark, folder, "pages"))
+    return pages.select(
+        "page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("bigint").alias("n_chars")
+    )
