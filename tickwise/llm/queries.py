@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import byte_bpe, main_text, secret_scan, simhash
+from tickwise.llm import byte_bpe, decontaminate, language_id, log_bilinear, main_text, secret_scan, simhash, token_codes
 from tickwise.plans.tables import table_path
+from tickwise.sources.storage import new_run_dir
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +63,53 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     return pages.select(
         "page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("bigint").alias("n_chars")
     )
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies inside passages of the benchmark, and of which items."""
+    found = decontaminate.find(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    items = F.array_sort(F.transform("items", lambda item: item.cast("string")))
+    return found.select(
+        "doc_id",
+        F.col("n_words").cast("bigint").alias("n_words"),
+        F.col("n_hit").cast("bigint").alias("n_hit"),
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def fold(parts: int) -> Column:
+    """Which of `parts` equal parts a document belongs to, by its id alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document, learnt from three quarters of them."""
+    documents = read_table(spark, folder, "documents")
+    held_out = fold(4) == 2
+    model = language_id.fit(documents.where(~held_out))
+    answer = language_id.predicted(F.col("text"), model)
+    return documents.select("doc_id", held_out.alias("held_out"), answer.alias("answer")).select(
+        "doc_id", "held_out", F.col("answer.lang").alias("lang_pred"), F.col("answer.score").alias("score")
+    )
+
+
+def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log-probability by a model learnt from nine tenths of them."""
+    held_out = fold(10) == 0
+    scores = log_bilinear.score(read_table(spark, folder, "documents"), ~held_out)
+    return scores.select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def stored_token_codes(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write every document's token ids to compact files and summarise what the files give back.
+
+    `tokenizer_dir` defaults to the folder named by TOKENIZER_DIR.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    files = new_run_dir(spark, "token-codes")
+    token_codes.write(read_table(spark, folder, "documents"), tokenizer, files, end_id=1)
+    return token_codes.summarise(token_codes.read(spark, files))
