@@ -31,7 +31,7 @@ OWN_VECTORS = 512
 ENDINGS = 256
 CLASSES = OWN_VECTORS + ENDINGS
 #: The most words whose counts are sent to every task; the rest are looked up in a join.
-SENT_WORDS = 131_072
+SENT_WORDS = 262_144
 #: Distinct words that a task counts before it passes them on.
 COUNTED_AT_ONCE = 400_000
 UNSEEN = 0.1
@@ -101,7 +101,7 @@ def learn_vectors(follows: np.ndarray, size: int = 24, noise: int = 8, steps: in
 
 @dataclass
 class Vocabulary:
-    """The words sent to every task: their place in `counts` and `classes` by word."""
+    """The words sent to every task: their place in `counts` and `classes` by word; the last class stands for none."""
 
     places: dict[bytes, int]
     counts: np.ndarray
@@ -132,7 +132,7 @@ def send_words(counts: DataFrame, most: int) -> Vocabulary:
     rows = sorted(((bytes(w) != END, -n, bytes(w)) for w, n in rows.select("word", "n").toLocalIterator()))
     classes = [i if i < OWN_VECTORS else OWN_VECTORS + ending(w) for i, (_, _, w) in enumerate(rows)]
     places = {w: i for i, (_, _, w) in enumerate(rows)}
-    return Vocabulary(places, np.array([-n for _, n, _ in rows], float), np.array(classes, np.int64))
+    return Vocabulary(places, np.array([-n for _, n, _ in rows], float), np.array([*classes, 0], np.int64))
 
 
 def count_followers(texts: DataFrame, words: Vocabulary) -> np.ndarray:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import byte_bpe, decontaminate, language_id, log_bilinear, main_text, secret_scan, simhash, token_codes
+from tickwise.llm import ann_graph, byte_bpe, decontaminate, language_id, log_bilinear, main_text, secret_scan, simhash, token_codes
 from tickwise.plans.tables import table_path
 from tickwise.sources.storage import new_run_dir
 
@@ -113,3 +113,8 @@ def stored_token_codes(spark: SparkSession, folder: str, tokenizer_dir: str | No
     files = new_run_dir(spark, "token-codes")
     token_codes.write(read_table(spark, folder, "documents"), tokenizer, files, end_id=1)
     return token_codes.summarise(token_codes.read(spark, files))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth one, by inner product."""
+    return ann_graph.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)

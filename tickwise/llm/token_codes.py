@@ -184,7 +184,7 @@ def write(
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents in `folder`: (doc_id, start, ids), `ids` packed and `start` the number of ids of all documents before."""
+    """The documents in `folder`: (path, doc_id, start, ids), `ids` packed and `start` the number of ids before them in their file."""
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -220,7 +220,7 @@ def summarise(stored: DataFrame) -> DataFrame:
     rows = stored.select("path", "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), checksum("ids").alias("ids_crc32"))
     rows = rows.checkpoint()
     # One row for each file, so that this window stays small whatever the files hold.
-    files = rows.groupBy("path").agg(F.sum("n_tokens").alias("size"))
-    before = F.sum("size").over(Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1))
+    files = rows.groupBy("path").agg(F.sum("n_tokens").alias("size"), F.min(F.coalesce("doc_id", F.lit(NO_ID))).alias("first"))
+    before = F.sum("size").over(Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1))
     files = files.select("path", F.coalesce(before, F.lit(0)).alias("before"))
     return rows.join(files, "path").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
