@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickwise.llm import byte_bpe, decontaminate, language_id, secret_scan, simhash
 from tickwise.plans.tables import table_path
-from tickwise.sources.storage import materialize
+from tickwise.sources.storage import new_run_dir
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -62,6 +62,8 @@ STAGES: list[tuple[str, Stage]] = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages in order over the documents in `sf_dir`; returns the token table."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    folder = new_run_dir(spark, "corpus")
+    for number, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
+        docs = spark.read.parquet(f"{folder}/{number}")
     return docs
