@@ -114,18 +114,6 @@ def assignment_stats(points: DataFrame, centroids: Sequence[Centroid]) -> StepSt
     return stats
 
 
-def _spread(points: DataFrame) -> DataFrame:
-    """Points spread over at least the cluster's default parallelism before caching.
-
-    Every step scans the cached points; input with fewer splits than cores
-    would leave cores idle in every step, so it is redistributed once.
-    """
-    parallelism = points.sparkSession.sparkContext.defaultParallelism
-    if points.rdd.getNumPartitions() < parallelism:
-        return points.repartition(parallelism)
-    return points
-
-
 def move_centroids(centroids: Sequence[Centroid], stats: StepStats, anchor_weight: float) -> list[Centroid]:
     """(sum + w * old) / (n + w) per coordinate; a cluster with no point stays."""
     moved = []
@@ -170,7 +158,7 @@ def kmeans_fit(
     each step (used to write and checkpoint progress); `start_iteration` numbers
     the first step when resuming.
     """
-    features = _spread(points.select(*FEATURES)).persist(StorageLevel.MEMORY_AND_DISK)
+    features = points.select(*FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
     history: list[Iteration] = []
     current = [tuple(map(float, c)) for c in seeds]
     try:
@@ -196,6 +184,29 @@ def kmeans_fit(
     return history
 
 
+def generate_seeds(points: DataFrame, clusters: int = 4, drawn: int = 400, steps: int = 10) -> list[Centroid]:
+    """Starting centroids from the points alone: at most `clusters` of them, all different.
+
+    Of about `drawn` distinct points, drawn by a hash, each next centroid is the
+    one that lowers the drawn points' cost most.  Plain k-means steps over all
+    points then settle them, so that the draw only decides where they start.
+    """
+    usual = points.select(*FEATURES).distinct()
+    sample = [tuple(r) for r in usual.orderBy(F.xxhash64(*FEATURES), *FEATURES).limit(drawn).collect()]
+    chosen: list[Centroid] = []
+    nearest_now = [float("inf")] * len(sample)
+    while len(chosen) < min(clusters, len(sample)):
+        costs = [
+            [min(d, sum((x - y) ** 2 for x, y in zip(p, c))) for p, d in zip(sample, nearest_now)] for c in sample
+        ]
+        best = min((i for i in range(len(sample)) if sample[i] not in chosen), key=lambda i: sum(costs[i]))
+        chosen.append(sample[best])
+        nearest_now = costs[best]
+    if len(sample) <= clusters:
+        return chosen
+    return kmeans_fit(points, chosen, iterations=steps, anchor_weight=0.0)[-1].centroids
+
+
 HISTORY_SCHEMA = T.StructType(
     [
         T.StructField("iteration", T.IntegerType(), False),
@@ -267,7 +278,7 @@ def kmeans_fit_last_point(
     "Last" is the point with the largest `position`, a column fixing the order
     in which points are seen (table order), which makes the result repeatable.
     """
-    features = _spread(points.select(*FEATURES, position)).persist(StorageLevel.MEMORY_AND_DISK)
+    features = points.select(*FEATURES, position).persist(StorageLevel.MEMORY_AND_DISK)
     history: list[Iteration] = []
     current = [tuple(map(float, c)) for c in seeds]
     try:

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.exact import exact
+from tickwise.functions.exact import EXACT_TYPE, exact
 from tickwise.functions.parse import is_finite
 from tickwise.operators.scan import DEFAULT_WIDTH, running_totals
 from tickwise.sources.storage import materialize
@@ -94,7 +94,7 @@ def change_rows(intervals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     Intervals without a `cpu` column change only the running count.
     """
     has_cpu = "cpu" in intervals.columns
-    cpu = exact(F.col("cpu")) if has_cpu else F.lit(0).cast("decimal(24,6)")
+    cpu = exact(F.col("cpu")) if has_cpu else F.lit(0).cast(EXACT_TYPE)
     start = F.struct(
         F.col("start_time").alias("tick"), cpu.alias("d_load"), F.lit(1).cast("bigint").alias("d_active")
     )
