@@ -1,11 +1,17 @@
 """The command-line jobs write their report folders in the documented layouts."""
 
+import json
+import os
 import shutil
+import subprocess
+import sys
 
 import pytest
 
 from tests.test_golden import GOLDEN
 from tickwise.plans import cli
+from tickwise.plans.ingest import read_stored_trace
+from tickwise.sources.trace import load_trace
 
 
 @pytest.fixture()
@@ -60,6 +66,9 @@ def test_kmeans_layout_and_resume(spark, tmp_path, trace_file):
         assert sorted(read_lines(spark, f"{resumed}/{i}")) == sorted(read_lines(spark, f"{full}/{i}"))
     with pytest.raises(FileExistsError):
         cli.run_kmeans(spark, trace_file, full, str(seeds), iterations=5)
+    # A finished result is refused too, even with the same settings.
+    with pytest.raises(FileExistsError):
+        cli.run_kmeans(spark, trace_file, full, str(seeds), iterations=4)
 
 
 def test_ingest_appends_each_line_once(spark, tmp_path):
@@ -72,3 +81,45 @@ def test_ingest_appends_each_line_once(spark, tmp_path):
     cli.run_ingest(spark, str(inbox), table, ck)
     cli.run_ingest(spark, str(inbox), table, ck)
     assert spark.read.parquet(table).count() == 11
+
+
+def test_deliveries_with_own_checkpoints_stay(spark, tmp_path):
+    table = str(tmp_path / "table")
+    for name in ("a", "b"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "lines.csv").write_text(f"{name},t1,j4,ok,1,2,m1,1,1,1,1\n")
+        cli.run_ingest(spark, str(tmp_path / name), table, str(tmp_path / f"{name}-checkpoint"))
+    assert sorted(r.instance_name for r in read_stored_trace(spark, table).collect()) == ["a", "b"]
+
+
+def test_blank_delivery_gives_no_rows(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "blank.csv").write_text("\n  \n\n")
+    cli.run_ingest(spark, str(tmp_path / "in"), str(tmp_path / "table"), str(tmp_path / "ck"))
+    assert read_stored_trace(spark, str(tmp_path / "table")).collect() == []
+
+
+def test_plain_table_is_refused_before_writing(spark, tmp_path, trace_file):
+    table = str(tmp_path / "trace.parquet")
+    load_trace(spark, trace_file).write.parquet(table)
+    rows = spark.read.parquet(table).count()
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "more.csv").write_text("z,t1,j4,ok,1,2,m1,1,1,1,1\n")
+    with pytest.raises(FileExistsError):
+        cli.run_ingest(spark, str(tmp_path / "in"), table, str(tmp_path / "ck"))
+    assert spark.read.parquet(table).count() == rows
+
+
+def test_commands_run_without_any_configuration(tmp_path, trace_file):
+    """Each command in a Spark of its own, with no checkpoint folder set."""
+    seeds = tmp_path / "seeds.txt"
+    seeds.write_text("2, 10, 1\n2, 30, 1")
+    commands = [["task-list"], ["job-list"], ["peaks"], ["peaks", "--max"], ["capacity"], ["kmeans", str(seeds), "--iter", "2"]]
+    script = "import json, sys\nfrom tickwise.plans.cli import main\nfor c in json.loads(sys.argv[1]): main(c)"
+    calls = [[c[0], trace_file, str(tmp_path / f"out{i}"), *c[1:]] for i, c in enumerate(commands)]
+    (tmp_path / "in").mkdir()
+    shutil.copy(trace_file, tmp_path / "in")
+    calls.append(["ingest", str(tmp_path / "in"), str(tmp_path / "out6"), str(tmp_path / "ck")])
+    env = os.environ | {"PYTHONPATH": os.getcwd(), "PYSPARK_SUBMIT_ARGS": "--master local[2] --conf spark.ui.enabled=false pyspark-shell"}
+    subprocess.run([sys.executable, "-c", script, json.dumps(calls)], check=True, env=env, capture_output=True)
+    assert all((tmp_path / f"out{i}").is_dir() for i in range(7))

@@ -3,8 +3,8 @@
 import pytest
 
 from tests.conftest import trace_from_csv
-from tickwise.operators import jobs, tasks
-from tickwise.plans.incremental import JobReportStore, TaskReportStore
+from tickwise.operators import capacity, jobs, tasks
+from tickwise.streaming.stores import JobReportStore, MachineCoresStore, TaskReportStore
 
 OLD = """
 i1,t1,j1,ok,10,14,m1,10,50,1,2
@@ -26,10 +26,14 @@ def bag(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-@pytest.mark.parametrize("store_cls, batch", [(TaskReportStore, tasks.task_list), (JobReportStore, jobs.job_list)])
+STORES = [(TaskReportStore, tasks.task_list), (JobReportStore, jobs.job_list), (MachineCoresStore, capacity.machine_cores)]
+
+
+@pytest.mark.parametrize("store_cls, batch", STORES)
 def test_upsert_equals_recompute(spark, tmp_path, store_cls, batch):
     old, new = trace_from_csv(spark, OLD), trace_from_csv(spark, NEW)
-    store = store_cls(spark, str(tmp_path / "store"), buckets=4)
+    store = store_cls(spark, str(tmp_path / "store"))
+    assert bag(store.read()) == []
     store.add(old, "old")
     assert bag(store.read()) == bag(batch(old))
     store.add(new, "new")
@@ -38,3 +42,36 @@ def test_upsert_equals_recompute(spark, tmp_path, store_cls, batch):
     # A rerun of the same delivery after a stop gives the same table.
     store.add(new, "new")
     assert bag(store.read()) == expected
+    store.compact(replaceable=["new"])
+    assert bag(store.read()) == expected
+    # A smaller delivery under the same name replaces all of the larger one.
+    store.add(new.limit(0), "new")
+    assert bag(store.read()) == bag(batch(old))
+    store.compact()
+    store.add(new, "new")
+    assert bag(store.read()) == expected
+
+
+def test_untouched_rows_are_not_rewritten(spark, tmp_path):
+    store = TaskReportStore(spark, str(tmp_path / "store"))
+    store.add(trace_from_csv(spark, OLD), "old")
+    before = {p: p.read_bytes() for p in (tmp_path / "store" / "report").rglob("part-*")}
+    store.add(trace_from_csv(spark, NEW), "new")
+    after = set((tmp_path / "store" / "report").rglob("part-*"))
+    assert before and all(p.read_bytes() == data for p, data in before.items())
+    new = spark.read.parquet(*{str(p.parent) for p in after - before.keys()})
+    assert sorted((r.job_name, r.task_name) for r in new.collect()) == [("j1", "t1"), ("j3", "t1")]
+
+
+def test_stopped_addition_leaves_the_report(spark, tmp_path, monkeypatch):
+    store = JobReportStore(spark, str(tmp_path / "store"))
+    store.add(trace_from_csv(spark, OLD), "old")
+    expected = bag(store.read())
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(store, "_write_state", stop)
+    with pytest.raises(RuntimeError):
+        store.add(trace_from_csv(spark, NEW), "new")
+    assert bag(JobReportStore(spark, str(tmp_path / "store")).read()) == expected

@@ -53,7 +53,8 @@ QUERIES = [
 def test_no_python_evaluation(spark, small_dir, query):
     text = plan_text(query(spark, small_dir))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
-    assert "FileScan parquet" in text
+    # A plan that goes on from a checkpoint starts with its rows instead of a file.
+    assert "FileScan parquet" in text or "ExistingRDD" in text
 
 
 def test_filters_reach_the_scan(spark, small_dir):

@@ -5,11 +5,12 @@ import os
 
 import pytest
 
-from tickwise.operators import capacity, jobs, tasks
+from tickwise.operators import capacity, jobs, load, tasks
 from tickwise.plans import peaks as peak_plans
 from tickwise.plans.tables import instances
 from tickwise.sources.storage import read_latest
 from tickwise.streaming import reports
+from tickwise.streaming.stores import JobReportStore, MachineCoresStore, TaskReportStore
 
 
 def bag(df):
@@ -42,24 +43,47 @@ def feed(spark, files, target):
             dst.write(src.read())
 
 
+def stored(store):
+    return lambda spark, table: store(spark, table).read()
+
+
+def finished(trace):
+    """Valid instances per minute of their end, counted row by row."""
+    counts = {}
+    for r in tasks.valid_instances(trace).collect():
+        start = r.end_time // 60 * 60
+        done, failed = counts.get(start, (0, 0))
+        counts[start] = (done + 1, failed + (r.status.strip(" \t\r\n").lower() == "failed"))
+    return sorted((start, start + 60, *n) for start, n in counts.items())
+
+
 CASES = {
-    "job_list": (reports.job_list, lambda t: jobs.job_list(t)),
-    "task_list": (reports.task_list, lambda t: tasks.task_list(t)),
-    "machine_cores": (reports.machine_cores, lambda t: capacity.machine_cores(t)),
-    "peak_report": (reports.peak_report, lambda t: peak_plans.ranked_cluster_peaks(t)),
+    "job_list": (reports.job_list, stored(JobReportStore), lambda t: bag(jobs.job_list(t))),
+    "task_list": (reports.task_list, stored(TaskReportStore), lambda t: bag(tasks.task_list(t))),
+    "machine_cores": (reports.machine_cores, stored(MachineCoresStore), lambda t: bag(capacity.machine_cores(t))),
+    "peak_report": (reports.peak_report, read_latest, lambda t: bag(peak_plans.ranked_cluster_peaks(t))),
+    "cluster_load": (reports.cluster_load, read_latest, lambda t: bag(load.cluster_load(t))),
+    "finished_per_minute": (reports.finished_per_minute, read_latest, finished),
 }
 
 
 @pytest.mark.parametrize("name", list(CASES))
-def test_stream_with_restart_equals_batch(spark, trace, parts, tmp_path, name):
-    start, batch = CASES[name]
+def test_stream_with_restart_equals_batch(spark, trace, parts, tmp_path, name, monkeypatch):
+    start, read, batch = CASES[name]
+    monkeypatch.setattr(reports, "COMPACT_FROM", 4)
     inbox, table, checkpoint = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     feed(spark, parts[:2], inbox)
     start(reports.trace_stream(spark, inbox, files_per_batch=1), table, checkpoint).awaitTermination()
     # A second run on the same checkpoint after more files arrive: a restart.
     feed(spark, parts[2:], inbox)
-    start(reports.trace_stream(spark, inbox, files_per_batch=2), table, checkpoint).awaitTermination()
-    assert bag(read_latest(spark, table)) == bag(batch(trace))
+    start(reports.trace_stream(spark, inbox, files_per_batch=1), table, checkpoint).awaitTermination()
+    expected = batch(trace)
+    assert bag(read(spark, table)) == expected
     # Running again with nothing new changes nothing.
     start(reports.trace_stream(spark, inbox), table, checkpoint).awaitTermination()
-    assert bag(read_latest(spark, table)) == bag(batch(trace))
+    assert bag(read(spark, table)) == expected
+    # A new checkpoint can't go on with these results.
+    with pytest.raises(FileExistsError):
+        start(reports.trace_stream(spark, inbox), table, str(tmp_path / "other"))
+    versions = [p for p in (tmp_path / "out").iterdir() if p.name.startswith("version=")]
+    assert len(versions) <= 4

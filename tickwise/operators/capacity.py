@@ -22,7 +22,12 @@ def cores_for(peak_load: Column, cpu_per_core: float = 100.0) -> Column:
 
 def machine_cores(trace: DataFrame, cpu_per_core: float = 100.0, width: int | None = None) -> DataFrame:
     """(machine_id, peak_load, cores) for every machine with a usable interval."""
-    peak = machine_segments(trace, width).groupBy("machine_id").agg(F.max("load").cast("double").alias("peak_load"))
+    return cores_from_segments(machine_segments(trace, width), cpu_per_core)
+
+
+def cores_from_segments(segments: DataFrame, cpu_per_core: float = 100.0) -> DataFrame:
+    """(machine_id, peak_load, cores) from constant-load segments."""
+    peak = segments.groupBy("machine_id").agg(F.max("load").cast("double").alias("peak_load"))
     return peak.select("machine_id", "peak_load", cores_for(F.col("peak_load"), cpu_per_core).alias("cores"))
 
 

@@ -7,7 +7,7 @@ the rows is counted in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.exact import exact
@@ -89,20 +89,29 @@ def machines_per_job(trace: DataFrame) -> DataFrame:
     )
 
 
-def machines_per_job_approx(trace: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """(job_name, instance_count, machine_count_est) with HyperLogLog++ distinct counts."""
+#: Base-2 logarithm of a full sketch's size in buckets: a relative standard error below 1%.
+SKETCH_SIZE = 14
+
+
+def _distinct_estimate(value: Column) -> Column:
+    """Approximate distinct non-null values; a group with few of them keeps only those, not a full sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_SIZE))
+
+
+def machines_per_job_approx(trace: DataFrame) -> DataFrame:
+    """(job_name, instance_count, machine_count_est) with HyperLogLog distinct counts."""
     named = F.when(_named_machine(), F.col("machine_id"))
     return trace.groupBy("job_name").agg(
         F.count("*").alias("instance_count"),
-        F.approx_count_distinct(named, rsd).alias("machine_count_est"),
+        _distinct_estimate(named).alias("machine_count_est"),
     )
 
 
-def job_list_approx(trace: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """(job_name, instance_count, task_count_est): one aggregation, HyperLogLog++ task counts."""
+def job_list_approx(trace: DataFrame) -> DataFrame:
+    """(job_name, instance_count, task_count_est): one aggregation, HyperLogLog task counts."""
     return trace.groupBy("job_name").agg(
         F.count("*").alias("instance_count"),
-        F.approx_count_distinct("task_name", rsd).alias("task_count_est"),
+        _distinct_estimate(F.col("task_name")).alias("task_count_est"),
     )
 
 

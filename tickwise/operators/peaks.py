@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from tickwise.operators.scan import DEFAULT_WIDTH, running_totals
 
 
-
 def rank_order() -> list:
     """Peak order: usage descending, then start ascending, then duration descending."""
     return [F.desc("usage"), F.asc("peak_start"), F.desc("duration")]
@@ -37,16 +36,17 @@ def detect_peaks(
     value: str = "load",
     width: int | None = DEFAULT_WIDTH,
     with_top: bool = False,
+    amount: str | None = None,
 ) -> DataFrame:
     """(keys..., peak_start, usage, duration) for a series with one row per (keys, tick).
 
-    `value` should be exact (a decimal) so that equal loads compare equal;
-    usage is summed in the same type.  with_top adds peak_tick and peak_load,
+    Loads that were summed should be exact (decimals), so that equal ones compare
+    equal.  Usage is the sum of `amount`, the column `value` by default.  with_top adds peak_tick and peak_load,
     the last rising tick and its load, which is the peak's highest point since
     every rise sets a new record.
     """
     keys = list(keys)
-    base = series.select(*keys, F.col(tick).alias("tick"), F.col(value).alias("v"))
+    base = series.select(*keys, F.col(tick).alias("tick"), F.col(value).alias("v"), F.col(amount or value).alias("amount"))
     with_record = running_totals(base, keys, "tick", maxes={"_b": "v"}, exclusive=True, width=width)
     b = F.greatest(F.coalesce(F.col("_b"), F.lit(0)), F.lit(0))
     carried = ["_bucket"] if "_bucket" in with_record.columns else []
@@ -54,6 +54,7 @@ def detect_peaks(
         *keys,
         "tick",
         "v",
+        "amount",
         *carried,
         (F.col("v") > b).alias("_rise"),
         (F.col("v") < b).alias("_drop"),
@@ -61,7 +62,7 @@ def detect_peaks(
     with_run = running_totals(classified, keys, "tick", sums={"_run": "_non_rise"}, exclusive=True, width=width)
     runs = with_run.groupBy(*keys, "_run").agg(
         F.min(F.when(F.col("_rise"), F.col("tick"))).alias("_first_rise"),
-        F.sum(F.when(F.col("_rise"), F.col("v"))).alias("usage"),
+        F.sum(F.when(F.col("_rise"), F.col("amount"))).alias("usage"),
         F.max(F.when(F.col("_drop"), F.col("tick"))).alias("_drop_tick"),
         F.max(F.when(F.col("_rise"), F.col("tick"))).alias("peak_tick"),
         F.max(F.when(F.col("_rise"), F.col("v"))).alias("peak_load"),

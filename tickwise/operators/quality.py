@@ -67,30 +67,30 @@ TRACE_CHECKS = [
 def trace_quality_report(trace: DataFrame) -> DataFrame:
     """(check_name, row_count): rows meeting each check, all thirteen checks listed.
 
-    Twelve checks are counted in one pass; 'repeated' compares the row count with
-    the distinct row count, given as a scalar subquery.
+    The trace is grouped into its distinct rows once; every check, 'repeated'
+    included, is counted over those and their numbers of copies.
     """
     reason = invalid_reason()
     machine = F.col("machine_id")
-    counts = {
-        "rows": F.count("*"),
-        "missing_time": F.count_if(reason == "missing_time"),
-        "end_not_positive": F.count_if(reason == "end_not_positive"),
-        "negative_start": F.count_if(reason == "negative_start"),
-        "reversed": F.count_if(reason == "reversed"),
-        "zero_length": F.count_if(is_valid() & (F.col("start_time") == F.col("end_time"))),
-        "no_cpu_avg": F.count_if(_missing_metric("cpu_avg")),
-        "no_cpu_max": F.count_if(_missing_metric("cpu_max")),
-        "no_mem_avg": F.count_if(_missing_metric("mem_avg")),
-        "no_mem_max": F.count_if(_missing_metric("mem_max")),
-        "no_machine": F.count_if(machine.isNull() | (machine == "")),
-        "no_task": F.count_if(F.col("task_name") == ""),
+    checks = {
+        "rows": F.lit(True),
+        "missing_time": reason == "missing_time",
+        "end_not_positive": reason == "end_not_positive",
+        "negative_start": reason == "negative_start",
+        "reversed": reason == "reversed",
+        "zero_length": is_valid() & (F.col("start_time") == F.col("end_time")),
+        "no_cpu_avg": _missing_metric("cpu_avg"),
+        "no_cpu_max": _missing_metric("cpu_max"),
+        "no_mem_avg": _missing_metric("mem_avg"),
+        "no_mem_max": _missing_metric("mem_max"),
+        "no_machine": machine.isNull() | (machine == ""),
+        "no_task": F.col("task_name") == "",
     }
-    row = trace.agg(*[c.alias(n) for n, c in counts.items()])
-    distinct_rows = distinct_instances(trace).agg(F.count("*")).scalar()
-    row = row.withColumn("repeated", F.col("rows") - distinct_rows)
+    groups = trace.groupBy(*TRACE_COLUMNS).agg(F.count("*").alias("copies"))
+    counts = [F.coalesce(F.sum(F.when(met, F.col("copies"))), F.lit(0)).alias(name) for name, met in checks.items()]
+    repeated = F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeated")
     pairs = ", ".join(f"'{name}', `{name}`" for name in TRACE_CHECKS)
-    return row.selectExpr(f"stack({len(TRACE_CHECKS)}, {pairs}) as (check_name, row_count)")
+    return groups.agg(*counts, repeated).selectExpr(f"stack({len(TRACE_CHECKS)}, {pairs}) as (check_name, row_count)")
 
 
 def ingest_quality_report(lines: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ Scale: a task may hold a large share of all rows, so no window is partitioned
 by task over raw rows.  The task report works on the per-task duration
 histogram (job, task, duration) -> count, a partial aggregate whose size per
 task is bounded by the number of distinct durations, not by the row count.
-Per-row outputs join each row to its task's statistics, a join that adaptive
-execution broadcasts or splits when one task is hot.
+Per-row outputs join each row to its task's statistics.  Both sides of that join
+are shuffled for it alone, which lets adaptive execution split the partition of
+a hot task.
 """
 
 from __future__ import annotations
@@ -104,13 +105,19 @@ def task_list(trace: DataFrame, factor: float = DEFAULT_FACTOR) -> DataFrame:
 
 
 def flag_stragglers(trace: DataFrame, factor: float = DEFAULT_FACTOR) -> DataFrame:
-    """Every valid row with its task's avg_duration and is_straggler."""
+    """Every valid row with its task's avg_duration and is_straggler.
+
+    The join key is the task as one value.  On the separate columns the means
+    would stay where their aggregation put them, and Spark splits a large
+    partition only if both sides come from a shuffle made for the join.
+    """
     valid = valid_instances(trace)
     means = valid.groupBy(*TASK_KEY).agg(F.sum("duration").alias("_s"), F.count("*").alias("_n"))
     means = means.select(
         *TASK_KEY, (F.col("_s").cast("double") / F.col("_n").cast("double")).alias("avg_duration")
     )
-    flagged = valid.join(means, TASK_KEY)
+    task = F.struct(*TASK_KEY).alias("_task")
+    flagged = valid.withColumn("_task", task).join(means.select(task, "avg_duration"), "_task")
     return flagged.select(
         *TRACE_COLUMNS,
         "duration",

@@ -5,13 +5,15 @@
     ... peaks    INPUT OUTPUT [--max]
     ... capacity INPUT OUTPUT
     ... kmeans   INPUT OUTPUT SEEDS [--iter N]
+    ... seeds    INPUT OUTPUT [--clusters K]
     ... ingest   INPUT TABLE CHECKPOINT
 
 INPUT is a headerless CSV trace (file or folder) or a Parquet table whose path
 ends in .parquet.  Reports are folders of text part files and are never
 written over an existing folder.  The k-means job writes one folder per
 iteration and, run again on the same output after a stop, resumes after the
-last complete iteration.
+last complete iteration.  Intermediate results go to the folder named by
+`spark.checkpoint.dir`, or to OUTPUT.checkpoints if that is not set.
 """
 
 from __future__ import annotations
@@ -85,7 +87,7 @@ def run_kmeans(
 ) -> None:
     """Seeded k-means, one centroid folder `<output>/<i>` per iteration.
 
-    A new run refuses an existing output folder.  A folder holding this job's
+    A new run refuses an existing output folder, a finished one included.  A folder holding this job's
     manifest with the same settings is a stopped run: it resumes after the last
     iteration whose folder is complete (has _SUCCESS), from that iteration's
     written centroids, giving the same result as an uninterrupted run.
@@ -115,7 +117,7 @@ def run_kmeans(
     if current is None:
         current = read_seed_file(spark, seeds_path)
     if start >= iterations:
-        return
+        raise FileExistsError(f"output folder {output} already holds this job's finished result")
 
     def write_iteration(it: kmeans.Iteration) -> None:
         folder = _iteration_dir(output, it.iteration)
@@ -136,6 +138,14 @@ def run_kmeans(
     )
 
 
+def run_seeds(spark: SparkSession, input_path: str, output: str, clusters: int = 4) -> None:
+    """Write starting centroids made from the trace: a text file that `kmeans` takes as its seeds."""
+    if exists(spark, output):
+        raise FileExistsError(f"output file {output} already exists")
+    seeds = kmeans.generate_seeds(kmeans.instance_features(load_trace(spark, input_path)), clusters)
+    write_text(spark, output, "\n".join(", ".join(map(repr, map(float, seed))) for seed in seeds))
+
+
 def run_ingest(spark: SparkSession, input_path: str, table: str, checkpoint: str) -> None:
     """Append every line of the CSV files under `input_path` to the trace table, once.
 
@@ -162,6 +172,10 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("output")
     p.add_argument("seeds")
     p.add_argument("--iter", type=int, default=10, dest="iterations")
+    p = sub.add_parser("seeds")
+    p.add_argument("input")
+    p.add_argument("output")
+    p.add_argument("--clusters", type=int, default=4)
     p = sub.add_parser("ingest")
     p.add_argument("input")
     p.add_argument("table")
@@ -169,6 +183,10 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"tickwise {args.command}").getOrCreate()
+    if not spark.sparkContext.getCheckpointDir():
+        # Beside the result: wherever that can be written, every executor can reach it.
+        result = args.table if args.command == "ingest" else args.output
+        spark.sparkContext.setCheckpointDir(f"{result.rstrip('/')}.checkpoints")
     if args.command == "task-list":
         run_task_list(spark, args.input, args.output)
     elif args.command == "job-list":
@@ -179,6 +197,8 @@ def main(argv: list[str] | None = None) -> None:
         run_peaks(spark, args.input, args.output, "max" if args.max else "avg")
     elif args.command == "kmeans":
         run_kmeans(spark, args.input, args.output, args.seeds, args.iterations)
+    elif args.command == "seeds":
+        run_seeds(spark, args.input, args.output, args.clusters)
     elif args.command == "ingest":
         run_ingest(spark, args.input, args.table, args.checkpoint)
 

@@ -1,136 +1,18 @@
-"""Stored task and job reports kept current by upserts when new trace rows arrive.
-
-Each store keeps two tables under its folder:
-
-  stats   mergeable per-task statistics, partitioned by (source, bucket).  Each
-          batch of new rows is written as its own `source` partition, so adding
-          the same source again (a rerun after a stop) replaces it instead of
-          counting it twice.
-  report  the report itself, partitioned by bucket = hash(key) mod `buckets`.
-
-Adding rows rewrites only the report buckets that the new rows touch,
-recomputed from the statistics of all sources for those buckets (partition
-pruning reads nothing else).  Report rows in other buckets stay in place.
-The task statistics are the duration histogram (job, task, duration) -> count,
-enough to recompute spans, counts and stragglers under the merged mean without
-re-reading old trace rows.
-"""
+"""The task and job reports, stored once and then upserted with newly delivered lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.operators import jobs, tasks
-from tickwise.plans.quality import READ_TRACE_SQL
+from tickwise.plans.ingest import TRACE_INGEST_SQL
 from tickwise.plans.tables import instances, trace_lines
 from tickwise.plans.tasks import JOB_LIST_REPORT_SQL, TASK_LIST_REPORT_SQL
-from tickwise.schema import TASK_KEY
-from tickwise.sources.storage import exists, new_run_dir
+from tickwise.sources.storage import new_run_dir
 from tickwise.sources.trace import parse_trace_lines
+from tickwise.streaming.stores import JobReportStore, TaskReportStore
 
-DEFAULT_BUCKETS = 64
-
-_COMBINED_SQL = f"""
-SELECT instance_name, task_name, job_name, status, start_time, end_time, machine_id,
-       cpu_avg, cpu_max, mem_avg, mem_max FROM instances
-UNION ALL
-SELECT instance_name, task_name, job_name, status, start_time, end_time, machine_id,
-       cpu_avg, cpu_max, mem_avg, mem_max FROM ({READ_TRACE_SQL})
-"""
-TASK_LIST_INCREMENTAL_SQL = f"WITH instances AS ({_COMBINED_SQL}) SELECT * FROM ({TASK_LIST_REPORT_SQL})"
-JOB_LIST_INCREMENTAL_SQL = f"WITH instances AS ({_COMBINED_SQL}) SELECT * FROM ({JOB_LIST_REPORT_SQL})"
-
-
-def key_bucket(columns: list[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
-
-
-def _overwrite_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
-class _ReportStore:
-    """Shared mechanics; subclasses define the statistics and the report."""
-
-    key: list[str] = []
-    report_schema: str = ""
-
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.buckets = buckets
-        self.stats_path = f"{self.path}/stats"
-        self.report_path = f"{self.path}/report"
-
-    def statistics(self, rows: DataFrame) -> DataFrame:
-        raise NotImplementedError
-
-    def report_from(self, stats: DataFrame) -> DataFrame:
-        raise NotImplementedError
-
-    def add(self, rows: DataFrame, source: str) -> None:
-        """Upsert the report with trace `rows`, identified by the name `source`."""
-        stats = self.statistics(rows).withColumn("bucket", key_bucket(self.key, self.buckets))
-        _overwrite_partitions(stats.withColumn("source", F.lit(source)), self.stats_path, "source", "bucket")
-        if not exists(self.spark, self.stats_path):
-            return
-        stored = self.spark.read.parquet(self.stats_path)
-        touched = [
-            r.bucket for r in stored.where(F.col("source") == source).select("bucket").distinct().collect()
-        ]
-        if not touched:
-            return
-        merged = stored.where(F.col("bucket").isin(touched)).drop("source", "bucket")
-        report = self.report_from(merged).withColumn("bucket", key_bucket(self.key, self.buckets))
-        _overwrite_partitions(report, self.report_path, "bucket")
-
-    def read(self) -> DataFrame:
-        if not exists(self.spark, self.report_path):
-            return self.spark.createDataFrame([], self.report_schema)
-        return self.spark.read.parquet(self.report_path).drop("bucket")
-
-
-class TaskReportStore(_ReportStore):
-    """The task report (span, valid instances, stragglers per task) as an upserted table."""
-
-    key = TASK_KEY
-    report_schema = (
-        "job_name string, task_name string, task_duration bigint, instance_count bigint, straggler_count bigint"
-    )
-
-    def __init__(self, spark, path, buckets=DEFAULT_BUCKETS, factor=tasks.DEFAULT_FACTOR):
-        super().__init__(spark, path, buckets)
-        self.factor = factor
-
-    def statistics(self, rows: DataFrame) -> DataFrame:
-        return tasks.duration_histogram(tasks.valid_instances(rows))
-
-    def report_from(self, stats: DataFrame) -> DataFrame:
-        merged = stats.groupBy(*TASK_KEY, "duration").agg(
-            F.sum("n").alias("n"), F.min("first_start").alias("first_start"), F.max("last_end").alias("last_end")
-        )
-        report = tasks.task_list_from_histogram(merged, self.factor)
-        return report.select("job_name", "task_name", "task_duration", "instance_count", "straggler_count")
-
-
-class JobReportStore(_ReportStore):
-    """The job report (distinct tasks and rows per job) as an upserted table."""
-
-    key = ["job_name"]
-    report_schema = "job_name string, task_count bigint, instance_count bigint"
-
-    def statistics(self, rows: DataFrame) -> DataFrame:
-        return jobs.instances_per_task(rows)
-
-    def report_from(self, stats: DataFrame) -> DataFrame:
-        merged = stats.groupBy(*TASK_KEY).agg(F.sum("instance_count").alias("instance_count"))
-        return jobs.job_list_from_task_counts(merged)
+TASK_LIST_INCREMENTAL_SQL = f"WITH instances AS ({TRACE_INGEST_SQL}) SELECT * FROM ({TASK_LIST_REPORT_SQL})"
+JOB_LIST_INCREMENTAL_SQL = f"WITH instances AS ({TRACE_INGEST_SQL}) SELECT * FROM ({JOB_LIST_REPORT_SQL})"
 
 
 def _new_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,33 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickwise.plans.quality import READ_TRACE_SQL
 from tickwise.plans.streams import stream_path
 from tickwise.plans.tables import instances, table_path
+from tickwise.schema import TRACE_COLUMNS, TRACE_SCHEMA
 from tickwise.sources.storage import new_run_dir
 from tickwise.streaming import reports
 
-INGEST_BATCH = "ingest_batch"
-
-
-def store_trace(rows: DataFrame, table: str, batch: str) -> None:
-    """Write trace rows as the partition `ingest_batch=batch` of a stored trace table.
-
-    Writing the same batch again replaces only that partition.
-    """
-    (
-        rows.withColumn(INGEST_BATCH, F.lit(batch))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(INGEST_BATCH)
-        .parquet(table)
-    )
-
 
 def read_stored_trace(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).drop(INGEST_BATCH)
+    """All rows of a stored trace, whichever delivery brought them."""
+    return spark.read.schema(TRACE_SCHEMA).parquet(table).select(*TRACE_COLUMNS)
 
 
 TRACE_INGEST_SQL = f"""
@@ -49,7 +34,7 @@ def trace_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = new_run_dir(spark, "trace_ingest")
     table = f"{run}/table"
-    store_trace(instances(spark, data_dir), table, "initial")
+    reports.append_trace(instances(spark, data_dir), table, "initial")
     lines = reports.lines_stream(spark, stream_path(table_path(data_dir, "trace_lines")))
     reports.trace_ingest(lines, table, f"{run}/checkpoint", keep=()).awaitTermination()
     return read_stored_trace(spark, table)

@@ -156,6 +156,14 @@ def read_initial_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return initial_centroids(spark, data_dir)
 
 
+def generate_centroids(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
+    """Starting centroids made from the trace itself."""
+    seeds = kmeans.generate_seeds(_points(spark, data_dir), clusters)
+    return spark.createDataFrame(
+        [(i, *map(float, seed)) for i, seed in enumerate(seeds)], "cluster_id int, duration double, cpu_avg double, mem_avg double"
+    )
+
+
 def instance_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _points(spark, data_dir)
 

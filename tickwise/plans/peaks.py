@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.exact import exact
 from tickwise.functions.parse import is_finite
 from tickwise.operators import load, peaks, report_lines
-from tickwise.operators.scan import DEFAULT_WIDTH, bucket_of
+from tickwise.operators.scan import DEFAULT_WIDTH, running_totals
 from tickwise.plans.load import (
     CLUSTER_LOAD_AVG_SQL,
     CLUSTER_LOAD_MAX_SQL,
@@ -90,7 +90,7 @@ MACHINE_LOAD_PEAKS_SQL = _ranked_sql(
     "machine_id",
 )
 _SERIES_SQL = """
-SELECT DISTINCT series_id, tick, CAST(cpu_load AS DECIMAL(38,6)) AS v FROM load_series
+SELECT DISTINCT series_id, tick, cpu_load AS v FROM load_series
 WHERE cpu_load IS NOT NULL AND isfinite(cpu_load)
 """
 SERIES_PEAKS_SQL = _peaks_sql(_SERIES_SQL, "series_id")
@@ -118,32 +118,40 @@ def peak_drivers_of(trace: DataFrame, metric: str = "avg", width: int = DEFAULT_
     running at that tick, ties to the smaller name), job_load and share =
     job_load / cpu_load (NULL when the load is 0).
 
-    Intervals are matched to the peak ticks through the tick bucket: each
-    interval is listed once per bucket it overlaps, joined to the peaks of that
-    bucket, then filtered to the intervals covering the tick.  Adaptive
-    execution broadcasts the peak side when its measured size allows and
-    otherwise sorts and merges, splitting a bucket that holds many intervals.
+    The peaks are numbered by time.  A change of a job's load at some tick first
+    shows at the next peak after it, so each job's changes are summed by that
+    peak's number, and a running sum gives the job's load at every peak: no
+    interval is compared with peaks.
     """
     intervals = load.cpu_intervals(trace, metric)
     segments = load.load_segments(intervals, width=width)
     probes = materialize(peaks.segment_probe_ticks(segments))
     found = peaks.detect_peaks(probes, width=width, with_top=True)
     ranked = peaks.rank_peaks(peaks.with_double_usage(found)).select(
-        "peak_rank", "peak_start", "peak_tick", "peak_load"
+        "peak_rank", "peak_start", "peak_tick", "peak_load", F.row_number().over(Window.orderBy("peak_tick")).alias("number")
     )
-    first = bucket_of("start_time", width)
-    last = F.expr(f"((end_time - 1) - pmod(end_time - 1, {int(width)}L)) div {int(width)}L")
-    spans = intervals.select(
-        "job_name", "start_time", "end_time", exact(F.col("cpu")).alias("cpu"),
-        F.explode(F.sequence(first, last)).alias("_bucket"),
-    )
-    at_peaks = ranked.withColumn("_bucket", bucket_of("peak_tick", width))
-    covering = spans.join(at_peaks, "_bucket").where(
-        (F.col("start_time") <= F.col("peak_tick")) & (F.col("peak_tick") < F.col("end_time"))
+    ranked = materialize(ranked)
+    changes = load.load_changes(intervals, ["job_name"])
+    # The number of the first peak at or after each tick at which a job changes.
+    marks = changes.select("tick").distinct().select("tick", F.lit(0).alias("is_peak"))
+    marks = marks.unionByName(ranked.select(F.col("peak_tick").alias("tick"), F.lit(1).alias("is_peak")))
+    marks = marks.groupBy("tick").agg(F.max("is_peak").alias("is_peak"))
+    before = running_totals(marks, [], "tick", sums={"passed": "is_peak"}, exclusive=True, width=width)
+    numbered = changes.join(before.select("tick", (F.col("passed") + 1).alias("number")), "tick")
+    steps = numbered.groupBy("job_name", "number").agg(F.sum("d_load").alias("d_load"), F.sum("d_active").alias("d_active"))
+    job = Window.partitionBy("job_name").orderBy("number")
+    levels = steps.select(
+        "job_name",
+        "number",
+        F.lead("number").over(job).alias("until"),
+        F.sum("d_load").over(job).alias("job_load"),
+        F.sum("d_active").over(job).alias("active"),
     )
-    per_job = covering.groupBy("peak_rank", "peak_start", "peak_tick", "peak_load", "job_name").agg(
-        F.sum("cpu").alias("job_load")
+    # A job that still runs has a later change, so `until` is set wherever it is active.
+    running = levels.where(F.col("active") > 0).select(
+        "job_name", "job_load", F.explode(F.sequence("number", F.col("until") - 1)).alias("number")
     )
+    per_job = running.join(ranked, "number")
     order = Window.partitionBy("peak_rank").orderBy(F.desc("job_load"), F.asc("job_name"))
     top = per_job.withColumn("_n", F.row_number().over(order)).where(F.col("_n") == 1)
     load_at = F.col("peak_load").cast("double")
@@ -177,10 +185,10 @@ def monitored_series_peaks(series: DataFrame, width: int | None = DEFAULT_WIDTH)
     """
     clean = (
         series.where(is_finite(F.col("cpu_load")))
-        .select("series_id", "tick", exact(F.col("cpu_load")).alias("load"))
+        .select("series_id", "tick", "cpu_load", exact(F.col("cpu_load")).alias("amount"))
         .dropDuplicates(["series_id", "tick"])
     )
-    found = peaks.detect_peaks(clean, ["series_id"], width=width)
+    found = peaks.detect_peaks(clean, ["series_id"], value="cpu_load", width=width, amount="amount")
     return peaks.with_double_usage(found)
 
 

@@ -11,19 +11,16 @@ from __future__ import annotations
 import glob as _glob
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickwise.plans.tables import table_path
 from tickwise.plans.tasks import VALID_INSTANCES_SQL
+from tickwise.schema import TRACE_LINES_SCHEMA, TRACE_SCHEMA
 from tickwise.sources.storage import exists, new_run_dir, read_latest
-from tickwise.sources.trace import parse_trace_lines
 from tickwise.streaming import reports
+from tickwise.streaming.stores import JobReportStore, MachineCoresStore, ReportStore, TaskReportStore
 
-JOB_LIST_SCHEMA = "job_name string, task_count bigint, instance_count bigint"
-TASK_LIST_SCHEMA = (
-    "job_name string, task_name string, task_duration bigint, instance_count bigint, straggler_count bigint"
-)
 LOAD_SCHEMA = "tick bigint, cpu_load double"
-CORES_SCHEMA = "machine_id string, peak_load double, cores bigint"
 WINDOWS_SCHEMA = "window_start bigint, window_end bigint, finished bigint, failed bigint"
 PEAKS_SCHEMA = "peak_rank bigint, peak_start bigint, usage double, duration bigint"
 
@@ -54,22 +51,22 @@ def _consume(spark: SparkSession, name: str, start, schema: str) -> DataFrame:
     return read_latest(spark, table, schema)
 
 
+def _consume_store(spark: SparkSession, data_dir: str, name: str, start, store: type[ReportStore]) -> DataFrame:
+    run = new_run_dir(spark, name)
+    start(_instances(spark, data_dir), f"{run}/report", f"{run}/checkpoint").awaitTermination()
+    return store(spark, f"{run}/report").read()
+
+
 def _instances(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.trace_stream(spark, stream_path(table_path(data_dir, "instances")))
 
 
 def stream_job_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _consume(
-        spark, "stream_job_list",
-        lambda ck, out: reports.job_list(_instances(spark, data_dir), out, ck), JOB_LIST_SCHEMA,
-    )
+    return _consume_store(spark, data_dir, "stream_job_list", reports.job_list, JobReportStore)
 
 
 def stream_task_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _consume(
-        spark, "stream_task_list",
-        lambda ck, out: reports.task_list(_instances(spark, data_dir), out, ck), TASK_LIST_SCHEMA,
-    )
+    return _consume_store(spark, data_dir, "stream_task_list", reports.task_list, TaskReportStore)
 
 
 def stream_cluster_load_avg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +77,7 @@ def stream_cluster_load_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_machine_cores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _consume(
-        spark, "stream_machine_cores",
-        lambda ck, out: reports.machine_cores(_instances(spark, data_dir), out, ck), CORES_SCHEMA,
-    )
+    return _consume_store(spark, data_dir, "stream_machine_cores", reports.machine_cores, MachineCoresStore)
 
 
 def stream_finished_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +98,7 @@ def stream_trace_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_trace_ingest")
     lines = reports.lines_stream(spark, stream_path(table_path(data_dir, "trace_lines")))
     reports.trace_ingest(lines, f"{run}/table", f"{run}/checkpoint").awaitTermination()
+    schema = StructType([*TRACE_LINES_SCHEMA.fields[:2], *TRACE_SCHEMA.fields])
     if not exists(spark, f"{run}/table"):
-        empty = spark.createDataFrame([], "file_name string, line_no bigint, line string")
-        return parse_trace_lines(empty)
-    return spark.read.parquet(f"{run}/table").drop("ingest_batch")
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{run}/table").select(schema.names)

@@ -14,26 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`."""
-    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
+    """The shared folder named by `spark.checkpoint.dir`, or the session's checkpoint folder."""
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError("spark.checkpoint.dir must name a folder that every executor can reach")
     return value.rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write `df` to the shared checkpoint folder and continue from the written copy.
+    """Checkpoint `df` in the shared folder and continue from the written copy.
 
     This cuts the lineage: later plans start from the stored rows, so chained
     scans do not grow the plan, and a lost executor recomputes from the copy
-    rather than from the original input.
+    rather than from the original input.  Spark deletes the copy once nothing
+    refers to it, if `spark.cleaner.referenceTracking.cleanCheckpoints` is set.
     """
-    spark = df.sparkSession
-    path = new_run_dir(spark, "materialized")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.checkpoint()
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
@@ -61,13 +57,23 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file (fails if it exists)."""
+    """Create a small text file, whole or not at all (fails if it exists)."""
     fs, hpath = _fs(spark, path)
-    out = fs.create(hpath, False)
+    _, draft = _fs(spark, f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if fs.exists(hpath) or not fs.rename(draft, hpath):
+        fs.delete(draft, False)
+        raise FileExistsError(path)
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all it holds; only for folders that the caller made itself in this run."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -99,6 +105,10 @@ def write_version(df: DataFrame, table: str, version: int) -> None:
     )
 
 
+def version_path(table: str, version: int) -> str:
+    return f"{table}/{VERSION}={version}"
+
+
 def latest_version(spark: SparkSession, table: str) -> int | None:
     versions = [
         int(name.split("=", 1)[1])

@@ -1,10 +1,6 @@
 """The reports kept current while trace records stream in.
 
-Each report is a Structured Streaming query.  The streaming aggregation keeps
-a compact, mergeable state in Spark's checkpointed state store (counts per
-task, a duration histogram per task, net load changes per tick); after every
-micro-batch the report is recomputed from that state and stored as a new
-version of a result table.  A restart from the same checkpoint resumes from
-the last committed batch: the state store is restored, and a replayed batch
-rewrites only its own version, so nothing is counted twice.
+Each report is a Structured Streaming query whose results survive a stop: a
+restart from the same checkpoint resumes after the last committed batch, and a
+replayed batch replaces its own earlier attempt, so nothing is counted twice.
 """

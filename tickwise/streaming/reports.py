@@ -1,29 +1,34 @@
 """Streaming versions of the trace reports.
 
 Every function takes a streaming DataFrame of trace rows, a result table path
-and a checkpoint path, and returns the started StreamingQuery.  The stored
-report after each micro-batch is read with tickwise.sources.storage.read_latest.
+and a checkpoint path, and returns the started StreamingQuery.
 
-Late records need no special handling: the state holds every group (complete
-output mode, no watermark), so a record changes its tick or task however late
-it arrives.  State size is bounded by the number of tasks, distinct durations
-per task, ticks and (machine, tick) pairs, not by the number of records.
+Reports with a row per task, job or machine are kept in report stores
+(tickwise.streaming.stores): a batch writes new rows only for the keys it
+touches, and the report is read with the store's `read`.  Cluster-wide series
+are bounded by the clock; their state is in Spark's state store and every batch
+writes the whole series as a new version, read with
+tickwise.sources.storage.read_latest.
+
+Late records need no special handling: no group is ever closed, so a record
+changes its tick or task however late it arrives.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickwise.functions.parse import is_status
-from tickwise.operators import jobs, load, peaks, tasks
-from tickwise.operators.capacity import cores_for
+from tickwise.operators import load, peaks, tasks
 from tickwise.schema import TRACE_LINES_SCHEMA, TRACE_SCHEMA
-from tickwise.sources.storage import write_version
+from tickwise.sources.storage import delete, exists, list_children, read_text, version_path, write_version
 from tickwise.sources.trace import parse_trace_lines
+from tickwise.streaming.stores import JobReportStore, MachineCoresStore, ReportStore, TaskReportStore
 
 
 def trace_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -42,6 +47,18 @@ def lines_stream(spark: SparkSession, path: str, files_per_batch: int | None = N
     return reader.parquet(path)
 
 
+def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def _refuse_foreign(spark: SparkSession, table: str, checkpoint: str) -> None:
+    """A new checkpoint counts from the start, so it can't go on with another one's results."""
+    if exists(spark, table) and not exists(spark, f"{checkpoint}/metadata"):
+        raise FileExistsError(f"{table} holds the results of another checkpoint than {checkpoint}")
+
+
 def _run(
     state: DataFrame,
     report: Callable[[DataFrame], DataFrame],
@@ -49,38 +66,55 @@ def _run(
     checkpoint: str,
     available_now: bool,
 ) -> StreamingQuery:
-    """Keep `state` in the state store; after each batch store report(state) as a new version."""
+    """Keep `state` in the state store; after each batch store report(state) as a new version.
+
+    Of the versions that this query wrote, the newest two stay.
+    """
+    spark = state.sparkSession
+    _refuse_foreign(spark, table, checkpoint)
+    written: list[int] = []
 
     def store(batch: DataFrame, batch_id: int) -> None:
         write_version(report(batch), table, batch_id)
+        written.append(batch_id)
+        while len(written) > 2:
+            delete(spark, version_path(table, written.pop(0)))
+
+    return _start(state.writeStream.outputMode("complete").foreachBatch(store), checkpoint, available_now)
+
+
+#: Folders in a report store from which a batch compacts it first.
+COMPACT_FROM = 32
 
-    writer = (
-        state.writeStream.outputMode("complete")
-        .foreachBatch(store)
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+
+def _keep(stream: DataFrame, store: ReportStore, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Add every batch to a report store under its own number, so that a replayed batch replaces itself."""
+    _refuse_foreign(store.spark, store.path, checkpoint)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if store.folders() >= COMPACT_FROM:
+            # Only the batch at hand can still be replayed.
+            store.compact(replaceable=[str(batch_id)])
+        store.add(batch, str(batch_id))
+
+    return _start(stream.writeStream.foreachBatch(add), checkpoint, available_now)
 
 
 def job_list(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """The job report: state is the instance count per (job, task)."""
-    state = jobs.instances_per_task(stream)
-    return _run(state, jobs.job_list_from_task_counts, table, checkpoint, available_now)
+    """The job report, kept in a JobReportStore."""
+    return _keep(stream, JobReportStore(stream.sparkSession, table), checkpoint, available_now)
 
 
 def task_list(
     stream: DataFrame, table: str, checkpoint: str, factor: float = tasks.DEFAULT_FACTOR, available_now: bool = True
 ) -> StreamingQuery:
-    """The task report with stragglers judged against the mean over all rows seen so far.
+    """The task report, kept in a TaskReportStore; stragglers are judged against the mean over all rows seen so far."""
+    return _keep(stream, TaskReportStore(stream.sparkSession, table, factor), checkpoint, available_now)
 
-    State is the per-task duration histogram, from which the straggler count
-    under the current mean is exact.
-    """
-    state = tasks.duration_histogram(tasks.valid_instances(stream))
-    return _run(
-        state, lambda h: tasks.task_list_from_histogram(h, factor), table, checkpoint, available_now
-    )
+
+def machine_cores(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Per-machine core estimates, kept in a MachineCoresStore."""
+    return _keep(stream, MachineCoresStore(stream.sparkSession, table), checkpoint, available_now)
 
 
 def _cluster_changes(stream: DataFrame, metric: str) -> DataFrame:
@@ -108,19 +142,6 @@ def peak_report(stream: DataFrame, table: str, checkpoint: str, metric: str = "a
     return _run(_cluster_changes(stream, metric), report, table, checkpoint, available_now)
 
 
-def machine_cores(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Per-machine core estimates: state is the net max-CPU change per (machine, tick)."""
-    keys = ["machine_id"]
-    state = load.sum_changes(load.change_rows(load.cpu_intervals(stream, "max"), keys), keys)
-
-    def report(changes: DataFrame) -> DataFrame:
-        segments = load.segments_from_changes(changes, keys)
-        peak = segments.groupBy("machine_id").agg(F.max("load").cast("double").alias("peak_load"))
-        return peak.select("machine_id", "peak_load", cores_for(F.col("peak_load")).alias("cores"))
-
-    return _run(state, report, table, checkpoint, available_now)
-
-
 def finished_per_minute(
     stream: DataFrame, table: str, checkpoint: str, window_ticks: int = 60, available_now: bool = True
 ) -> StreamingQuery:
@@ -143,27 +164,43 @@ def finished_per_minute(
     return _run(state, report, table, checkpoint, available_now)
 
 
+#: The partition column of a stored trace: which delivery brought a row.
+INGEST_BATCH = "ingest_batch"
+
+
+def refuse_plain_table(spark: SparkSession, table: str) -> None:
+    """A table without delivery partitions would lose sight of its rows once it gets one."""
+    own = (f"{INGEST_BATCH}=", "_", ".")
+    if any(not name.startswith(own) for name in list_children(spark, table)):
+        raise FileExistsError(f"{table} is not a stored trace with {INGEST_BATCH} partitions; ingest into a new table")
+
+
+def append_trace(rows: DataFrame, table: str, batch: str) -> None:
+    """Write rows as the partition `ingest_batch=batch` of a stored trace; the same batch again replaces only itself."""
+    (
+        rows.withColumn(INGEST_BATCH, F.lit(batch))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(INGEST_BATCH)
+        .parquet(table)
+    )
+
+
 def trace_ingest(
     lines: DataFrame, table: str, checkpoint: str, keep: tuple[str, ...] = ("file_name", "line_no"), available_now: bool = True
 ) -> StreamingQuery:
     """Parse raw lines as they arrive and append typed rows to a stored trace table.
 
-    Each micro-batch is written as its own partition (`ingest_batch`); a batch
-    replayed after a restart replaces only its own partition, so every line is
-    stored exactly once.
+    Each micro-batch is a partition of its own, named by the checkpoint's lasting
+    query id and the batch number: a batch replayed after a restart replaces only
+    itself, and deliveries with other checkpoints stay.
     """
+    spark = lines.sparkSession
+    refuse_plain_table(spark, table)
     parsed = parse_trace_lines(lines, keep)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("ingest_batch", F.lit(f"stream-{batch_id}"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("ingest_batch")
-            .parquet(table)
-        )
-
-    writer = parsed.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+        query = json.loads(read_text(spark, f"{checkpoint}/metadata"))["id"]
+        append_trace(batch, table, f"{query}-{batch_id}")
 
+    return _start(parsed.writeStream.foreachBatch(append), checkpoint, available_now)
