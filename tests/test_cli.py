@@ -114,12 +114,15 @@ def test_commands_run_without_any_configuration(tmp_path, trace_file):
     """Each command in a Spark of its own, with no checkpoint folder set."""
     seeds = tmp_path / "seeds.txt"
     seeds.write_text("2, 10, 1\n2, 30, 1")
-    commands = [["task-list"], ["job-list"], ["peaks"], ["peaks", "--max"], ["capacity"], ["kmeans", str(seeds), "--iter", "2"]]
+    commands = [["task-list"], ["job-list"], ["peaks"], ["peaks", "--max"], ["capacity"], ["kmeans", str(seeds), "--iter", "2"], ["all", str(seeds)], ["seeds"]]
     script = "import json, sys\nfrom tickwise.plans.cli import main\nfor c in json.loads(sys.argv[1]): main(c)"
     calls = [[c[0], trace_file, str(tmp_path / f"out{i}"), *c[1:]] for i, c in enumerate(commands)]
     (tmp_path / "in").mkdir()
     shutil.copy(trace_file, tmp_path / "in")
-    calls.append(["ingest", str(tmp_path / "in"), str(tmp_path / "out6"), str(tmp_path / "ck")])
+    calls.append(["ingest", str(tmp_path / "in"), str(tmp_path / "out8"), str(tmp_path / "ck")])
     env = os.environ | {"PYTHONPATH": os.getcwd(), "PYSPARK_SUBMIT_ARGS": "--master local[2] --conf spark.ui.enabled=false pyspark-shell"}
     subprocess.run([sys.executable, "-c", script, json.dumps(calls)], check=True, env=env, capture_output=True)
-    assert all((tmp_path / f"out{i}").is_dir() for i in range(7))
+    assert all((tmp_path / f"out{i}").is_dir() for i in range(9) if i != 7)
+    assert len((tmp_path / "out7").read_text().splitlines()) == 4
+    parts = {p.name for p in (tmp_path / "out6").iterdir()}
+    assert parts == {"tasks", "jobs", "peaks", "machines", "centroids"}

@@ -6,6 +6,7 @@
     ... capacity INPUT OUTPUT
     ... kmeans   INPUT OUTPUT SEEDS [--iter N]
     ... seeds    INPUT OUTPUT [--clusters K]
+    ... all      INPUT OUTPUT SEEDS
     ... ingest   INPUT TABLE CHECKPOINT
 
 INPUT is a headerless CSV trace (file or folder) or a Parquet table whose path
@@ -20,15 +21,17 @@ from __future__ import annotations
 
 import argparse
 import json
+import uuid
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import capacity, jobs, kmeans, report_lines, tasks
+from tickwise.plans.overview import build_reports
 from tickwise.plans.peaks import ranked_cluster_peaks
 from tickwise.sources.centroids import read_seed_file
 from tickwise.sources.reports import write_lines
-from tickwise.sources.storage import exists, read_text, write_text
+from tickwise.sources.storage import exists, materialize, publish, read_text, write_text
 from tickwise.sources.trace import load_trace
 from tickwise.streaming import reports as streaming
 
@@ -146,6 +149,22 @@ def run_seeds(spark: SparkSession, input_path: str, output: str, clusters: int =
     write_text(spark, output, "\n".join(", ".join(map(repr, map(float, seed))) for seed in seeds))
 
 
+def run_all(spark: SparkSession, input_path: str, output: str, seeds_path: str) -> None:
+    """All five reports, each in its own folder under `output`, which appears once they are complete."""
+    _refuse_existing(spark, output)
+    reports = build_reports(load_trace(spark, input_path), read_seed_file(spark, seeds_path))
+    draft = f"{output.rstrip('/')}.{uuid.uuid4().hex}.draft"
+    write_lines(report_lines.task_lines(reports.tasks), f"{draft}/tasks")
+    write_lines(report_lines.job_lines(reports.jobs), f"{draft}/jobs")
+    write_lines(report_lines.peak_lines(reports.peaks).orderBy("peak_rank"), f"{draft}/peaks")
+    write_lines(report_lines.machine_lines(reports.machines), f"{draft}/machines")
+    lines = materialize(report_lines.centroid_lines(reports.centroids))
+    for row in lines.select("iteration").distinct().orderBy("iteration").collect():
+        step = lines.where(F.col("iteration") == row.iteration).orderBy("cluster_id").coalesce(1)
+        write_lines(step, f"{draft}/centroids/{row.iteration}")
+    publish(spark, draft, output)
+
+
 def run_ingest(spark: SparkSession, input_path: str, table: str, checkpoint: str) -> None:
     """Append every line of the CSV files under `input_path` to the trace table, once.
 
@@ -176,6 +195,10 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("input")
     p.add_argument("output")
     p.add_argument("--clusters", type=int, default=4)
+    p = sub.add_parser("all")
+    p.add_argument("input")
+    p.add_argument("output")
+    p.add_argument("seeds")
     p = sub.add_parser("ingest")
     p.add_argument("input")
     p.add_argument("table")
@@ -199,6 +222,8 @@ def main(argv: list[str] | None = None) -> None:
         run_kmeans(spark, args.input, args.output, args.seeds, args.iterations)
     elif args.command == "seeds":
         run_seeds(spark, args.input, args.output, args.clusters)
+    elif args.command == "all":
+        run_all(spark, args.input, args.output, args.seeds)
     elif args.command == "ingest":
         run_ingest(spark, args.input, args.table, args.checkpoint)
 

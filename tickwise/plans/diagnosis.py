@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.operators import diagnosis
+from tickwise.operators import chains, diagnosis
 from tickwise.plans.load import CLUSTER_LOAD_AVG_SQL, EXPAND_TICKS_AVG_SQL, MACHINE_LOAD_SQL
 from tickwise.plans.tables import instances
 from tickwise.plans.tasks import FLAG_STRAGGLERS_SQL, JOB_LIST_REPORT_SQL, VALID_INSTANCES_SQL
@@ -80,6 +80,10 @@ def task_wave_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnosis.task_wave_starts(instances(spark, data_dir))
 
 
+def job_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chains.critical_path(instances(spark, data_dir))
+
+
 def failed_work_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnosis.failed_work(instances(spark, data_dir))
 

@@ -87,6 +87,14 @@ def read_text(spark: SparkSession, path: str) -> str:
     return bytes(data).decode("utf-8")
 
 
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished folder its final name in one step; fails if that exists."""
+    fs, source = _fs(spark, draft)
+    _, target = _fs(spark, path)
+    if fs.exists(target) or not fs.rename(source, target):
+        raise FileExistsError(path)
+
+
 VERSION = "version"
 
 
