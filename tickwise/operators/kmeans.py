@@ -15,6 +15,7 @@ driver.  Only the three features are cached between steps.
 
 from __future__ import annotations
 
+import random
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -184,27 +185,58 @@ def kmeans_fit(
     return history
 
 
-def generate_seeds(points: DataFrame, clusters: int = 4, drawn: int = 400, steps: int = 10) -> list[Centroid]:
+def generate_seeds(points: DataFrame, clusters: int = 4, drawn: int = 400, starts: int = 16, steps: int = 10) -> list[Centroid]:
     """Starting centroids from the points alone: at most `clusters` of them, all different.
 
-    Of about `drawn` distinct points, drawn by a hash, each next centroid is the
-    one that lowers the drawn points' cost most.  Plain k-means steps over all
-    points then settle them, so that the draw only decides where they start.
+    A few hundred points stand for all: half of a point's chance to be drawn is
+    the same for all, half grows with its squared distance from the mean, and the
+    drawn points weigh the less the likelier they were (a lightweight coreset,
+    Bachem et al., 2018).  Of several clusterings of the drawn points the
+    cheapest is taken, and plain k-means steps over all points settle it.
     """
-    usual = points.select(*FEATURES).distinct()
-    sample = [tuple(r) for r in usual.orderBy(F.xxhash64(*FEATURES), *FEATURES).limit(drawn).collect()]
-    chosen: list[Centroid] = []
-    nearest_now = [float("inf")] * len(sample)
-    while len(chosen) < min(clusters, len(sample)):
-        costs = [
-            [min(d, sum((x - y) ** 2 for x, y in zip(p, c))) for p, d in zip(sample, nearest_now)] for c in sample
-        ]
-        best = min((i for i in range(len(sample)) if sample[i] not in chosen), key=lambda i: sum(costs[i]))
-        chosen.append(sample[best])
-        nearest_now = costs[best]
+    usual = points.groupBy(*FEATURES).agg(F.count("*").alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = usual.agg(F.sum("n").alias("n"), *[(F.sum(F.col(c) * F.col("n")) / F.sum("n")).alias(c) for c in FEATURES]).first()
+        if not total.n:
+            return []
+        apart = sum((F.col(c) - F.lit(total[c])) ** 2 for c in FEATURES)
+        spread = usual.agg(F.sum(apart * F.col("n"))).first()[0] or 1.0
+        chance = F.col("n") * (F.lit(0.5 / total.n) + apart * F.lit(0.5 / spread))
+        # The smallest of such waiting times are a draw by chance, here a repeatable one.
+        evenly = (F.pmod(F.xxhash64(*FEATURES), F.lit(1 << 40)) + 1) / float((1 << 40) + 1)
+        rows = usual.select(*FEATURES, (F.col("n") / chance).alias("weight"), (-F.log(evenly) / chance).alias("wait"))
+        sample = rows.orderBy("wait", *FEATURES).limit(max(drawn, clusters)).collect()
+    finally:
+        usual.unpersist()
+    drawn_points = [(r.duration, r.cpu_avg, r.mem_avg) for r in sample]
     if len(sample) <= clusters:
-        return chosen
-    return kmeans_fit(points, chosen, iterations=steps, anchor_weight=0.0)[-1].centroids
+        return drawn_points
+    rng = random.Random(0)
+    _, best = min(_cluster_weighted(drawn_points, [r.weight for r in sample], clusters, rng) for _ in range(starts))
+    return kmeans_fit(points, best, iterations=steps, anchor_weight=0.0)[-1].centroids
+
+
+def _cluster_weighted(
+    points: list[Centroid], weights: list[float], clusters: int, rng: random.Random, steps: int = 12
+) -> tuple[float, list[Centroid]]:
+    """Cost and centroids of a few hundred weighted points, started from points drawn far apart."""
+
+    def squared(p: Centroid, c: Centroid) -> float:
+        return sum((x - y) ** 2 for x, y in zip(p, c))
+
+    centres = rng.choices(points, weights)
+    while len(centres) < clusters:
+        centres += rng.choices(points, [w * min(squared(p, c) for c in centres) for p, w in zip(points, weights)])
+    cost = 0.0
+    for _ in range(steps):
+        sums = [[0.0, 0.0, 0.0, 0.0] for _ in centres]
+        cost = 0.0
+        for p, w in zip(points, weights):
+            distance, own = min((squared(p, c), i) for i, c in enumerate(centres))
+            cost += w * distance
+            sums[own] = [a + w * b for a, b in zip(sums[own], (*p, 1.0))]
+        centres = [(a / n, b / n, c / n) if n else old for (a, b, c, n), old in zip(sums, centres)]
+    return cost, centres
 
 
 HISTORY_SCHEMA = T.StructType(
