@@ -21,6 +21,7 @@ import os
 import struct
 import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,8 +34,8 @@ MAGIC = b"TCOD"
 BLOCK = 512
 #: Ids in a segment before the next one begins; a longer document has one to itself.
 SEGMENT_IDS = 2_000_000
-#: Distinct words whose ids a task remembers.
-KEPT_WORDS = 300_000
+#: Distinct words whose ids a worker remembers, twice: those met lately, and those before them.
+KEPT_WORDS = 200_000
 #: Stands for a null document id, which sorts first.
 NO_ID = -(2**63)
 
@@ -94,11 +95,11 @@ class Segment:
 
 
 @lru_cache(maxsize=1)
-def byte_letters() -> list[str]:
+def byte_letters() -> dict[int, str]:
     """The character that stands for each byte in a byte-level vocabulary: itself if printable, else the next from U+0100 on."""
     shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     others = iter(range(0x100, 0x200))
-    return [chr(b if b in shown else next(others)) for b in range(256)]
+    return {b: chr(b if b in shown else next(others)) for b in range(256)}
 
 
 class WordEncoder:
@@ -110,33 +111,49 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
         """The text's ids as unsigned 32-bit numbers, those of each word between ASCII white space in turn."""
+        if b"<|" not in text:
+            # Case makes no difference, but for the names of special tokens.
+            text = text.lower()
         words = text.split()
         found = list(map(self.known.get, words))
-        if None in found:
-            found = [ids if ids is not None else self.word(word) for ids, word in zip(found, words, strict=True)]
-            if len(self.known) > KEPT_WORDS:
-                self.known.clear()
+        missing = found.count(None)
+        at = -1
+        for _ in range(missing):
+            at = found.index(None, at + 1)
+            found[at] = self.word(words[at])
+        if len(self.known) > KEPT_WORDS:
+            self.older, self.known = self.known, {}
         return b"".join(found)
 
     def word(self, word: bytes) -> bytes:
         ids = self.known.get(word)
         if ids is None:
-            text = word.decode()
-            lowered = "".join(map(str.lower, text))
-            if text[-1:] in (".", ",") and text[-2:-1].isalpha():
-                # A letter and a mark after it are always in different tokens.
-                ids = self.word(word[:-1]) + self.word(word[-1:])
-            elif lowered.isalpha() and unicodedata.is_normalized("NFC", text):
-                letters = "".join(map(byte_letters().__getitem__, lowered.encode()))
-                ids = np.array([t.id for t in self.tokenizer.model.tokenize(letters)], "<u4").tobytes()
-            else:
-                ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-            self.known[word] = ids
+            ids = self.known[word] = self.older.get(word) or self.look_up(word)
         return ids
 
+    def look_up(self, word: bytes) -> bytes:
+        """The ids of a word that isn't remembered."""
+        text = word.decode()
+        if text[-1] in ".," and text[-2:-1].isalpha():
+            # A letter and a mark after it are always in different tokens.
+            return self.word(word[:-1]) + self.word(word[-1:])
+        # In Python a sigma's small form depends on its place, in the vocabulary it doesn't.
+        lowered = text.replace("Σ", "σ").lower()
+        if lowered.isalpha() and (text.isascii() or unicodedata.is_normalized("NFC", text)):
+            letters = lowered.encode().decode("latin-1").translate(byte_letters())
+            return array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
+@lru_cache(maxsize=1)
+def load_encoder(tokenizer_path: str) -> WordEncoder:
+    """The encoder of a worker process, which its tasks share one after another."""
+    return WordEncoder(tokenizer_path)
+
 
 def write(
     documents: DataFrame,
@@ -161,7 +178,7 @@ def write(
     )
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_path)
+        encoder = load_encoder(tokenizer_path)
         last = struct.pack("<I", end_id)
         doc_ids, parts, size = [], [], 0
 
