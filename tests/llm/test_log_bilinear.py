@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tickwise.llm.log_bilinear import learn_vectors, score, tokens
+from tickwise.llm.log_bilinear import learn_vectors, log_totals, score, tokens
 
 SCHEMA = "doc_id BIGINT, text STRING, score STRING, n INT"
 
@@ -49,10 +49,27 @@ def test_probabilities_are_normalised():
 
     follows = np.zeros((6, 6))
     follows[[0, 1, 2, 3], [1, 2, 3, 0]] = 100
-    logs = learn_vectors(follows)
+    before, after = learn_vectors(follows)
+    logs = (before @ after.T - log_totals(before, after, np.ones(6))[:, None]) / math.log(10)
     assert np.allclose((10**logs).sum(axis=1), 1) and logs[0].argmax() == 1 and logs[3].argmax() == 0
 
 
+def test_every_repeated_word_learns_its_own_neighbours(spark):
+    """1,200 invented words with one ending, in three groups that follow each other in turn."""
+    rng = random.Random(5)
+    groups = [[f"{'abc'[g]}{i}zz" for i in range(400)] for g in range(3)]
+    texts = [" ".join(rng.choice(groups[i % 3]) for i in range(60)) for _ in range(1_000)]
+    counts = Counter(" ".join(texts).split())
+    rare = [sorted(group, key=lambda w: (counts[w], w))[:60] for group in groups]
+    assert all(counts[w] >= 20 for group in rare for w in group)
+    in_turn = " ".join(rare[i % 3][i // 3] for i in range(180))
+    reversed_turn = " ".join(rare[-i % 3][i // 3] for i in range(180))
+    rows = [(i, t, "", 0) for i, t in enumerate([in_turn, reversed_turn, *texts])]
+    found = {r.doc_id: r for r in score(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") > 1).where("doc_id < 2").collect()}
+    assert found[0].base_score == pytest.approx(found[1].base_score)
+    assert found[0].score > found[1].score + 50 and found[0].score > found[0].base_score + 20
+
+
 def test_nothing_to_learn_from(spark):
     frame = spark.createDataFrame([(1, "a b", None, None), (2, None, None, None)], SCHEMA)
     rows = score(frame, F.lit(None).cast("boolean")).collect()

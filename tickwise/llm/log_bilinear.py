@@ -2,13 +2,16 @@
 
 The model gives each token a probability from the token before it: both have a
 vector, and the product of the two, plus the token's own bias, is its score.
-Frequent words have vectors of their own; the others share the vector of their
-ending, and within an ending each word has its share of the corpus counts.
-
-Counting is done over the whole corpus by Spark.  Only tables of bounded size
-reach the driver: the frequent words, and how often each class follows each.
-From those the vectors are learnt by noise-contrastive estimation.  One product
-of the two vector tables then gives all normalised log-probabilities.
+Every word that the training texts hold at least `OWN_COUNT` times has vectors of
+its own, so the vocabulary grows with the corpus; rarer words share the vectors
+of their ending, and within an ending each has its share of the corpus counts.
+
+All vectors are learnt by noise-contrastive estimation.  Those of the most
+frequent words and of the endings come first, from a small table of what follows
+what.  Every other word then starts from its ending and learns from its own
+neighbours, with the vectors on the other side held fixed: the words are
+independent of each other, and Spark deals them out.  The driver and each worker
+hold the finished vectors, about 400 bytes a word.
 """
 
 from __future__ import annotations
@@ -26,14 +29,21 @@ from pyspark.sql import functions as F
 
 #: The token that ends every text; no word is empty.
 END = b""
-#: Words with a vector of their own, the end included, and classes of endings.
-OWN_VECTORS = 512
+#: Words seen at least so often in training have vectors of their own.
+OWN_COUNT = 20
+#: Classes are numbered: the most frequent words, the end included, then the endings, then all other words with own vectors.
+CORE_WORDS = 512
 ENDINGS = 256
-CLASSES = OWN_VECTORS + ENDINGS
-#: The most words whose counts are sent to every task; the rest are looked up in a join.
+CORE = CORE_WORDS + ENDINGS
+#: How many times as many neighbours are drawn by frequency alone as were seen.
+NOISE = 8
+#: The most words without own vectors whose counts are sent to every task; the rest are looked up in a join.
 SENT_WORDS = 262_144
 #: Distinct words that a task counts before it passes them on.
 COUNTED_AT_ONCE = 400_000
+#: Neighbours that a task gathers before it passes them on, and that it learns from together.
+GATHERED_AT_ONCE = 4_000_000
+LEARNT_AT_ONCE = 300_000
 UNSEEN = 0.1
 
 
@@ -68,25 +78,25 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(counted, "word binary, ending int, n bigint").groupBy("word", "ending").agg(F.sum("n").alias("n"))
 
 
-def learn_vectors(follows: np.ndarray, size: int = 24, noise: int = 8, steps: int = 150, rate: float = 0.05) -> np.ndarray:
-    """log10 of each class's probability (column) after each class (row), from counts of what followed what.
+def learn_vectors(follows: np.ndarray, size: int = 24, steps: int = 150, rate: float = 0.05) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of each class as the one before and the one after, from counts of what followed what.
 
-    Noise-contrastive estimation: the model learns to tell the classes that
-    followed from `noise` times as many drawn by frequency alone.  The
-    expectation over the noise is exact, so that nothing is left to chance but
-    the starting vectors, which are fixed by a seed.
+    The last value of a vector is 1 before and the class's bias after.  The model
+    learns to tell the classes that followed from `NOISE` times as many drawn by
+    frequency alone.  The expectation over the noise is exact, so that nothing is
+    left to chance but the starting vectors, which are fixed by a seed.
     """
     rng = np.random.default_rng(0)
     classes = len(follows)
     follows = follows / max(1, follows.sum())
     frequency = follows.sum(axis=0) + 1e-9
     frequency /= frequency.sum()
-    drawn = noise * follows.sum(axis=1, keepdims=True) * frequency
+    drawn = NOISE * follows.sum(axis=1, keepdims=True) * frequency
     values = [rng.normal(0, 0.1, (classes, size)), rng.normal(0, 0.1, (classes, size)), np.log(frequency)]
     means, squares = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
     for step in range(1, steps + 1):
         before, after, bias = values
-        real = 1 / (1 + np.exp(np.log(noise * frequency) - np.clip(before @ after.T + bias, -30, 30)))
+        real = 1 / (1 + np.exp(np.log(NOISE * frequency) - np.clip(before @ after.T + bias, -30, 30)))
         pull = follows * (1 - real) - drawn * real
         for i, slope in enumerate((pull @ after, pull.T @ before, pull.sum(axis=0))):
             means[i] = 0.9 * means[i] + 0.1 * slope
@@ -94,18 +104,41 @@ def learn_vectors(follows: np.ndarray, size: int = 24, noise: int = 8, steps: in
             scale = np.sqrt(squares[i] / (1 - 0.99**step)) + 1e-8
             values[i] = values[i] + rate * (1 - step / (steps + 1)) * means[i] / (1 - 0.9**step) / scale
     before, after, bias = values
-    scores = before @ after.T + bias
-    top = scores.max(axis=1, keepdims=True)
-    return (scores - top - np.log(np.exp(scores - top).sum(axis=1, keepdims=True))) / math.log(10)
+    return np.column_stack([before, np.ones(classes)]), np.column_stack([after, bias])
+
+
+def log_totals(before: np.ndarray, after: np.ndarray, frequency: np.ndarray, most: int = 2048) -> np.ndarray:
+    """Natural log of what the exponentials of a class's scores add up to over all classes after it.
+
+    The `most` frequent classes count in full.  If there are more than twice as
+    many, as many again are drawn from the others by frequency and stand for them.
+    """
+    order = np.argsort(-frequency, kind="stable")
+    chosen, weights = order, np.zeros(len(order))
+    if len(order) > 2 * most:
+        rest = order[most:]
+        share = frequency[rest] / frequency[rest].sum()
+        drawn = np.random.default_rng(0).choice(len(rest), most, p=share)
+        chosen, weights = np.append(order[:most], rest[drawn]), np.append(np.zeros(most), -np.log(most * share[drawn]))
+    columns, weights = after[chosen].T, weights.astype(after.dtype)
+    totals = [np.log(np.exp(np.clip(before[i : i + 2048] @ columns + weights, -60, 60)).sum(axis=1)) for i in range(0, len(before), 2048)]
+    return np.concatenate(totals)
 
 
 @dataclass
 class Vocabulary:
-    """The words sent to every task: their place in `counts` and `classes` by word; the last class stands for none."""
+    """The words sent to every task: their place in `counts` and `classes` by word; the last class stands for none.
+
+    The first `own` places are those of the words with own vectors.  `cores` has
+    the class itself for the most frequent words and the endings, and the ending
+    for every other class.
+    """
 
     places: dict[bytes, int]
     counts: np.ndarray
     classes: np.ndarray
+    own: int
+    cores: np.ndarray
 
     def read(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
         """Place (-1 if not sent) and class of each token of a text, and the words not sent."""
@@ -114,12 +147,15 @@ class Vocabulary:
         absent = np.flatnonzero(places < 0)
         classes = self.classes[places]
         rare = [words[i] for i in absent.tolist()]
-        classes[absent] = [OWN_VECTORS + ending(w) for w in rare]
+        classes[absent] = [CORE_WORDS + ending(w) for w in rare]
         return places, classes, rare
 
 
 def send_words(counts: DataFrame, most: int) -> Vocabulary:
-    """The most frequent words, at most `most` of them and the end; words of about equal count stay together."""
+    """The end, all words with own vectors, and the most frequent others as long as there are at most `most` words.
+
+    Words of about equal count stay together.
+    """
     band = F.floor(F.log2("n") * 16)
     sizes = counts.groupBy(band.alias("band")).count().orderBy(F.desc("band")).collect()
     total, least = 0, math.inf
@@ -128,32 +164,123 @@ def send_words(counts: DataFrame, most: int) -> Vocabulary:
         if total > most:
             break
         least = value
-    rows = counts.where((band >= least) | (F.octet_length("word") == 0) if least < math.inf else F.octet_length("word") == 0)
+    sent = (F.col("n") >= OWN_COUNT) | (F.octet_length("word") == 0)
+    rows = counts.where(sent | (band >= least) if least < math.inf else sent)
     rows = sorted(((bytes(w) != END, -n, bytes(w)) for w, n in rows.select("word", "n").toLocalIterator()))
-    classes = [i if i < OWN_VECTORS else OWN_VECTORS + ending(w) for i, (_, _, w) in enumerate(rows)]
+    own = max(min(len(rows), CORE_WORDS), sum(-n >= OWN_COUNT or w == END for _, n, w in rows))
+    endings = [CORE_WORDS + ending(w) for _, _, w in rows]
+    classes = [i if i < CORE_WORDS else i + ENDINGS if i < own else part for i, part in enumerate(endings)]
     places = {w: i for i, (_, _, w) in enumerate(rows)}
-    return Vocabulary(places, np.array([-n for _, n, _ in rows], float), np.array([*classes, 0], np.int64))
+    cores = np.array([*range(CORE), *endings[CORE_WORDS:own]])
+    return Vocabulary(places, np.array([-n for _, n, _ in rows], float), np.array([*classes, 0], np.int64), own, cores)
 
 
 def count_followers(texts: DataFrame, words: Vocabulary) -> np.ndarray:
-    """How often each class follows each in all texts; the end comes before the first token."""
+    """How often each frequent word or ending follows each in all texts; the end comes before the first token."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES * CLASSES, np.int64)
+        total = np.zeros(CORE * CORE, np.int64)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 codes = []
                 for text in batch.column("text").slice(start, 256):
                     _, classes, _ = words.read(text.as_py())
-                    codes.append(np.roll(classes, 1) * CLASSES + classes)
+                    classes = words.cores[classes]
+                    codes.append(np.roll(classes, 1) * CORE + classes)
                 np.add.at(total, np.concatenate(codes), 1)
         pairs = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int32)), pa.array(total[pairs])], ["pair", "n"])
 
     cells = texts.mapInArrow(counted, "pair int, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    follows = np.zeros(CLASSES * CLASSES)
+    follows = np.zeros(CORE * CORE)
     follows[cells["pair"].to_numpy()] = cells["n"].to_numpy()
-    return follows.reshape(CLASSES, CLASSES)
+    return follows.reshape(CORE, CORE)
+
+
+def fit_words(own: np.ndarray, other: np.ndarray, n: np.ndarray, start: np.ndarray, fixed: np.ndarray, logs: np.ndarray, side: str, steps: int = 12, rate: float = 0.12) -> tuple[np.ndarray, np.ndarray]:
+    """Classes in `own` (sorted) and their new vectors, from how often (`n`) each had `other` beside it.
+
+    `start` has the vectors to begin with, `fixed` those of the other side, and
+    `logs` the log frequencies.  Noise is a sample of neighbours by frequency.  A
+    word is held to its start as if by one more sighting, so few sightings move it little.
+    """
+    words, first, owner = np.unique(own, return_index=True, return_inverse=True)
+    drawn = np.random.default_rng(0).choice(len(logs), 512, p=(share := np.exp(logs.astype(float))) / share.sum())
+    beside, noise = fixed[other], fixed[drawn]
+    # The frequency that counts is that of the word after.
+    after = side == "after"
+    shift = np.float32(math.log(NOISE)) + logs[own if after else other]
+    noise_shift = np.float32(math.log(NOISE)) + (logs[words][:, None] if after else logs[drawn])
+    n = n.astype(np.float32)
+    seen = np.add.reduceat(n, first)[:, None]
+    begin = values = start[words]
+    means, squares = np.zeros_like(values), np.zeros_like(values)
+    for step in range(1, steps + 1):
+        missed = n / (1 + np.exp(np.clip(np.einsum("ij,ij->i", values[owner], beside) - shift, -30, 30)))
+        taken = 1 / (1 + np.exp(np.clip(noise_shift - values @ noise.T, -30, 30)))
+        slope = np.add.reduceat(missed[:, None] * beside, first) - NOISE / len(drawn) * seen * (taken @ noise) - (values - begin)
+        if not after:
+            slope[:, -1] = 0
+        means = 0.9 * means + 0.1 * slope
+        squares = 0.99 * squares + 0.01 * slope**2
+        scale = np.sqrt(squares / (1 - 0.99**step)) + 1e-8
+        values = values + np.float32(rate * (1 - step / (steps + 1)) / (1 - 0.9**step)) * means / scale
+    return words, values.astype(np.float32)
+
+
+def learn_words(texts: DataFrame, words: Vocabulary, start: np.ndarray, fixed: np.ndarray, logs: np.ndarray, side: str) -> np.ndarray:
+    """`start` with new vectors, as the word before or after, for all words beyond the most frequent; see `fit_words`."""
+    size = len(start)
+
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def passed_on() -> pa.RecordBatch:
+            pairs, n = np.unique(np.concatenate(codes), return_counts=True)
+            own, other = np.divmod(pairs, size)
+            own, first = np.unique(own, return_index=True)
+            ends = pa.array(np.append(first, len(pairs)), pa.int32())
+            lists = [pa.ListArray.from_arrays(ends, pa.array(x.astype(np.int32))) for x in (other, n)]
+            return pa.RecordBatch.from_arrays([pa.array(own.astype(np.int32)), *lists], ["own", "other", "n"])
+
+        codes, held = [np.zeros(0, np.int64)], 0
+        for batch in batches:
+            for text in batch.column("text"):
+                _, own, _ = words.read(text.as_py())
+                other = np.roll(own, 1)
+                if side == "before":
+                    own, other = other, own
+                codes.append((own * size + other)[own >= CORE])
+                held += len(codes[-1])
+                if held > GATHERED_AT_ONCE:
+                    yield passed_on()
+                    codes, held = [np.zeros(0, np.int64)], 0
+        yield passed_on()
+
+    def learnt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def fitted(rows: np.ndarray) -> pa.RecordBatch:
+            own, values = fit_words(*rows, start, fixed, logs, side)
+            return pa.RecordBatch.from_arrays([pa.array(own.astype(np.int32)), pa.array([v.tobytes() for v in values], pa.binary())], ["own", "vector"])
+
+        held, count = [np.zeros((3, 0), np.int32)], 0
+        for batch in batches:
+            own, other, n = batch.columns
+            held.append(np.stack([np.repeat(own.to_numpy(), other.value_lengths().to_numpy()), other.flatten().to_numpy(), n.flatten().to_numpy()]))
+            count += held[-1].shape[1]
+            if count > LEARNT_AT_ONCE:
+                rows = np.concatenate(held, axis=1)
+                # The last word may go on in the next batch.
+                whole = np.searchsorted(rows[0], rows[0, -1])
+                if whole:
+                    yield fitted(rows[:, :whole])
+                held, count = [rows[:, whole:]], rows.shape[1] - whole
+        if count:
+            yield fitted(np.concatenate(held, axis=1))
+
+    pairs = texts.mapInArrow(gathered, "own int, other array<int>, n array<int>")
+    found = pairs.repartition("own").sortWithinPartitions("own").mapInArrow(learnt, "own int, vector binary").toArrow()
+    values = start.copy()
+    if found.num_rows:
+        values[found["own"].to_numpy()] = np.frombuffer(b"".join(found["vector"].to_pylist()), np.float32).reshape(found.num_rows, -1)
+    return values
 
 
 def score(
@@ -164,7 +291,7 @@ def score(
     Returns one row per input row: the id, `training`, `n_tokens` (words and the
     end), `n_known` (tokens that the training texts hold), `train_tokens`,
     `base_score` (log10 by word counts alone, with 0.1 added to each count) and
-    `score` (log10 by the model).  A null text is empty, a null `training` is
+    `score` (log10 by the model; with many classes what they add up to is estimated, see `log_totals`).  A null text is empty, a null `training` is
     false.  Without training rows every token is unseen and both scores are 0.
     """
     id_type = documents.schema[id_column].dataType.simpleString()
@@ -175,20 +302,36 @@ def score(
     counts = count_words(learnt).where("n > 0").checkpoint()
     words = send_words(counts, sent_words)
     all_tokens, distinct = counts.select(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    table = learn_vectors(count_followers(learnt, words)).astype(np.float32) if all_tokens else np.zeros((CLASSES, CLASSES), np.float32)
 
     # What a word's count is divided by within its ending; words with own vectors stand alone.
     held, kinds = np.zeros(ENDINGS), np.ones(ENDINGS)
     for part, n, size in counts.groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
         held[part], kinds[part] = n, size + 1
-    for word, place in list(words.places.items())[:OWN_VECTORS]:
+    for word, place in list(words.places.items())[: words.own]:
         held[ending(word)] -= words.counts[place]
         kinds[ending(word)] -= 1
-    within = np.concatenate([np.zeros(OWN_VECTORS), np.log10(held + UNSEEN * kinds)])
+    within = np.zeros(len(words.cores))
+    within[CORE_WORDS:CORE] = np.log10(held + UNSEEN * kinds)
     base = math.log10(all_tokens + UNSEEN * (distinct + 1))
     logs = np.append(np.log10(words.counts + UNSEEN), 0.0)
     shares = logs.copy()
-    shares[:OWN_VECTORS] = 0.0
+    shares[: words.own] = 0.0
+
+    before = after = np.zeros((len(words.cores), 1), np.float32)
+    totals = np.zeros(len(before), np.float32)
+    if all_tokens:
+        frequency = np.full(len(before), UNSEEN)
+        frequency[words.classes[: words.own]] += words.counts[: words.own]
+        frequency[CORE_WORDS:CORE] += held
+        together = np.bincount(words.cores, frequency)[words.cores]
+        before, after = (v.astype(np.float32)[words.cores] for v in learn_vectors(count_followers(learnt, words)))
+        after[:, -1] += np.log(frequency / together)
+        frequency /= frequency.sum()
+        if len(before) > CORE:
+            often = np.log(frequency).astype(np.float32)
+            before = learn_words(learnt, words, before, after, often, "before")
+            after = learn_words(learnt, words, after, before, often, "after")
+        totals = log_totals(before, after, frequency)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each text, and one for each word in it that wasn't sent; the words' counts are still to be added."""
@@ -199,7 +342,9 @@ def score(
                 for text in rows.column("text"):
                     places, classes, rare = words.read(text.as_py())
                     by_count = float(logs[places].sum()) - base * len(places)
-                    by_model = float(table[np.roll(classes, 1), classes].sum(dtype=float) + (shares[places] - within[classes]).sum())
+                    previous = np.roll(classes, 1)
+                    fit = np.einsum("ij,ij->i", before[previous], after[classes]) - totals[previous]
+                    by_model = float(fit.sum(dtype=float) / math.log(10) + (shares[places] - within[classes]).sum())
                     sums.append((len(places), len(places) - len(rare), by_count, by_model if all_tokens else 0.0))
                     others = Counter(rare) or {None: 0}
                     lengths.append(len(others))
