@@ -27,10 +27,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near-duplicate documents keep the one with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Of near-duplicate rows keep the one with the smallest id, null ids last; of those that share it, the first stored.
+
+    Rows count one by one: a row that is loaded twice stays once, and different texts under one id both stay.
+    """
+    folder = new_run_dir(spark, "rows")
+    # The row numbers are stored, so that a repeated task can't number the rows anew.
+    docs.withColumn("#row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("#row").alias("row"))
+    groups = simhash.near_duplicates(rows.select(key.alias("key"), "text"), "key")
+    kept = groups.where("key.row = component_id.row").select(F.col("key.row").alias("#row"))
+    return rows.join(kept, "#row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

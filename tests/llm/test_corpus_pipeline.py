@@ -44,6 +44,16 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert tokens.keys() == masked.keys() and all(r.n_tokens == len(r.ids) // 4 > 0 for r in tokens.values())
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    rng = random.Random(3)
+    a, b, c, d = (prose(rng, "en", 80) for _ in range(4))
+    rows = [(1, a), (1, a), (2, b), (2, c), (3, b), (None, d), (None, d), (None, a), (5, c)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(a, 1), (b, 2), (c, 2), (d, None)])
+
+
 def test_empty_table(spark, tmp_path):
     table(spark, [], str(tmp_path))
     spark.createDataFrame([], "item_id BIGINT, text STRING").write.parquet(f"{tmp_path}/benchmark.parquet")
