@@ -21,8 +21,14 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which no language can be told: null texts and those without a letter."""
-    answer = language_id.predicted(F.col("text"), language_id.fit(docs))
+    """Drop the documents in which no language can be told: null texts and those without a letter.
+
+    That holds too if no document is labelled, so that no language could be learnt.
+    """
+    model = language_id.fit(docs)
+    if model.families is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    answer = language_id.predicted(F.col("text"), model)
     return docs.where(answer["lang"] != language_id.UNKNOWN)
 
 

@@ -54,6 +54,12 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(a, 1), (b, 2), (c, 2), (d, None)])
 
 
+def test_unlabelled_documents_stay(spark):
+    texts = ["some words", "\u00e9", "\u4e2d\n12", "12345 ...", "", None]
+    docs = spark.createDataFrame([(i, t, None, "s", 0) for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {0, 1, 2}
+
+
 def test_empty_table(spark, tmp_path):
     table(spark, [], str(tmp_path))
     spark.createDataFrame([], "item_id BIGINT, text STRING").write.parquet(f"{tmp_path}/benchmark.parquet")
