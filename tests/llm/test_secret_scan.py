@@ -59,5 +59,15 @@ def test_widely_copied_values_are_told_apart_and_stay(spark):
     assert (text[50], text[51], text[52]) == ("password=[SECRET]", None, "clean text")
 
 
+def test_owners_and_repositories_decide_together(spark):
+    rows = [(i, "password=fewfiles", f"s{i}") for i in range(5)]
+    rows += [(100 + i, "password=oneowner", "hot") for i in range(1_000)]
+    rows += [(2_000 + i, "password=ownfiles", "s1") for i in range(50)]
+    spans = {r.doc_id: r.spans[0] for r in scan(docs(spark, rows)).collect()}
+    assert [(spans[i].owners, spans[i].repositories, spans[i].copied) for i in (0, 100, 2_000)] == [
+        (5, 5, False), (1, 1_000, True), (1, 50, False)
+    ]
+
+
 def test_empty_table(spark):
     assert scan(docs(spark, [])).collect() == [] and redact(docs(spark, [])).collect() == []

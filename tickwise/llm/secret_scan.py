@@ -1,7 +1,8 @@
 """Credentials in documents, told apart from examples that everybody copies.
 
-Patterns propose candidates.  The same value in the files of many owners is a
-copied example; a value that only one or two owners have looks live.  The
+Patterns propose candidates.  The same value in many repositories of several
+owners is a copied example, and so is one in very many repositories of a single
+owner; any other value looks live.  How many are many grows with the corpus.  The
 corpus-wide counts that decide this are aggregated over hashes of the values,
 so no credential leaves the documents.
 """
@@ -27,7 +28,12 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 OPAQUE = re.compile(r"[A-Za-z0-9+/_-]{24,}")
 #: In the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "opaque")
+#: A copied example has at least so many owners and repositories, and at least this share of all there are.
 COPIED_OWNERS = 3
+COPIED_REPOSITORIES = 10
+COPIED_SHARE = 1e-4
+#: With so many times as many repositories, it may have fewer owners.
+FEW_OWNERS = 100
 
 SPANS = pa.list_(
     pa.struct(
@@ -62,13 +68,17 @@ def scan(
     owner_column: str = "source",
     repository_column: str = "doc_id",
     copied_owners: int = COPIED_OWNERS,
+    copied_repositories: int = COPIED_REPOSITORIES,
 ) -> DataFrame:
     """Candidate credentials of every whole text: (id, spans), one row per input row.
 
     `spans` is an array of (start, rank, stop, value_start, kind, digest,
     repositories, owners, copied), sorted by start and kind, empty if there is
     none.  `owners` counts the distinct owners that hold the value and
-    `repositories` their distinct repositories; from `copied_owners` owners it is `copied`.
+    `repositories` their distinct repositories.  It is `copied` from `copied_owners`
+    owners and `copied_repositories` repositories, or the share `COPIED_SHARE` of
+    all owners and repositories if that is more; from `FEW_OWNERS` times as many
+    repositories the owners don't matter.
     A null text is empty; null owners count as one owner, as do null
     repositories.  Other columns of `documents` play no part.
     """
@@ -113,10 +123,16 @@ def scan(
     counts = by_owner.groupBy("digest").agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners"))
     counts = counts.checkpoint().withColumn("value", F.concat(F.lit("#"), "digest")).drop("digest")
     judged = spans.withColumn("value", F.concat(F.lit("#"), "digest")).join(counts, "value")
+    all_owners, all_repositories = found.agg(F.approx_count_distinct("owner"), F.approx_count_distinct("repository")).first()
+    least_owners = max(copied_owners, COPIED_SHARE * all_owners)
+    least_repositories = max(copied_repositories, COPIED_SHARE * all_repositories)
+    copied = (F.col("repositories") >= least_repositories) & (
+        (F.col("owners") >= least_owners) | (F.col("repositories") >= FEW_OWNERS * least_repositories)
+    )
     kind = F.element_at(F.array(*map(F.lit, KINDS)), F.col("rank") + 1)
     span = F.struct(
         "start", "rank", "stop", "value_start", kind.alias("kind"), "digest", "repositories", "owners",
-        (F.col("owners") >= copied_owners).alias("copied"),
+        copied.alias("copied"),
     )
     by_row = judged.groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("spans"))
     empty = F.array().cast(by_row.schema["spans"].dataType)
