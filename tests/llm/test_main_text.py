@@ -20,6 +20,21 @@ def test_article_without_the_parts_around_it(spark):
     ]
 
 
+def test_unlabelled_menu_is_cut_by_learnt_scores(spark):
+    menu = "<ul>" + "".join(f"<li><a href='/{i}'>Menu entry {i}</a></li>" for i in range(6)) + "</ul>"
+    story = "<p>It rained all day and the boats stayed in.</p><p>See <a href='x'>the map</a> for the harbour.</p>"
+    rows = [(f"<body>{menu}<article>{story}</article>{menu}</body>",)] * 5 + [(f"<body>{menu}<div>{story}</div>{menu}</body>",)]
+    found = {r.main_text for r in extract(spark.createDataFrame(rows, "html STRING")).collect()}
+    assert found == {"It rained all day and the boats stayed in.\nSee the map for the harbour."}
+
+
+def test_labels_never_take_the_article_away():
+    assert main_text('<div class="has-sidebar"><div class="content"><article><p>whole text</article></div></div>', SCORES) == "whole text"
+    assert main_text('<div class="has-sidebar"><p>whole text</p></div>', SCORES) == "whole text"
+    assert main_text('<p class="notice">x<p>text that stays<p>to the end', SCORES) == "text that stays\nto the end"
+    assert main_text('<ul><li class="ad">x<li>first item<li>second item</ul>', SCORES) == "first item\nsecond item"
+
+
 def test_very_long_and_broken_pages_end():
     long = "<article>" + "<p>word &amp; word" * 100_000
     assert main_text(long, SCORES).count("\n") == 99_999

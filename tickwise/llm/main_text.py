@@ -1,10 +1,12 @@
 """The main text of web pages, by the best-scoring stretch of the page.
 
-Parts that say themselves what they are (menus, footers, adverts, scripts) go
-first.  What remains is a sequence of words and tags: words score positive,
-tags negative, and the stretch with the largest sum is the article.  The scores
-come from pages whose markup names the article: a word or tag found mostly
-inside it scores high.
+A page is a sequence of words and tags: words score positive, tags and the words
+of links negative, and the stretch with the largest sum is the article.  The
+scores come from whole pages whose markup names the article, with everything
+around it counted: what is found mostly inside scores high.  An element whose
+class, id or role says that it is a menu, an advert or the like only scores
+lower.  Elements that can't be read as text, or that HTML has for what surrounds
+an article (`nav`, `footer`), are left out unless they hold the article.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 WORD = re.compile(r"[a-z]+")
 #: Elements whose content is text in another language than HTML.
 RAW = {"script", "style"}
-#: Elements that never hold the article.
+#: Elements for what surrounds an article, or for what can't be read.
 ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "textarea", "dialog", "menu", "template", "noscript", "iframe", "svg", "object", "audio", "video", "canvas"}
 #: Those of them that end the paragraph before them.
 BLOCK_ASIDE = {"nav", "footer", "aside", "form", "dialog", "menu"}
@@ -45,56 +47,99 @@ BLOCKS = {
     "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "html", "li", "main", "ol", "p", "pre", "section",
     "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 }
+#: Elements without an end tag that a tag of the same group ends, and how far up to look for them.
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
+LISTS = {"ul", "ol", "dl", "table", "menu"}
+LOOK_UP = 100
+#: Elements in which a block doesn't end the paragraph around them.
+CLOSED_IN = ("button", "object", "svg")
+#: What words of links and words beside the article score where the labelled pages don't tell.
+LINK_SCORE = ASIDE_SCORE = -1.0
 #: Scores without any labelled page.
 DEFAULT_SCORES = {"": 1.0}
 TAG_SCORE = -0.05
 LABEL_PAGES = 2_000
 
 
-def kept_parts(page: str) -> Iterator[tuple[str, str, bool]]:
-    """(tag, text, inside an article) of each tag and text outside the parts that say they are not the article.
+def parts_of(page: str) -> list[tuple[str, str, bool, bool]]:
+    """(kind, text, inside an article, beside it) of each tag and text of a page, without scripts and styles.
 
-    A text has the tag "", a tag an empty text.
+    A tag's kind is its name, its text empty.  A text's kind is "#link" in a
+    link, "#item" in a list item, else "".  Beside the article is what an element
+    of `ASIDE` or with a label of `ASIDE_LABELS` holds, except for an article in
+    it.  On a page that marks no article, a label on an element with over half of
+    the words says nothing.
     """
-    aside, depth, inside, place, size = "", 0, 0, 0, len(page)
+    # For each element beside the article: the one around it, the words in it, and whether only a label says so.
+    around, words, by_label = [0], [0], [False]
+    # Open elements: name, and what was the innermost element beside the article, and the number of open articles, before them.
+    stack: list[tuple[str, int, int]] = []
+    opened: Counter = Counter()
+    parts, beside, inside, place, size = [], 0, 0, 0, len(page)
+
+    def close(level: int) -> None:
+        nonlocal beside, inside
+        while len(stack) > level:
+            name, beside, inside = stack.pop()
+            opened[name] -= 1
+
+    def close_last(names: set[str] | tuple[str, ...], stop: set[str] | tuple[str, ...] = (), most: int = size) -> None:
+        if any(opened[name] for name in names):
+            for level in range(len(stack) - 1, max(-1, len(stack) - 1 - most), -1):
+                if stack[level][0] in names:
+                    return close(level)
+                if stack[level][0] in stop:
+                    return None
+        return None
+
     while place < size:
         match = MARKUP.search(page, place)
-        if not aside:
-            text = page[place : match.start() if match else size]
-            if text:
-                yield "", text, inside > 0
+        text = page[place : match.start() if match else size]
+        if text:
+            words[beside] += len(text.split())
+            parts.append(("#link" if opened["a"] else "#item" if opened["li"] else "", text, inside > 0, beside))
         if not match:
-            return
+            break
         place = match.end()
-        name = (match[2] or "").lower()
+        name, closing = (match[2] or "").lower(), match[1] == "/"
         if not name:
             continue
-        closing = match[1] == "/"
-        if name in RAW and not closing:
-            end = re.compile(rf"</{name}\b[^>]*(?:>|\Z)", re.IGNORECASE).search(page, place)
-            place = end.end() if end else size
-        elif aside:
-            # An aside that was never closed ends where an article or the page's body begins.
-            if name in ARTICLE and not closing and depth == 1 or name == "body":
-                aside = ""
-            elif name == aside:
-                depth += -1 if closing else 1
-                if not depth:
-                    aside = ""
-                continue
-            else:
-                continue
         if name in RAW:
+            if not closing:
+                end = re.compile(rf"</{name}\b[^>]*(?:>|\Z)", re.IGNORECASE).search(page, place)
+                place = end.end() if end else size
             continue
-        if not closing and name not in VOID and name not in ("html", "body") and name not in ARTICLE:
-            labels = " ".join(a or b or c for a, b, c in LABEL.findall(match[3])).lower() if match[3] else ""
-            if name in ASIDE or name == "header" and not inside or labels and ASIDE_LABELS.intersection(WORD.findall(labels)):
-                aside, depth = name, 1
-                yield "div" if name in BLOCKS or name in BLOCK_ASIDE else "span", "", inside > 0
-                continue
-        if name in ARTICLE:
-            inside = max(0, inside + (-1 if closing else 1))
-        yield name, "", inside > 0
+        if closing:
+            close_last((name,))
+        elif name == "body":
+            close(0)
+        elif name not in VOID:
+            if (name in BLOCKS or name in ASIDE) and name not in CLOSED_IN and not any(opened[n] for n in CLOSED_IN):
+                close_last(("p",))
+            if name in ENDED_BY:
+                close_last(ENDED_BY[name], LISTS, LOOK_UP)
+            stack.append((name, beside, inside))
+            opened[name] += 1
+            if name in ARTICLE:
+                beside = beside if inside else 0
+                inside += 1
+            elif name != "html":
+                labels = " ".join(a or b or c for a, b, c in LABEL.findall(match[3])).lower() if match[3] else ""
+                sure = name in ASIDE or name == "header" and not inside
+                if sure or labels and ASIDE_LABELS.intersection(WORD.findall(labels)):
+                    around.append(beside)
+                    words.append(0)
+                    by_label.append(not sure)
+                    beside = len(around) - 1
+        parts.append((name, "", inside > 0, beside))
+    marked = any(within and text.strip() for _, text, within, _ in parts)
+    total = sum(words)
+    for i in range(len(around) - 1, 0, -1):
+        words[around[i]] += words[i]
+    out = [False]
+    for i in range(1, len(around)):
+        out.append(out[around[i]] or not (by_label[i] and not marked and 2 * words[i] > total))
+    return [(kind, text, within, out[i]) for kind, text, within, i in parts]
 
 
 def best_stretch(scores: list[float]) -> tuple[int, int]:
@@ -115,16 +160,24 @@ def main_text(page: str, scores: dict[str, float]) -> str:
     Character references are decoded, and white space within a block becomes
     one space.  `scores` has a word's score under "" and tags' under their names.
     """
-    parts = list(kept_parts(page))
+    parts = parts_of(page)
     word = scores.get("", 1.0)
-    first, last = best_stretch([scores.get(t, TAG_SCORE) if t else word * len(text.split()) for t, text, _ in parts])
+    of_text = {"": word, "#item": scores.get("#item", word), "#link": scores.get("#link", LINK_SCORE)}
+    values = []
+    for kind, text, _, beside in parts:
+        if text:
+            values.append((ASIDE_SCORE if beside else of_text[kind]) * len(text.split()))
+        else:
+            values.append(0.0 if beside else scores.get(kind, TAG_SCORE))
+    first, last = best_stretch(values)
     blocks, block = [], []
-    for tag, text, _ in [*parts[first:last], ("p", "", False)]:
-        if not tag:
-            block.append(text)
-        elif tag == "br":
+    for kind, text, _, beside in [*parts[first:last], ("p", "", False, False)]:
+        if text:
+            if not beside:
+                block.append(text)
+        elif kind == "br":
             block.append(" ")
-        elif tag in BLOCKS and block:
+        elif (kind in BLOCKS or kind in BLOCK_ASIDE) and block:
             blocks.append(" ".join(html.unescape("".join(block)).split()))
             block = []
     return "\n".join(filter(None, blocks))
@@ -133,8 +186,8 @@ def main_text(page: str, scores: dict[str, float]) -> str:
 def learn_scores(pages: DataFrame, html_column: str = "html", label_pages: int = LABEL_PAGES) -> dict[str, float]:
     """Scores of words and tags from about `label_pages` of the pages that mark their article.
 
-    A score is the log-odds of lying inside the article, with words held above
-    and tags below zero.  Pages are drawn by a hash of their content, so the
+    A score is the log-odds of lying inside the article, over the whole page, with
+    words held above zero, tags and the words of links below.  Pages are drawn by a hash of their content, so the
     same pages always give the same scores.
     """
     labelled = pages.select(F.col(html_column).alias("html")).where(F.col("html").rlike("(?i)<(article|main)[ >]"))
@@ -148,8 +201,8 @@ def learn_scores(pages: DataFrame, html_column: str = "html", label_pages: int =
         seen: Counter = Counter()
         for batch in batches:
             for page in batch.column("html"):
-                for tag, text, inside in kept_parts(page.as_py()):
-                    seen[tag if tag in BLOCKS or tag in ("", "a", "b", "i", "br", "span") else "other", inside] += 1 if tag else len(text.split())
+                for tag, text, inside, _ in parts_of(page.as_py()):
+                    seen[tag if tag in BLOCKS or text or tag in ("a", "b", "i", "br", "span") else "other", inside] += len(text.split()) if text else 1
         rows = [{"tag": tag, "inside": inside, "n": n} for (tag, inside), n in seen.items()]
         yield pa.RecordBatch.from_pylist(rows, pa.schema({"tag": pa.string(), "inside": pa.bool_(), "n": pa.int64()}))
 
@@ -157,7 +210,7 @@ def learn_scores(pages: DataFrame, html_column: str = "html", label_pages: int =
     scores = {}
     for tag, inside, outside in counts.agg(F.sum("n")).collect():
         odds = math.log(((inside or 0) + 1) / ((outside or 0) + 1))
-        scores[tag] = max(odds, 1.0) if not tag else min(odds, 0.0) + TAG_SCORE
+        scores[tag] = max(odds, 1.0) if not tag else odds if tag == "#item" else min(odds, 0.0) + TAG_SCORE
     return {"": 1.0} | scores
 
 
