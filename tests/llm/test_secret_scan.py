@@ -69,5 +69,10 @@ def test_owners_and_repositories_decide_together(spark):
     ]
 
 
+def test_overlapping_values_are_masked_whole(spark):
+    table = docs(spark, [(1, f"a password=Ab1-{HEX}-Zx9 b token={HEX} c", "s")])
+    assert redact(table).first().text == "a password=[SECRET] b token=[SECRET] c"
+
+
 def test_empty_table(spark):
     assert scan(docs(spark, [])).collect() == [] and redact(docs(spark, [])).collect() == []

@@ -166,10 +166,17 @@ def redact(documents: DataFrame, id_column: str = "doc_id", text_column: str = "
     def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
         for text, marks in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
-            for s in sorted(marks or (), key=lambda s: -s["value_start"]):
-                value = (text or "")[s["value_start"] : s["stop"]]
-                if sha256(value.encode()).hexdigest() == s["digest"]:
-                    text = text[: s["value_start"]] + mask + text[s["stop"] :]
+            # Overlapping values are replaced together, so that no part of one stays.
+            ranges: list[list[int]] = []
+            for start, stop, digest in sorted((s["value_start"], s["stop"], s["digest"]) for s in marks or ()):
+                if sha256((text or "")[start:stop].encode()).hexdigest() != digest:
+                    continue
+                if ranges and start < ranges[-1][1]:
+                    ranges[-1][1] = max(ranges[-1][1], stop)
+                else:
+                    ranges.append([start, stop])
+            for start, stop in reversed(ranges):
+                text = text[:start] + mask + text[stop:]
             out.append(text)
         return pa.array(out, pa.string())
 
