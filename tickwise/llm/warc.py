@@ -45,7 +45,7 @@ class ArcRecord:
 
     @property
     def over_http(self) -> bool:
-        return self.url.lower().startswith(("http:", "https:")) and self.content.startswith(b"HTTP/")
+        return self.content.startswith(b"HTTP/")
 
     @property
     def payload(self) -> bytes:
@@ -125,8 +125,9 @@ def convert(archives: DataFrame, folder: str, key_column: str = "archive", conte
     """Write all records of ARC `archives` (a BIGINT key and the BINARY archive in each row) as gzipped WARC files.
 
     Of records with equal payloads of at least 100 bytes, the first by archive
-    key and place in it keeps the payload.  Keys should be unique and not null;
-    rows that share one are converted, but their records share identifiers.
+    key and place in it keeps the payload.  Archives without a key keep all of
+    theirs, and none points to them.  Rows that share a key are converted with
+    their own payloads, but their records share identifiers.
     Empty and null archives have no records.
     """
     arcs = archives.select(F.col(key_column).cast("bigint").alias("archive"), F.col(content_column).alias("content"))
@@ -144,7 +145,7 @@ def convert(archives: DataFrame, folder: str, key_column: str = "archive", conte
 
     held = arcs.mapInArrow(digests, "archive bigint, number int, digest binary").checkpoint()
     place = F.struct("archive", "number")
-    firsts = held.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1").checkpoint()
+    firsts = held.where("archive IS NOT NULL").groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1").checkpoint()
     # Joined on the hex form, which places both sides anew: Spark can then split
     # the partition of a payload that very many records hold.
     copies = (
@@ -152,15 +153,16 @@ def convert(archives: DataFrame, folder: str, key_column: str = "archive", conte
         .join(firsts.select(F.hex("digest").alias("hex"), "first"), "hex")
         .where(place != F.col("first"))
         .groupBy("archive")
-        .agg(F.collect_list(F.struct("number", "first")).alias("copies"))
+        .agg(F.collect_list(F.struct("number", "hex", "first")).alias("copies"))
     )
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, content, copied in zip(*map(batch.column, ("archive", "content", "copies")), strict=True):
-                first = {c["number"]: (c["first"]["archive"], c["first"]["number"]) for c in copied.as_py() or ()}
+                # Archives that share a key are told apart by their payloads.
+                first = {(c["number"], c["hex"]): (c["first"]["archive"], c["first"]["number"]) for c in copied.as_py() or ()}
                 made = [
-                    warc_record(record, key.as_py(), number, first.get(number))
+                    warc_record(record, key.as_py(), number, first.get((number, sha256(record.payload).hexdigest().upper())) if first else None)
                     for number, record in enumerate(read_arc(content.as_py() or b""))
                 ]
                 if made:
