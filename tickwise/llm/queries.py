@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import ann_graph, byte_bpe, decontaminate, language_id, log_bilinear, main_text, secret_scan, simhash, token_codes
+from tickwise.llm import ann_graph, byte_bpe, decontaminate, fill_in_middle, kd_tree, language_id, log_bilinear, main_text, phrases
+from tickwise.llm import secret_scan, simhash, token_codes
 from tickwise.plans.tables import table_path
 from tickwise.sources.storage import new_run_dir
 
@@ -118,3 +119,27 @@ def stored_token_codes(spark: SparkSession, folder: str, tokenizer_dir: str | No
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors to every twentieth one, by inner product."""
     return ann_graph.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def largest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 largest inner products, in whole numbers, of every twentieth vector with all others."""
+    return kd_tree.largest_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def middles_moved(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document rearranged for fill-in-the-middle training, and of the text rebuilt from that."""
+    moved = fill_in_middle.rearrange(read_table(spark, folder, "documents"))
+    return moved.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.mine(read_table(spark, folder, "documents"))
