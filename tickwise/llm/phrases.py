@@ -4,9 +4,10 @@ Each task counts phrases in a trie over word ids.  Its leaves are hash container
 one that grows large bursts into a level of its own.  When the trie is full, whole
 subtrees leave it as sorted runs, and Spark merges the runs of each prefix.
 
-Only words that are frequent enough by themselves can be in a frequent phrase.
-Which these are, tasks learn from a bitmap of fixed size over the words' hashes: a
-rare word that shares a frequent one's bit costs some work but changes nothing.
+A frequent phrase holds only frequent words and pairs.  So words are counted first,
+then pairs of frequent words, then what is longer.  Which words and pairs are
+frequent, tasks learn from bitmaps of fixed size over their hashes: a rare one that
+shares a frequent one's bit costs some work but changes nothing.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ LONGEST = 4
 #: A phrase is a number with 16 bits for each word's id; id 0 stands for none.
 WORD_BITS = 16
 MOST_IDS = (1 << WORD_BITS) - 1
-#: Bits of the map of frequent words (8 MB); with more words than this it saves less work.
+#: Bits of the maps of frequent words and pairs (8 MB each); with more of them than this, the maps save less work.
 MAP_BITS = 1 << 26
 #: The runs of a prefix are cut so that no part has much more than one in so many of all words.
 SLICES = 2000
@@ -138,7 +139,7 @@ class WordIds:
     """Ids of the frequent words that a task has met since it last began anew; 0 for rare words and breaks."""
 
     def __init__(self, frequent: bytes, slices: dict[tuple[str, str], int]) -> None:
-        self.bits, self.all_slices = np.frombuffer(frequent, np.uint8), slices
+        self.frequent, self.all_slices = frequent, slices
         self.begin()
 
     def begin(self) -> None:
@@ -160,7 +161,7 @@ class _Ids(dict):
     def __missing__(self, word: bytes) -> int:
         value = xxhash.xxh64_intdigest(word, seed=self.seed)
         place, ids = value % MAP_BITS, self.owner
-        if ids.bits[place >> 3] >> (place & 7) & 1:
+        if ids.frequent[place >> 3] >> (place & 7) & 1:
             self[word] = len(ids.words)
             ids.words.append(word)
             ids.langs.append(self.lang)
@@ -171,45 +172,60 @@ class _Ids(dict):
         return self[word]
 
 
-def phrase_rows(codes: np.ndarray, counts: np.ndarray, ids: WordIds) -> Iterator[pa.RecordBatch]:
-    """A row for each phrase of two words or more that a run's phrases are or begin with."""
+def phrase_rows(codes: np.ndarray, counts: np.ndarray, ids: WordIds, lengths: range) -> Iterator[pa.RecordBatch]:
+    """A row for each phrase, as many words long as `lengths` has, that a run's phrases are or begin with."""
     held, langs = pa.array(ids.words, pa.binary()).cast(pa.string()), pa.array(ids.langs)
     hashes, slices = np.array(ids.hashes, np.uint64), np.array(ids.slices, np.uint64)
-    for length in range(2, LONGEST + 1) if len(codes) else ():
+    for length in lengths if len(codes) else ():
         starts_with = codes >> np.uint64(WORD_BITS * (LONGEST - length))
         starts = np.flatnonzero(np.diff(starts_with, prepend=~starts_with[:1]))
         n, phrases = np.add.reduceat(counts, starts), starts_with[starts]
         whole = (phrases & np.uint64(MOST_IDS)) > 0
         n, phrases = n[whole], phrases[whole]
         places = [(phrases >> np.uint64(WORD_BITS * i) & np.uint64(MOST_IDS)).astype(np.int64) for i in range(length)][::-1]
-        rest = np.zeros(len(phrases), np.uint64)
+        mixed = hashes[places[0]]
         for place in places[1:]:
-            rest = rest * np.uint64(31) + hashes[place]
-        part = (hashes[places[0]] + rest % slices[places[0]]) % np.uint64(1 << 31)
+            mixed = mix(mixed, hashes[place])
+        part = (hashes[places[0]] + mixed % slices[places[0]]) % np.uint64(1 << 31)
         text = pc.binary_join_element_wise(*(held.take(pa.array(p)) for p in places), " ")
-        batch = pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), langs.take(pa.array(places[0])), text, pa.array(n)], ["part", "lang", "phrase", "n"])
+        numbers = [pa.array(x.astype(np.int32)) for x in (part, mixed % np.uint64(MAP_BITS))]
+        batch = pa.RecordBatch.from_arrays([*numbers, langs.take(pa.array(places[0])), text, pa.array(n)], ["part", "place", "lang", "phrase", "n"])
         yield from (batch.slice(i, SPILLED_ROWS) for i in range(0, len(batch), SPILLED_ROWS))
 
 
-def count_phrases(texts: DataFrame, frequent: bytes, slices: dict[tuple[str, str], int]) -> DataFrame:
-    """(lang, phrase, n) of all phrases of two to four words within pieces whose words `frequent` has; see `WordIds`."""
+def mix(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
+    return hashes * np.uint64(31) + following
+
+
+def count_phrases(texts: DataFrame, frequent: bytes, slices: dict[tuple[str, str], int], pairs: bytes | None = None) -> DataFrame:
+    """(lang, phrase, place, n) of all pairs within pieces whose words `frequent` has; `place` is theirs in a map of pairs.
+
+    With such a map, all phrases of three and four words whose pairs it has.
+    """
+    lengths = range(3, LONGEST + 1) if pairs else range(2, 3)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, trie, read, again = WordIds(frequent, slices), PhraseTrie(), array("H"), []
 
         def sort_in() -> None:
             """Move what was read into the trie, as the longest phrase from each word on."""
-            found = np.append(np.frombuffer(read, np.uint16), np.zeros(LONGEST - 1, np.uint16)).astype(np.uint64)
-            size = len(read)
-            code, there = found[:size].copy(), found[:size] > 0
+            found, size = np.append(np.frombuffer(read, np.uint16), np.zeros(LONGEST, np.uint16)), len(read)
+            joined = found[:-1] > 0
+            if pairs:
+                hashes = np.array(ids.hashes, np.uint64)[found]
+                places = mix(hashes[:-1], hashes[1:]) % np.uint64(MAP_BITS)
+                joined &= np.frombuffer(pairs, np.uint8)[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1 > 0
+            found = found.astype(np.uint64)
+            code, there = found[:size], found[:size] > 0
             there[again] = False
-            for i in range(1, LONGEST):
-                following = found[i : size + i] * there
+            for length in range(2, lengths[-1] + 1):
+                following = found[length - 1 : size + length - 1] * (there & joined[length - 2 : size + length - 2])
                 there = following > 0
-                if i == 1:
-                    pairs = there
                 code = code << np.uint64(WORD_BITS) | following
-            trie.add(*np.unique(code[pairs], return_counts=True))
+                if length == lengths[0]:
+                    long_enough = there
+            code = code[long_enough] << np.uint64(WORD_BITS * (LONGEST - lengths[-1]))
+            trie.add(*np.unique(code, return_counts=True))
             del read[:], again[:]
 
         for batch in batches:
@@ -220,7 +236,7 @@ def count_phrases(texts: DataFrame, frequent: bytes, slices: dict[tuple[str, str
                     part = its[start : start + READ_AT_ONCE + LONGEST - 1]
                     if len(ids.words) + len(part) > MOST_IDS:
                         sort_in()
-                        yield from phrase_rows(*trie.spill(0), ids)
+                        yield from phrase_rows(*trie.spill(0), ids, lengths)
                         ids.begin()
                     read.extend(map(ids.of(lang).__getitem__, part))
                     again.extend(range(len(read) - max(0, len(part) - READ_AT_ONCE), len(read)))
@@ -228,12 +244,22 @@ def count_phrases(texts: DataFrame, frequent: bytes, slices: dict[tuple[str, str
                     if len(read) > SORTED_AT_ONCE:
                         sort_in()
                         if trie.size > MOST_ENTRIES:
-                            yield from phrase_rows(*trie.spill(MOST_ENTRIES // 2), ids)
+                            yield from phrase_rows(*trie.spill(MOST_ENTRIES // 2), ids, lengths)
         sort_in()
-        yield from phrase_rows(*trie.spill(0), ids)
+        yield from phrase_rows(*trie.spill(0), ids, lengths)
 
-    runs = texts.mapInArrow(counted, "part int, lang string, phrase string, n bigint")
-    return runs.repartition("part").groupBy("part", "lang", "phrase").agg(F.sum("n").alias("n")).drop("part")
+    runs = texts.mapInArrow(counted, "part int, place int, lang string, phrase string, n bigint")
+    return runs.repartition("part").groupBy("part", "lang", "phrase").agg(F.first("place").alias("place"), F.sum("n").alias("n")).drop("part")
+
+
+def bitmap(places: DataFrame) -> bytes:
+    """A map with the bits of (place) set, of `MAP_BITS` bits however many rows there are."""
+    place = F.col("place") + 1
+    blocks = places.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    out = bytearray(MAP_BITS // 8)
+    for block, bits in blocks.toLocalIterator():
+        out[(block - 1) * len(bits) : block * len(bits)] = bits
+    return bytes(out)
 
 
 def wide(number: Column | str) -> Column:
@@ -286,16 +312,14 @@ def mine(
     totals = kept.groupBy("lang").agg(F.sum("n").alias("total"))
     total = kept.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
 
-    place = F.pmod(F.xxhash64("lang", "phrase"), F.lit(MAP_BITS)) + 1
-    blocks = frequent.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    bitmap = bytearray(MAP_BITS // 8)
-    for block, bits in blocks.toLocalIterator():
-        bitmap[(block - 1) * len(bits) : block * len(bits)] = bits
+    its = bitmap(frequent.select(F.pmod(F.xxhash64("lang", "phrase"), F.lit(MAP_BITS)).alias("place")))
     # At most `SLICES` words can have such a part of all.
     common = frequent.where(F.col("n") > total // SLICES).select("lang", "phrase", "n").collect()
     slices = {(lang, word): n * SLICES // total + 1 for lang, word, n in common}
 
-    phrases = count_phrases(texts, bytes(bitmap), slices).where(F.col("n") >= least).checkpoint()
+    pairs = count_phrases(texts, its, slices).where(F.col("n") >= least).checkpoint()
+    longer = count_phrases(texts, its, slices, bitmap(pairs)).where(F.col("n") >= least).checkpoint()
+    phrases = pairs.unionByName(longer).select("lang", "phrase", "n")
     candidates = phrases.withColumnRenamed("n", "a")
     scored = weakest_cut(candidates, phrases.unionByName(frequent))
     words = F.split("phrase", " ")
@@ -303,8 +327,8 @@ def mine(
         "flatten(transform(sequence(2, size(words) - 1), long -> "
         "transform(sequence(1, size(words) - long + 1), i -> array_join(slice(words, i, long), ' '))))"
     )
-    longer = candidates.select("lang", "a", words.alias("words")).where(F.size("words") > 2)
-    covers = longer.select("lang", F.explode(inside).alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("cover"))
+    holding = longer.select("lang", "n", words.alias("words")).select("lang", F.explode(inside).alias("phrase"), "n")
+    covers = holding.groupBy("lang", "phrase").agg(F.max("n").alias("cover"))
     alone = F.coalesce(wide("cover") * 100 < wide("a") * covered, F.lit(True))
     left = scored.join(covers, ["lang", "phrase"], "left").where(alone).drop("cover")
 
