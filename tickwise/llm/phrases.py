@@ -2,12 +2,13 @@
 
 Each task counts phrases in a trie over word ids.  Its leaves are hash containers;
 one that grows large bursts into a level of its own.  When the trie is full, whole
-subtrees leave it as sorted runs, and Spark merges the runs of each prefix.
+subtrees leave it as sorted runs, and the runs of each prefix are merged.
 
-A frequent phrase holds only frequent words and pairs.  So words are counted first,
-then pairs of frequent words, then what is longer.  Which words and pairs are
-frequent, tasks learn from bitmaps of fixed size over their hashes: a rare one that
-shares a frequent one's bit costs some work but changes nothing.
+Most phrases are rare, and their text would fill the disks.  So the runs hold hashes
+only.  Those that are frequent make up a bitmap of fixed size, and a second pass counts
+the phrases in it by their text.  Before both, a map of frequent words leaves out all
+phrases with a rare one.  A rare word or phrase that shares a frequent one's bit
+costs some work but changes nothing.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +29,12 @@ LONGEST = 4
 #: A phrase is a number with 16 bits for each word's id; id 0 stands for none.
 WORD_BITS = 16
 MOST_IDS = (1 << WORD_BITS) - 1
-#: Bits of the maps of frequent words and pairs (8 MB each); with more of them than this, the maps save less work.
-MAP_BITS = 1 << 26
+#: Bits of the maps of frequent words and phrases (16 MB each); with more of them than this, the maps save less work.
+MAP_BITS = 1 << 27
 #: The runs of a prefix are cut so that no part has much more than one in so many of all words.
 SLICES = 2000
+#: Words of all texts for each part in which runs are merged.
+PART_WORDS = 500_000
 #: Entries at which a hash container bursts, and at which half of the trie is spilled.
 BURST = 4096
 MOST_ENTRIES = 1_500_000
@@ -172,84 +176,102 @@ class _Ids(dict):
         return self[word]
 
 
-def phrase_rows(codes: np.ndarray, counts: np.ndarray, ids: WordIds, lengths: range) -> Iterator[pa.RecordBatch]:
-    """A row for each phrase, as many words long as `lengths` has, that a run's phrases are or begin with."""
-    held, langs = pa.array(ids.words, pa.binary()).cast(pa.string()), pa.array(ids.langs)
-    hashes, slices = np.array(ids.hashes, np.uint64), np.array(ids.slices, np.uint64)
-    for length in lengths if len(codes) else ():
+def beginnings(codes: np.ndarray, counts: np.ndarray) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    """Of each length from two words on, the phrases that a run's phrases are or begin with: their words' ids, and counts."""
+    for length in range(2, LONGEST + 1) if len(codes) else ():
         starts_with = codes >> np.uint64(WORD_BITS * (LONGEST - length))
         starts = np.flatnonzero(np.diff(starts_with, prepend=~starts_with[:1]))
         n, phrases = np.add.reduceat(counts, starts), starts_with[starts]
         whole = (phrases & np.uint64(MOST_IDS)) > 0
-        n, phrases = n[whole], phrases[whole]
-        places = [(phrases >> np.uint64(WORD_BITS * i) & np.uint64(MOST_IDS)).astype(np.int64) for i in range(length)][::-1]
-        mixed = hashes[places[0]]
-        for place in places[1:]:
-            mixed = mix(mixed, hashes[place])
-        part = (hashes[places[0]] + mixed % slices[places[0]]) % np.uint64(1 << 31)
-        text = pc.binary_join_element_wise(*(held.take(pa.array(p)) for p in places), " ")
-        numbers = [pa.array(x.astype(np.int32)) for x in (part, mixed % np.uint64(MAP_BITS))]
-        batch = pa.RecordBatch.from_arrays([*numbers, langs.take(pa.array(places[0])), text, pa.array(n)], ["part", "place", "lang", "phrase", "n"])
-        yield from (batch.slice(i, SPILLED_ROWS) for i in range(0, len(batch), SPILLED_ROWS))
+        places = [(phrases[whole] >> np.uint64(WORD_BITS * i) & np.uint64(MOST_IDS)).astype(np.int64) for i in range(length)]
+        yield places[::-1], n[whole]
 
 
 def mix(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """The hash of phrases with one more word."""
     return hashes * np.uint64(31) + following
 
 
-def count_phrases(texts: DataFrame, frequent: bytes, slices: dict[tuple[str, str], int], pairs: bytes | None = None) -> DataFrame:
-    """(lang, phrase, place, n) of all pairs within pieces whose words `frequent` has; `place` is theirs in a map of pairs.
+def packed_runs(codes: np.ndarray, counts: np.ndarray, ids: WordIds, parts: int, least: int) -> pa.RecordBatch:
+    """Sorted runs of the phrases' hashes (32 bits) and counts (up to `least`), one for each part; see `frequent_phrases`."""
+    hashes, slices = np.array(ids.hashes, np.uint64), np.array(ids.slices, np.uint64)
+    keys, numbers = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for its, n in beginnings(codes, counts):
+        mixed = reduce(mix, (hashes[w] for w in its))
+        part = (hashes[its[0]] + mixed % slices[its[0]]) % np.uint64(parts)
+        keys.append(part << np.uint64(32) | mixed & np.uint64(0xFFFFFFFF))
+        numbers.append(n)
+    key = np.concatenate(keys)
+    order = np.argsort(key)
+    key, n = key[order], np.minimum(np.concatenate(numbers)[order], least).astype(np.min_scalar_type(least))
+    part, starts = np.unique(key >> np.uint64(32), return_index=True)
+    bounds = np.append(starts, len(key))
+
+    def cut(values: np.ndarray) -> pa.Array:
+        offsets = (bounds * values.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+    return pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), cut(key.astype(np.uint32)), cut(n)], ["part", "keys", "counts"])
+
+
+def phrase_rows(codes: np.ndarray, counts: np.ndarray, ids: WordIds) -> Iterator[pa.RecordBatch]:
+    """A row for each phrase of two words or more that a run's phrases are or begin with."""
+    held, langs = pa.array(ids.words, pa.binary()).cast(pa.string()), pa.array(ids.langs)
+    for its, n in beginnings(codes, counts):
+        text = pc.binary_join_element_wise(*(held.take(pa.array(w)) for w in its), " ")
+        batch = pa.RecordBatch.from_arrays([langs.take(pa.array(its[0])), text, pa.array(n)], ["lang", "phrase", "n"])
+        yield from (batch.slice(i, SPILLED_ROWS) for i in range(0, len(batch), SPILLED_ROWS))
 
-    With such a map, all phrases of three and four words whose pairs it has.
-    """
-    lengths = range(3, LONGEST + 1) if pairs else range(2, 3)
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, trie, read, again = WordIds(frequent, slices), PhraseTrie(), array("H"), []
-
-        def sort_in() -> None:
-            """Move what was read into the trie, as the longest phrase from each word on."""
-            found, size = np.append(np.frombuffer(read, np.uint16), np.zeros(LONGEST, np.uint16)), len(read)
-            joined = found[:-1] > 0
-            if pairs:
-                hashes = np.array(ids.hashes, np.uint64)[found]
-                places = mix(hashes[:-1], hashes[1:]) % np.uint64(MAP_BITS)
-                joined &= np.frombuffer(pairs, np.uint8)[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1 > 0
-            found = found.astype(np.uint64)
-            code, there = found[:size], found[:size] > 0
-            there[again] = False
-            for length in range(2, lengths[-1] + 1):
-                following = found[length - 1 : size + length - 1] * (there & joined[length - 2 : size + length - 2])
-                there = following > 0
-                code = code << np.uint64(WORD_BITS) | following
-                if length == lengths[0]:
-                    long_enough = there
-            code = code[long_enough] << np.uint64(WORD_BITS * (LONGEST - lengths[-1]))
-            trie.add(*np.unique(code, return_counts=True))
-            del read[:], again[:]
+def runs(batches: Iterator[pa.RecordBatch], ids: WordIds, known: bytes | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted runs of the phrases in texts and their counts.  From each word on, the longest phrase stands for all that begin it.
 
-        for batch in batches:
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
-                its = words(text.as_py())
-                for start in range(0, len(its), READ_AT_ONCE):
-                    # The last words of a part begin no phrase here, but are read again with the next.
-                    part = its[start : start + READ_AT_ONCE + LONGEST - 1]
-                    if len(ids.words) + len(part) > MOST_IDS:
-                        sort_in()
-                        yield from phrase_rows(*trie.spill(0), ids, lengths)
-                        ids.begin()
-                    read.extend(map(ids.of(lang).__getitem__, part))
-                    again.extend(range(len(read) - max(0, len(part) - READ_AT_ONCE), len(read)))
-                    read.append(0)
-                    if len(read) > SORTED_AT_ONCE:
-                        sort_in()
-                        if trie.size > MOST_ENTRIES:
-                            yield from phrase_rows(*trie.spill(MOST_ENTRIES // 2), ids, lengths)
-        sort_in()
-        yield from phrase_rows(*trie.spill(0), ids, lengths)
-
-    runs = texts.mapInArrow(counted, "part int, place int, lang string, phrase string, n bigint")
-    return runs.repartition("part").groupBy("part", "lang", "phrase").agg(F.first("place").alias("place"), F.sum("n").alias("n")).drop("part")
+    With a map of `known` phrases, a phrase goes on only as long as the map has it.
+    """
+    trie, read, again = PhraseTrie(), array("H"), []
+
+    def sort_in() -> None:
+        """Move what was read into the trie."""
+        found, size = np.append(np.frombuffer(read, np.uint16), np.zeros(LONGEST, np.uint16)).astype(np.uint64), len(read)
+        hashes = np.array(ids.hashes, np.uint64)[found.astype(np.int64)]
+        code, mixed, there = found[:size], hashes[:size], found[:size] > 0
+        there[again] = False
+        for length in range(1, LONGEST):
+            following, mixed = found[length : size + length], mix(mixed, hashes[length : size + length])
+            there = there & (following > 0)
+            if known:
+                there &= has(known, mixed)
+            code = code << np.uint64(WORD_BITS) | following * there
+            if length == 1:
+                pairs = there
+        trie.add(*np.unique(code[pairs], return_counts=True))
+        del read[:], again[:]
+
+    for batch in batches:
+        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
+            its = words(text.as_py())
+            for start in range(0, len(its), READ_AT_ONCE):
+                # The last words of a part begin no phrase here, but are read again with the next.
+                part = its[start : start + READ_AT_ONCE + LONGEST - 1]
+                if len(ids.words) + len(part) > MOST_IDS:
+                    sort_in()
+                    yield trie.spill(0)
+                    ids.begin()
+                read.extend(map(ids.of(lang).__getitem__, part))
+                again.extend(range(len(read) - max(0, len(part) - READ_AT_ONCE), len(read)))
+                read.append(0)
+                if len(read) > SORTED_AT_ONCE:
+                    sort_in()
+                    if trie.size > MOST_ENTRIES:
+                        yield trie.spill(MOST_ENTRIES // 2)
+    sort_in()
+    yield trie.spill(0)
+
+
+def has(known: bytes, hashes: np.ndarray) -> np.ndarray:
+    """Whether a map has the bit of each hash."""
+    place = hashes % np.uint64(MAP_BITS)
+    return np.frombuffer(known, np.uint8)[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
 
 
 def bitmap(places: DataFrame) -> bytes:
@@ -262,6 +284,39 @@ def bitmap(places: DataFrame) -> bytes:
     return bytes(out)
 
 
+def frequent_phrases(texts: DataFrame, frequent: bytes, slices: dict[tuple[str, str], int], parts: int, least: int) -> DataFrame:
+    """(place) in a map of each phrase with a count of `least` or more, and of few others, whose hashes add up to as much.
+
+    A run goes to the part of its first word; common first words have several parts.
+    """
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = WordIds(frequent, slices)
+        for codes, counts in runs(batches, ids):
+            yield packed_runs(codes, counts, ids, parts, least)
+
+    def merged(table: pa.Table) -> pa.Table:
+        keys, counts = (b"".join(table[name].to_pylist()) for name in ("keys", "counts"))
+        keys, counts = np.frombuffer(keys, np.uint32), np.frombuffer(counts, np.min_scalar_type(least))
+        order = np.argsort(keys, kind="stable")
+        keys, starts = np.unique(keys[order], return_index=True)
+        keys = keys[np.add.reduceat(counts[order], starts, dtype=np.int64) >= least]
+        return pa.table({"place": pa.array((keys % MAP_BITS).astype(np.int32))})
+
+    return texts.mapInArrow(counted, "part int, keys binary, counts binary").groupBy("part").applyInArrow(merged, "place int")
+
+
+def count_phrases(texts: DataFrame, frequent: bytes, known: bytes) -> DataFrame:
+    """(lang, phrase, n) of all phrases that the map `known` has and whose words `frequent` has."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = WordIds(frequent, {})
+        for codes, counts in runs(batches, ids, known):
+            yield from phrase_rows(codes, counts, ids)
+
+    return texts.mapInArrow(counted, "lang string, phrase string, n bigint").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+
+
 def wide(number: Column | str) -> Column:
     """A 64-bit number as a decimal, so that products and sums stay exact."""
     return (F.col(number) if isinstance(number, str) else number).cast("decimal(20,0)")
@@ -317,9 +372,8 @@ def mine(
     common = frequent.where(F.col("n") > total // SLICES).select("lang", "phrase", "n").collect()
     slices = {(lang, word): n * SLICES // total + 1 for lang, word, n in common}
 
-    pairs = count_phrases(texts, its, slices).where(F.col("n") >= least).checkpoint()
-    longer = count_phrases(texts, its, slices, bitmap(pairs)).where(F.col("n") >= least).checkpoint()
-    phrases = pairs.unionByName(longer).select("lang", "phrase", "n")
+    known = bitmap(frequent_phrases(texts, its, slices, total // PART_WORDS + 1, least))
+    phrases = count_phrases(texts, its, known).where(F.col("n") >= least).checkpoint()
     candidates = phrases.withColumnRenamed("n", "a")
     scored = weakest_cut(candidates, phrases.unionByName(frequent))
     words = F.split("phrase", " ")
@@ -327,7 +381,7 @@ def mine(
         "flatten(transform(sequence(2, size(words) - 1), long -> "
         "transform(sequence(1, size(words) - long + 1), i -> array_join(slice(words, i, long), ' '))))"
     )
-    holding = longer.select("lang", "n", words.alias("words")).select("lang", F.explode(inside).alias("phrase"), "n")
+    holding = phrases.select("lang", "n", words.alias("words")).where(F.size("words") > 2).select("lang", F.explode(inside).alias("phrase"), "n")
     covers = holding.groupBy("lang", "phrase").agg(F.max("n").alias("cover"))
     alone = F.coalesce(wide("cover") * 100 < wide("a") * covered, F.lit(True))
     left = scored.join(covers, ["lang", "phrase"], "left").where(alone).drop("cover")
