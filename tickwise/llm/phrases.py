@@ -43,7 +43,6 @@ SORTED_AT_ONCE = 1_000_000
 READ_AT_ONCE = 30_000
 #: Distinct words that a task counts before it passes them on.
 COUNTED_AT_ONCE = 400_000
-SPILLED_ROWS = 100_000
 
 #: Stands between pieces of text; no UTF-8 text holds this byte.
 BREAK = b"\xff"
@@ -192,35 +191,54 @@ def mix(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
     return hashes * np.uint64(31) + following
 
 
-def packed_runs(codes: np.ndarray, counts: np.ndarray, ids: WordIds, parts: int, least: int) -> pa.RecordBatch:
-    """Sorted runs of the phrases' hashes (32 bits) and counts (up to `least`), one for each part; see `frequent_phrases`."""
+def dealt(codes: np.ndarray, counts: np.ndarray, ids: WordIds, parts: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]]:
+    """The part, hash, words' ids and count of each phrase of a run, by length.
+
+    A phrase belongs to the part of its first word; common first words have several.
+    """
     hashes, slices = np.array(ids.hashes, np.uint64), np.array(ids.slices, np.uint64)
-    keys, numbers = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for its, n in beginnings(codes, counts):
         mixed = reduce(mix, (hashes[w] for w in its))
-        part = (hashes[its[0]] + mixed % slices[its[0]]) % np.uint64(parts)
+        yield (hashes[its[0]] + mixed % slices[its[0]]) % np.uint64(parts), mixed, its, n
+
+
+def cut_by_part(part: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct parts of a sorted column, and where each begins and the last one ends."""
+    its, starts = np.unique(part, return_index=True)
+    return pa.array(its.astype(np.int32)), np.append(starts, len(part)).astype(np.int32)
+
+
+def hash_runs(codes: np.ndarray, counts: np.ndarray, ids: WordIds, parts: int, least: int) -> pa.RecordBatch:
+    """A row for each part with the sorted hashes (32 bits) of its phrases and their counts (up to `least`)."""
+    keys, numbers = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for part, mixed, _, n in dealt(codes, counts, ids, parts):
         keys.append(part << np.uint64(32) | mixed & np.uint64(0xFFFFFFFF))
         numbers.append(n)
     key = np.concatenate(keys)
     order = np.argsort(key)
     key, n = key[order], np.minimum(np.concatenate(numbers)[order], least).astype(np.min_scalar_type(least))
-    part, starts = np.unique(key >> np.uint64(32), return_index=True)
-    bounds = np.append(starts, len(key))
+    part, bounds = cut_by_part(key >> np.uint64(32))
 
-    def cut(values: np.ndarray) -> pa.Array:
-        offsets = (bounds * values.itemsize).astype(np.int32)
-        return pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+    def packed(values: np.ndarray) -> pa.Array:
+        return pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(bounds * np.int32(values.itemsize)), pa.py_buffer(values)])
 
-    return pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), cut(key.astype(np.uint32)), cut(n)], ["part", "keys", "counts"])
+    return pa.RecordBatch.from_arrays([part, packed(key.astype(np.uint32)), packed(n)], ["part", "keys", "counts"])
 
 
-def phrase_rows(codes: np.ndarray, counts: np.ndarray, ids: WordIds) -> Iterator[pa.RecordBatch]:
-    """A row for each phrase of two words or more that a run's phrases are or begin with."""
+def text_runs(codes: np.ndarray, counts: np.ndarray, ids: WordIds, parts: int) -> pa.RecordBatch:
+    """A row for each part with its phrases, their languages and counts."""
     held, langs = pa.array(ids.words, pa.binary()).cast(pa.string()), pa.array(ids.langs)
-    for its, n in beginnings(codes, counts):
-        text = pc.binary_join_element_wise(*(held.take(pa.array(w)) for w in its), " ")
-        batch = pa.RecordBatch.from_arrays([langs.take(pa.array(its[0])), text, pa.array(n)], ["lang", "phrase", "n"])
-        yield from (batch.slice(i, SPILLED_ROWS) for i in range(0, len(batch), SPILLED_ROWS))
+    places, first, text, numbers = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [pa.array([], pa.string())], [np.zeros(0, np.int64)]
+    for part, _, its, n in dealt(codes, counts, ids, parts):
+        places.append(part)
+        first.append(its[0])
+        text.append(pc.binary_join_element_wise(*(held.take(pa.array(w)) for w in its), " "))
+        numbers.append(n)
+    part = np.concatenate(places)
+    order = np.argsort(part, kind="stable")
+    values = [langs.take(pa.array(np.concatenate(first)[order])), pa.concat_arrays(text).take(pa.array(order)), pa.array(np.concatenate(numbers)[order])]
+    part, bounds = cut_by_part(part[order])
+    return pa.RecordBatch.from_arrays([part, *(pa.ListArray.from_arrays(pa.array(bounds), v) for v in values)], ["part", "lang", "phrase", "n"])
 
 
 def runs(batches: Iterator[pa.RecordBatch], ids: WordIds, known: bytes | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -285,15 +303,12 @@ def bitmap(places: DataFrame) -> bytes:
 
 
 def frequent_phrases(texts: DataFrame, frequent: bytes, slices: dict[tuple[str, str], int], parts: int, least: int) -> DataFrame:
-    """(place) in a map of each phrase with a count of `least` or more, and of few others, whose hashes add up to as much.
-
-    A run goes to the part of its first word; common first words have several parts.
-    """
+    """(place) in a map of each phrase with a count of `least` or more, and of few others, whose hashes add up to as much."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = WordIds(frequent, slices)
         for codes, counts in runs(batches, ids):
-            yield packed_runs(codes, counts, ids, parts, least)
+            yield hash_runs(codes, counts, ids, parts, least)
 
     def merged(table: pa.Table) -> pa.Table:
         keys, counts = (b"".join(table[name].to_pylist()) for name in ("keys", "counts"))
@@ -306,15 +321,21 @@ def frequent_phrases(texts: DataFrame, frequent: bytes, slices: dict[tuple[str,
     return texts.mapInArrow(counted, "part int, keys binary, counts binary").groupBy("part").applyInArrow(merged, "place int")
 
 
-def count_phrases(texts: DataFrame, frequent: bytes, known: bytes) -> DataFrame:
-    """(lang, phrase, n) of all phrases that the map `known` has and whose words `frequent` has."""
+def count_phrases(texts: DataFrame, frequent: bytes, slices: dict[tuple[str, str], int], parts: int, least: int, known: bytes) -> DataFrame:
+    """(lang, phrase, n) of all phrases with a count of `least` or more; the map `known` has these, and `frequent` their words."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = WordIds(frequent, {})
+        ids = WordIds(frequent, slices)
         for codes, counts in runs(batches, ids, known):
-            yield from phrase_rows(codes, counts, ids)
+            yield text_runs(codes, counts, ids, parts)
+
+    def merged(table: pa.Table) -> pa.Table:
+        phrases = pa.table({name: pc.list_flatten(table[name]) for name in ("lang", "phrase", "n")})
+        total = phrases.group_by(["lang", "phrase"]).aggregate([("n", "sum")]).rename_columns(["lang", "phrase", "n"])
+        return total.filter(pc.greater_equal(total["n"], least))
 
-    return texts.mapInArrow(counted, "lang string, phrase string, n bigint").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    lists = texts.mapInArrow(counted, "part int, lang array<string>, phrase array<string>, n array<bigint>")
+    return lists.groupBy("part").applyInArrow(merged, "lang string, phrase string, n bigint")
 
 
 def wide(number: Column | str) -> Column:
@@ -372,8 +393,8 @@ def mine(
     common = frequent.where(F.col("n") > total // SLICES).select("lang", "phrase", "n").collect()
     slices = {(lang, word): n * SLICES // total + 1 for lang, word, n in common}
 
-    known = bitmap(frequent_phrases(texts, its, slices, total // PART_WORDS + 1, least))
-    phrases = count_phrases(texts, its, known).where(F.col("n") >= least).checkpoint()
+    dealing = its, slices, total // PART_WORDS + 1, least
+    phrases = count_phrases(texts, *dealing, bitmap(frequent_phrases(texts, *dealing))).checkpoint()
     candidates = phrases.withColumnRenamed("n", "a")
     scored = weakest_cut(candidates, phrases.unionByName(frequent))
     words = F.split("phrase", " ")
