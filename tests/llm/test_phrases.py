@@ -66,7 +66,7 @@ def test_spills_and_long_texts(spark, monkeypatch):
     rows = texts(150, 3)
     rows.append(("en", " ".join(t for _, t in rows if t)))
     expected = by_hand(rows, 8, 40)
-    for name, value in {"MOST_ENTRIES": 60, "SORTED_AT_ONCE": 100, "READ_AT_ONCE": 13, "MOST_IDS": 40, "COUNTED_AT_ONCE": 9}.items():
+    for name, value in {"MOST_ENTRIES": 60, "SORTED_AT_ONCE": 100, "READ_AT_ONCE": 13, "MOST_WORDS": 30, "COUNTED_AT_ONCE": 9}.items():
         monkeypatch.setattr(phrases, name, value)
     table = spark.createDataFrame([(lang, text) for lang, text in rows], "lang STRING, text STRING").coalesce(1)
     counted = mine(table, least=8, most=40)

@@ -16,6 +16,7 @@ from __future__ import annotations
 from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -29,6 +30,8 @@ LONGEST = 4
 #: A phrase is a number with 16 bits for each word's id; id 0 stands for none.
 WORD_BITS = 16
 MOST_IDS = (1 << WORD_BITS) - 1
+#: Frequent words that a task remembers before it begins anew.
+MOST_WORDS = 500_000
 #: Bits of the maps of frequent words and phrases (16 MB each); with more of them than this, the maps save less work.
 MAP_BITS = 1 << 27
 #: The runs of a prefix are cut so that no part has much more than one in so many of all words.
@@ -138,8 +141,8 @@ def in_order(containers: list[dict[int, int]]) -> tuple[np.ndarray, np.ndarray]:
     return codes[order], counts[order]
 
 
-class WordIds:
-    """Ids of the frequent words that a task has met since it last began anew; 0 for rare words and breaks."""
+class Words:
+    """Places in lists of the frequent words that a task has met since it last began anew; 0 for rare words and breaks."""
 
     def __init__(self, frequent: bytes, slices: dict[tuple[str, str], int]) -> None:
         self.frequent, self.all_slices = frequent, slices
@@ -150,40 +153,48 @@ class WordIds:
         self.by_lang: dict[str, dict[bytes, int]] = {}
 
     def of(self, lang: str) -> dict[bytes, int]:
-        """A mapping that gives each word of a language its id."""
+        """A mapping that gives each word of a language its place."""
         if lang not in self.by_lang:
-            self.by_lang[lang] = _Ids(self, lang)
+            self.by_lang[lang] = _Places(self, lang)
         return self.by_lang[lang]
 
 
-class _Ids(dict):
-    def __init__(self, owner: WordIds, lang: str) -> None:
+class _Places(dict):
+    def __init__(self, owner: Words, lang: str) -> None:
         self.owner, self.lang, self.seed = owner, lang, xxhash.xxh64_intdigest(lang, seed=42)
         self[BREAK] = 0
 
     def __missing__(self, word: bytes) -> int:
         value = xxhash.xxh64_intdigest(word, seed=self.seed)
-        place, ids = value % MAP_BITS, self.owner
-        if ids.frequent[place >> 3] >> (place & 7) & 1:
-            self[word] = len(ids.words)
-            ids.words.append(word)
-            ids.langs.append(self.lang)
-            ids.hashes.append(value >> 32)
-            ids.slices.append(ids.all_slices.get((self.lang, word.decode()), 1))
+        bit, held = value % MAP_BITS, self.owner
+        if held.frequent[bit >> 3] >> (bit & 7) & 1:
+            self[word] = len(held.words)
+            held.words.append(word)
+            held.langs.append(self.lang)
+            held.hashes.append(value >> 32)
+            held.slices.append(held.all_slices.get((self.lang, word.decode()), 1))
         else:
             self[word] = 0
         return self[word]
 
 
-def beginnings(codes: np.ndarray, counts: np.ndarray) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
-    """Of each length from two words on, the phrases that a run's phrases are or begin with: their words' ids, and counts."""
-    for length in range(2, LONGEST + 1) if len(codes) else ():
-        starts_with = codes >> np.uint64(WORD_BITS * (LONGEST - length))
-        starts = np.flatnonzero(np.diff(starts_with, prepend=~starts_with[:1]))
-        n, phrases = np.add.reduceat(counts, starts), starts_with[starts]
-        whole = (phrases & np.uint64(MOST_IDS)) > 0
-        places = [(phrases[whole] >> np.uint64(WORD_BITS * i) & np.uint64(MOST_IDS)).astype(np.int64) for i in range(length)]
-        yield places[::-1], n[whole]
+@dataclass
+class Run:
+    """Phrases in order with their counts, and the place in `Words` of each word id."""
+
+    codes: np.ndarray
+    counts: np.ndarray
+    places: np.ndarray
+
+    def beginnings(self) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+        """Of each length from two words on, the phrases that the run's phrases are or begin with: places of their words, and counts."""
+        for length in range(2, LONGEST + 1) if len(self.codes) else ():
+            starts_with = self.codes >> np.uint64(WORD_BITS * (LONGEST - length))
+            starts = np.flatnonzero(np.diff(starts_with, prepend=~starts_with[:1]))
+            n, phrases = np.add.reduceat(self.counts, starts), starts_with[starts]
+            whole = (phrases & np.uint64(MOST_IDS)) > 0
+            ids = [(phrases[whole] >> np.uint64(WORD_BITS * i) & np.uint64(MOST_IDS)).astype(np.int64) for i in range(length)]
+            yield [self.places[i] for i in reversed(ids)], n[whole]
 
 
 def mix(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
@@ -191,13 +202,13 @@ def mix(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
     return hashes * np.uint64(31) + following
 
 
-def dealt(codes: np.ndarray, counts: np.ndarray, ids: WordIds, parts: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]]:
-    """The part, hash, words' ids and count of each phrase of a run, by length.
+def dealt(run: Run, held: Words, parts: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]]:
+    """The part, hash, words' places and count of each phrase of a run, by length.
 
     A phrase belongs to the part of its first word; common first words have several.
     """
-    hashes, slices = np.array(ids.hashes, np.uint64), np.array(ids.slices, np.uint64)
-    for its, n in beginnings(codes, counts):
+    hashes, slices = np.array(held.hashes, np.uint64), np.array(held.slices, np.uint64)
+    for its, n in run.beginnings():
         mixed = reduce(mix, (hashes[w] for w in its))
         yield (hashes[its[0]] + mixed % slices[its[0]]) % np.uint64(parts), mixed, its, n
 
@@ -208,10 +219,10 @@ def cut_by_part(part: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     return pa.array(its.astype(np.int32)), np.append(starts, len(part)).astype(np.int32)
 
 
-def hash_runs(codes: np.ndarray, counts: np.ndarray, ids: WordIds, parts: int, least: int) -> pa.RecordBatch:
+def hash_runs(run: Run, held: Words, parts: int, least: int) -> pa.RecordBatch:
     """A row for each part with the sorted hashes (32 bits) of its phrases and their counts (up to `least`)."""
     keys, numbers = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for part, mixed, _, n in dealt(codes, counts, ids, parts):
+    for part, mixed, _, n in dealt(run, held, parts):
         keys.append(part << np.uint64(32) | mixed & np.uint64(0xFFFFFFFF))
         numbers.append(n)
     key = np.concatenate(keys)
@@ -225,14 +236,14 @@ def hash_runs(codes: np.ndarray, counts: np.ndarray, ids: WordIds, parts: int, l
     return pa.RecordBatch.from_arrays([part, packed(key.astype(np.uint32)), packed(n)], ["part", "keys", "counts"])
 
 
-def text_runs(codes: np.ndarray, counts: np.ndarray, ids: WordIds, parts: int) -> pa.RecordBatch:
+def text_runs(run: Run, held: Words, parts: int) -> pa.RecordBatch:
     """A row for each part with its phrases, their languages and counts."""
-    held, langs = pa.array(ids.words, pa.binary()).cast(pa.string()), pa.array(ids.langs)
+    texts, langs = pa.array(held.words, pa.binary()).cast(pa.string()), pa.array(held.langs)
     places, first, text, numbers = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [pa.array([], pa.string())], [np.zeros(0, np.int64)]
-    for part, _, its, n in dealt(codes, counts, ids, parts):
+    for part, _, its, n in dealt(run, held, parts):
         places.append(part)
         first.append(its[0])
-        text.append(pc.binary_join_element_wise(*(held.take(pa.array(w)) for w in its), " "))
+        text.append(pc.binary_join_element_wise(*(texts.take(pa.array(w)) for w in its), " "))
         numbers.append(n)
     part = np.concatenate(places)
     order = np.argsort(part, kind="stable")
@@ -241,28 +252,58 @@ def text_runs(codes: np.ndarray, counts: np.ndarray, ids: WordIds, parts: int) -
     return pa.RecordBatch.from_arrays([part, *(pa.ListArray.from_arrays(pa.array(bounds), v) for v in values)], ["part", "lang", "phrase", "n"])
 
 
-def runs(batches: Iterator[pa.RecordBatch], ids: WordIds, known: bytes | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def runs(batches: Iterator[pa.RecordBatch], held: Words, known: bytes | None = None) -> Iterator[Run]:
     """Sorted runs of the phrases in texts and their counts.  From each word on, the longest phrase stands for all that begin it.
 
     With a map of `known` phrases, a phrase goes on only as long as the map has it.
     """
-    trie, read, again = PhraseTrie(), array("H"), []
-
-    def sort_in() -> None:
-        """Move what was read into the trie."""
-        found, size = np.append(np.frombuffer(read, np.uint16), np.zeros(LONGEST, np.uint16)).astype(np.uint64), len(read)
-        hashes = np.array(ids.hashes, np.uint64)[found.astype(np.int64)]
-        code, mixed, there = found[:size], hashes[:size], found[:size] > 0
+    trie, read, again = PhraseTrie(), array("I"), []
+    # Only words in phrases get an id in the trie.
+    places, ids = [0], np.zeros(0, np.uint16)
+
+    def spilled(most: int) -> Run:
+        run = Run(*trie.spill(most), np.array(places))
+        if not most:
+            del places[1:]
+            ids[:] = 0
+        return run
+
+    def count(phrases: np.ndarray) -> Iterator[Run]:
+        """Move phrases, given as columns of places, into the trie."""
+        used = np.zeros(len(held.words), bool)
+        used[phrases] = True
+        used[0] = False
+        if np.count_nonzero(used) > MOST_IDS:
+            middle = phrases.shape[1] // 2
+            yield from count(phrases[:, :middle])
+            yield from count(phrases[:, middle:])
+            return
+        if len(places) + np.count_nonzero(new := used & (ids == 0)) > MOST_IDS:
+            yield spilled(0)
+            new = used
+        new = np.flatnonzero(new)
+        ids[new] = np.arange(len(places), len(places) + len(new))
+        places.extend(new.tolist())
+        code = reduce(lambda code, word: code << np.uint64(WORD_BITS) | word, ids[phrases].astype(np.uint64))
+        trie.add(*np.unique(code, return_counts=True))
+        if trie.size > MOST_ENTRIES:
+            yield spilled(MOST_ENTRIES // 2)
+
+    def sort_in() -> Iterator[Run]:
+        """Count the phrases in what was read."""
+        nonlocal ids
+        ids = np.append(ids, np.zeros(len(held.words) - len(ids), np.uint16))
+        found, size = np.append(np.frombuffer(read, np.uint32), np.zeros(LONGEST, np.uint32)), len(read)
+        hashes = np.array(held.hashes, np.uint64)[found]
+        phrases, mixed, there = [found[:size]], hashes[:size], found[:size] > 0
         there[again] = False
         for length in range(1, LONGEST):
             following, mixed = found[length : size + length], mix(mixed, hashes[length : size + length])
             there = there & (following > 0)
             if known:
                 there &= has(known, mixed)
-            code = code << np.uint64(WORD_BITS) | following * there
-            if length == 1:
-                pairs = there
-        trie.add(*np.unique(code[pairs], return_counts=True))
+            phrases.append(following * there)
+        yield from count(np.stack(phrases)[:, phrases[1] > 0])
         del read[:], again[:]
 
     for batch in batches:
@@ -271,19 +312,18 @@ def runs(batches: Iterator[pa.RecordBatch], ids: WordIds, known: bytes | None =
             for start in range(0, len(its), READ_AT_ONCE):
                 # The last words of a part begin no phrase here, but are read again with the next.
                 part = its[start : start + READ_AT_ONCE + LONGEST - 1]
-                if len(ids.words) + len(part) > MOST_IDS:
-                    sort_in()
-                    yield trie.spill(0)
-                    ids.begin()
-                read.extend(map(ids.of(lang).__getitem__, part))
+                read.extend(map(held.of(lang).__getitem__, part))
                 again.extend(range(len(read) - max(0, len(part) - READ_AT_ONCE), len(read)))
                 read.append(0)
                 if len(read) > SORTED_AT_ONCE:
-                    sort_in()
-                    if trie.size > MOST_ENTRIES:
-                        yield trie.spill(MOST_ENTRIES // 2)
-    sort_in()
-    yield trie.spill(0)
+                    yield from sort_in()
+                if len(held.words) > MOST_WORDS:
+                    yield from sort_in()
+                    yield spilled(0)
+                    held.begin()
+                    ids = ids[:0]
+    yield from sort_in()
+    yield spilled(0)
 
 
 def has(known: bytes, hashes: np.ndarray) -> np.ndarray:
@@ -306,9 +346,9 @@ def frequent_phrases(texts: DataFrame, frequent: bytes, slices: dict[tuple[str,
     """(place) in a map of each phrase with a count of `least` or more, and of few others, whose hashes add up to as much."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = WordIds(frequent, slices)
-        for codes, counts in runs(batches, ids):
-            yield hash_runs(codes, counts, ids, parts, least)
+        held = Words(frequent, slices)
+        for run in runs(batches, held):
+            yield hash_runs(run, held, parts, least)
 
     def merged(table: pa.Table) -> pa.Table:
         keys, counts = (b"".join(table[name].to_pylist()) for name in ("keys", "counts"))
@@ -325,9 +365,9 @@ def count_phrases(texts: DataFrame, frequent: bytes, slices: dict[tuple[str, str
     """(lang, phrase, n) of all phrases with a count of `least` or more; the map `known` has these, and `frequent` their words."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = WordIds(frequent, slices)
-        for codes, counts in runs(batches, ids, known):
-            yield text_runs(codes, counts, ids, parts)
+        held = Words(frequent, slices)
+        for run in runs(batches, held, known):
+            yield text_runs(run, held, parts)
 
     def merged(table: pa.Table) -> pa.Table:
         phrases = pa.table({name: pc.list_flatten(table[name]) for name in ("lang", "phrase", "n")})
