@@ -10,7 +10,7 @@ from tickwise.plans import peaks as peak_plans
 from tickwise.plans.tables import instances
 from tickwise.sources.storage import read_latest
 from tickwise.streaming import reports
-from tickwise.streaming.stores import JobReportStore, MachineCoresStore, TaskReportStore
+from tickwise.streaming.stores import JobReportStore, MachineCoresStore, SilentTaskStore, TaskReportStore
 
 
 def bag(df):
@@ -57,7 +57,29 @@ def finished(trace):
     return sorted((start, start + 60, *n) for start, n in counts.items())
 
 
+def silent(trace):
+    """Tasks without a start or finish in the last 600 ticks, found run by run."""
+    ended, started = {}, set()
+    for r in trace.collect():
+        run = (r.job_name, r.task_name, r.instance_name, r.start_time)
+        if r.start_time is None or r.start_time < 0:
+            continue
+        if r.end_time and r.start_time <= r.end_time:
+            ended[run] = max(r.end_time, ended.get(run, 0))
+        if r.end_time == 0 and r.status.strip(" \t\r\n").lower() == "running":
+            started.add(run)
+    signs = {}
+    for job, task, _, start in started - ended.keys():
+        signs.setdefault((job, task), []).append(start)
+    opened = {task: len(starts) for task, starts in signs.items()}
+    for (job, task, _, _), end in ended.items():
+        signs.setdefault((job, task), []).append(end)
+    clock = max(ended.values())
+    return sorted((*task, n, max(signs[task]), clock - max(signs[task])) for task, n in opened.items() if clock - max(signs[task]) >= 600)
+
+
 CASES = {
+    "silent_tasks": (reports.silent_tasks, stored(SilentTaskStore), silent),
     "job_list": (reports.job_list, stored(JobReportStore), lambda t: bag(jobs.job_list(t))),
     "task_list": (reports.task_list, stored(TaskReportStore), lambda t: bag(tasks.task_list(t))),
     "machine_cores": (reports.machine_cores, stored(MachineCoresStore), lambda t: bag(capacity.machine_cores(t))),

@@ -18,7 +18,7 @@ from tickwise.plans.tasks import VALID_INSTANCES_SQL
 from tickwise.schema import TRACE_LINES_SCHEMA, TRACE_SCHEMA
 from tickwise.sources.storage import exists, new_run_dir, read_latest
 from tickwise.streaming import reports
-from tickwise.streaming.stores import JobReportStore, MachineCoresStore, ReportStore, TaskReportStore
+from tickwise.streaming.stores import JobReportStore, MachineCoresStore, ReportStore, SilentTaskStore, TaskReportStore
 
 LOAD_SCHEMA = "tick bigint, cpu_load double"
 WINDOWS_SCHEMA = "window_start bigint, window_end bigint, finished bigint, failed bigint"
@@ -31,6 +31,22 @@ SELECT end_time - (end_time % 60) AS window_start, end_time - (end_time % 60) +
 FROM ({VALID_INSTANCES_SQL}) GROUP BY 1, 2
 """
 
+STREAM_SILENT_TASKS_SQL = f"""
+WITH v AS ({VALID_INSTANCES_SQL}),
+r AS (
+  SELECT DISTINCT job_name, task_name, instance_name, start_time FROM instances
+  WHERE start_time >= 0 AND end_time = 0 AND lower(trim(status, ' ' || chr(9) || chr(10) || chr(13))) = 'running'
+),
+o AS (SELECT * FROM r ANTI JOIN v USING (job_name, task_name, instance_name, start_time)),
+s AS (
+  SELECT job_name, task_name, 1 AS is_open, start_time AS sign FROM o
+  UNION ALL SELECT job_name, task_name, 0, end_time FROM v
+),
+t AS (SELECT job_name, task_name, CAST(SUM(is_open) AS BIGINT) AS open_count, MAX(sign) AS last_sign FROM s GROUP BY ALL)
+SELECT *, (SELECT MAX(end_time) FROM v) - last_sign AS silent_ticks
+FROM t WHERE open_count > 0 AND (SELECT MAX(end_time) FROM v) - last_sign >= 600
+"""
+
 
 def stream_path(path: str) -> str:
     """A path the file stream source accepts for `path`.
@@ -69,6 +85,10 @@ def stream_task_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return _consume_store(spark, data_dir, "stream_task_list", reports.task_list, TaskReportStore)
 
 
+def stream_silent_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _consume_store(spark, data_dir, "stream_silent_tasks", reports.silent_tasks, SilentTaskStore)
+
+
 def stream_cluster_load_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     return _consume(
         spark, "stream_cluster_load_avg",

@@ -28,7 +28,7 @@ from tickwise.operators import load, peaks, tasks
 from tickwise.schema import TRACE_LINES_SCHEMA, TRACE_SCHEMA
 from tickwise.sources.storage import delete, exists, list_children, read_text, version_path, write_version
 from tickwise.sources.trace import parse_trace_lines
-from tickwise.streaming.stores import JobReportStore, MachineCoresStore, ReportStore, TaskReportStore
+from tickwise.streaming.stores import JobReportStore, MachineCoresStore, ReportStore, SilentTaskStore, TaskReportStore
 
 
 def trace_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -112,6 +112,11 @@ def task_list(
     return _keep(stream, TaskReportStore(stream.sparkSession, table, factor), checkpoint, available_now)
 
 
+def silent_tasks(stream: DataFrame, table: str, checkpoint: str, least: int = 600, available_now: bool = True) -> StreamingQuery:
+    """Tasks with open runs and no sign of life for `least` ticks, kept in a SilentTaskStore."""
+    return _keep(stream, SilentTaskStore(stream.sparkSession, table, least), checkpoint, available_now)
+
+
 def machine_cores(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Per-machine core estimates, kept in a MachineCoresStore."""
     return _keep(stream, MachineCoresStore(stream.sparkSession, table), checkpoint, available_now)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.exact import EXACT_TYPE
+from tickwise.functions.parse import is_status
 from tickwise.operators import jobs, load, tasks
 from tickwise.operators.capacity import cores_from_segments
 from tickwise.schema import TASK_KEY
@@ -170,6 +171,50 @@ class JobReportStore(ReportStore):
         return jobs.job_list_from_task_counts(stats)
 
 
+class SilentTaskStore(ReportStore):
+    """Tasks with runs still open that have shown no start or finish for `least` ticks.
+
+    The clock is the last finish of any task, so a task falls silent without a
+    record of its own: the stored report has every task's last sign, and reading it
+    compares that with the clock.  The statistics are each run's state, because a
+    finish may arrive before the row that shows the run open.
+    """
+
+    key = TASK_KEY
+    stats_schema = "job_name string, task_name string, instance_name string, start_time bigint, shown_open boolean, last_end bigint"
+    report_schema = "job_name string, task_name string, open_count bigint, last_sign bigint, last_end bigint"
+
+    def __init__(self, spark: SparkSession, path: str, least: int = 600):
+        super().__init__(spark, path)
+        self.least = least
+
+    def statistics(self, rows: DataFrame) -> DataFrame:
+        started = F.coalesce((F.col("start_time") >= 0) & (F.col("end_time") == 0) & is_status(F.col("status"), "running"), F.lit(False))
+        ends = F.when(tasks.is_valid(), F.col("end_time"))
+        runs = rows.select(*TASK_KEY, "instance_name", "start_time", started.alias("shown_open"), ends.alias("last_end"))
+        return self.merge(runs.where("shown_open OR last_end IS NOT NULL"))
+
+    def merge(self, stats: DataFrame) -> DataFrame:
+        return stats.groupBy(*TASK_KEY, "instance_name", "start_time").agg(
+            F.max("shown_open").alias("shown_open"), F.max("last_end").alias("last_end")
+        )
+
+    def report_from(self, stats: DataFrame) -> DataFrame:
+        is_open = F.col("last_end").isNull()
+        return stats.groupBy(*TASK_KEY).agg(
+            F.count_if(is_open).alias("open_count"),
+            F.max(F.when(is_open, F.col("start_time")).otherwise(F.col("last_end"))).alias("last_sign"),
+            F.max("last_end").alias("last_end"),
+        )
+
+    def read(self) -> DataFrame:
+        """(job_name, task_name, open_count, last_sign, silent_ticks) of the tasks that are silent now."""
+        rows = super().read()
+        clock = rows.agg(F.max("last_end")).first()[0]
+        silent = rows.withColumn("silent_ticks", F.lit(clock).cast("bigint") - F.col("last_sign")).drop("last_end")
+        return silent.where((F.col("open_count") > 0) & (F.col("silent_ticks") >= self.least))
+
+
 class MachineCoresStore(ReportStore):
     """The capacity report (peak load and cores per machine) from each machine's load changes."""
 
