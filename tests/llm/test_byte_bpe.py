@@ -33,6 +33,17 @@ def test_ids_equal_the_library_and_decode_exactly(spark, chunk, overlap):
         assert row.decoded == text.encode()
 
 
+def test_millions_of_spaces(spark):
+    texts = [" " * 2_000_000 + "word", "a" + "\n" * 1_500_000, "one" + " \n" * 60_000 + "\t two" + "\u3000" * 200_000 + "\x1c."]
+    encoded = byte_bpe.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING"), RANKS)
+    found = {r.doc_id: r for r in byte_bpe.decode(encoded, RANKS).collect()}
+    assert all(found[i].decoded == t.encode() for i, t in enumerate(texts))
+    library = byte_bpe.load_encoding(RANKS)
+    space, word = library.encode_ordinary(" "), library.encode_ordinary(" word")
+    assert np.frombuffer(found[0].ids, "<u4").tolist() == space * 1_999_999 + word
+    assert np.frombuffer(found[2].ids, "<u4").tolist() == library.encode_ordinary(texts[2])
+
+
 def test_empty_table_and_null_ids(spark):
     assert byte_bpe.encode(spark.createDataFrame([], SCHEMA), RANKS).collect() == []
     assert byte_bpe.decode(spark.createDataFrame([(None,)], "ids BINARY"), RANKS).first().decoded is None

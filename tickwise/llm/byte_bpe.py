@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 
 #: Splits a text into pre-tokens; part of the vocabulary's definition.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space so long that the library can't search it with that pattern.
+LONG_BLANK = regex.compile(r"\p{White_Space}{100000,}")
+ONE_PIECE = r"(?s:.+)"
 CHUNK_CHARS = 65_536
 OVERLAP_CHARS = 1_024
 #: Rows sent on at once: what a task holds beside its input stays small.
@@ -32,11 +35,27 @@ ROWS_OUT = 256
 
 
 @lru_cache(maxsize=2)
-def load_encoding(ranks_path: str) -> tiktoken.Encoding:
+def load_encoding(ranks_path: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """The vocabulary in a rank file (base64 token and rank on each line)."""
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def token_ids(text: str, ranks_path: str) -> bytes:
+    """The packed ids of a text of any length and content.
+
+    Very long white space is one pre-token, but for its last character where more
+    text follows; it is encoded without a search for pre-tokens.
+    """
+    encoding, ids, done = load_encoding(ranks_path), array("I"), 0
+    for run in LONG_BLANK.finditer(text):
+        stop = run.end() - (run.end() < len(text))
+        ids.extend(encoding.encode_ordinary(text[done : run.start()]))
+        ids.extend(load_encoding(ranks_path, ONE_PIECE).encode_ordinary(text[run.start() : stop]))
+        done = stop
+    ids.extend(encoding.encode_ordinary(text[done:]))
+    return ids.tobytes()
 
 
 def boundaries(text: str, first: int, last: int) -> set[int]:
@@ -106,10 +125,9 @@ def _encode_long(texts: DataFrame, ranks_path: str, chunk_chars: int, overlap_ch
             )
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(ranks_path)
         for batch in batches:
             texts = [t.as_py()[a.as_py() : b.as_py()] for t, a, b in zip(*map(batch.column, ("text", "start", "stop")), strict=True)]
-            ids = [array("I", encoding.encode_ordinary(t)).tobytes() for t in texts]
+            ids = [token_ids(t, ranks_path) for t in texts]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("name"), batch.column("part"), pa.array(ids, pa.binary())], ["name", "part", "ids"]
             )
