@@ -1,5 +1,6 @@
 import os
 import random
+import unicodedata
 import zlib
 from functools import lru_cache
 
@@ -35,6 +36,16 @@ def test_words_encode_as_the_library_does():
         assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == library_ids(text), text
 
 
+def test_letters_before_a_mark():
+    encoder, rng = WordEncoder(TOKENIZER), random.Random(1)
+    every = [chr(i) for i in range(0x80, 0x30000) if unicodedata.category(chr(i))[0] in "LM"]
+    words = ["ALİ.", "पहा\u095c,", "ALİ,", *("".join(rng.choices(every, k=rng.randint(1, 3))) for _ in range(20_000))]
+    words += [c for c in every if not unicodedata.normalize("NFC", c).lower()[-1:].isalpha()]
+    for word in words:
+        for mark in ".,":
+            assert np.frombuffer(encoder.encode((word + mark).encode()), "<u4").tolist() == library_ids(word + mark), ascii(word)
+
+
 @pytest.mark.parametrize("size,top", [(0, 1), (1, 1), (511, 300), (512, 300), (5_000, 2**32), (5_000, 70_000), (5_000, 200)])
 def test_any_id_is_read_alone(size, top):
     rng = np.random.default_rng(size)
@@ -51,7 +62,8 @@ def test_files_give_back_every_document(spark, tmp_path):
     texts = [*odd_texts(), None, "", "long word " * 20_000]
     rows = [(i * 7 % 101, t, 0, "clash") for i, t in enumerate(texts)] + [(None, "no id", 0, None), (0, texts[0], 0, None)]
     folder = str(tmp_path / "codes")
-    write(spark.createDataFrame(rows, SCHEMA), TOKENIZER, folder, end_id=1, segment_ids=500)
+    write(spark.createDataFrame(rows, SCHEMA), TOKENIZER, folder, end_id=1, segment_ids=500, file_segments=2)
+    assert len(list((tmp_path / "codes").glob("part-*-c001.*"))) > 0
     out = summarise(read(spark, folder))
     assert out.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
     expected, start = [], 0

@@ -34,6 +34,8 @@ MAGIC = b"TCOD"
 BLOCK = 512
 #: Ids in a segment before the next one begins; a longer document has one to itself.
 SEGMENT_IDS = 2_000_000
+#: Segments in a file before the next one begins, so that every file can be read back whole.
+FILE_SEGMENTS = 100
 #: Distinct words whose ids a worker remembers, twice: those met lately, and those before them.
 KEPT_WORDS = 200_000
 #: Stands for a null document id, which sorts first.
@@ -138,8 +140,9 @@ class WordEncoder:
     def look_up(self, word: bytes) -> bytes:
         """The ids of a word that isn't remembered."""
         text = word.decode()
-        if text[-1] in ".," and text[-2:-1].isalpha():
-            # A letter and a mark after it are always in different tokens.
+        if text[-1] in ".," and unicodedata.normalize("NFC", text[:-1]).lower()[-1:].isalpha():
+            # A letter and a mark after it are always in different tokens.  Some letters
+            # end in a combining sign once they are normalised or in lower case; those may join.
             return self.word(word[:-1]) + self.word(word[-1:])
         # In Python a sigma's small form depends on its place, in the vocabulary it doesn't.
         lowered = text.replace("Σ", "σ").lower()
@@ -163,6 +166,7 @@ def write(
     id_column: str = "doc_id",
     text_column: str = "text",
     segment_ids: int = SEGMENT_IDS,
+    file_segments: int = FILE_SEGMENTS,
 ) -> None:
     """Write the ids of every whole text, `end_id` after each, to new files in `folder`.
 
@@ -197,7 +201,8 @@ def write(
         if doc_ids:
             yield packed()
 
-    ordered.mapInArrow(segments, "segment binary").select(F.col("segment").cast("string")).write.text(folder)
+    packed_ids = ordered.mapInArrow(segments, "segment binary").select(F.col("segment").cast("string"))
+    packed_ids.write.option("maxRecordsPerFile", file_segments).text(folder)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,6 +243,6 @@ def summarise(stored: DataFrame) -> DataFrame:
     rows = rows.checkpoint()
     # One row for each file, so that this window stays small whatever the files hold.
     files = rows.groupBy("path").agg(F.sum("n_tokens").alias("size"), F.min(F.coalesce("doc_id", F.lit(NO_ID))).alias("first"))
-    before = F.sum("size").over(Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1))
+    before = F.sum("size").over(Window.orderBy("first", "path").rowsBetween(Window.unboundedPreceding, -1))
     files = files.select("path", F.coalesce(before, F.lit(0)).alias("before"))
     return rows.join(files, "path").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
