@@ -30,7 +30,8 @@ def test_conversion_round_trip(spark, tmp_path):
         (10, archive(1, [])),
     ]
     folder = str(tmp_path / "warc")
-    convert(spark.createDataFrame([(*row, "clash") for row in archives], "archive BIGINT, content BINARY, first STRING"), folder)
+    convert(spark.createDataFrame([(*row, "clash") for row in archives], "archive BIGINT, content BINARY, first STRING"), folder, file_records=1)
+    assert len(list(Path(folder).glob("part-*"))) == 8
     rows = {(r.archive, r.number): r for r in read(spark, folder).collect()}
     held = {(1, 0): odd, (1, 1): large, (1, 2): b"", (3, 0): large, (3, 1): small, (7, 0): odd, (7, 1): small, (7, 2): large}
     refers = {(3, 0): (1, 1), (7, 0): (1, 0), (7, 2): (1, 1)}

@@ -121,7 +121,13 @@ def warc_record(record: ArcRecord, archive: int | None, number: int, first: tupl
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block
 
 
-def convert(archives: DataFrame, folder: str, key_column: str = "archive", content_column: str = "content") -> None:
+#: Records in a file before the next one begins, so that every file can be read back whole.
+FILE_RECORDS = 20_000
+
+
+def convert(
+    archives: DataFrame, folder: str, key_column: str = "archive", content_column: str = "content", file_records: int = FILE_RECORDS
+) -> None:
     """Write all records of ARC `archives` (a BIGINT key and the BINARY archive in each row) as gzipped WARC files.
 
     Of records with equal payloads of at least 100 bytes, the first by archive
@@ -169,7 +175,7 @@ def convert(archives: DataFrame, folder: str, key_column: str = "archive", conte
                     yield pa.RecordBatch.from_pydict({"record": pa.array(made, pa.binary())})
 
     written = arcs.join(copies, "archive", "left").mapInArrow(records, "record binary").select(F.col("record").cast("string"))
-    options = {"lineSep": RECORD_END, "compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+    options = {"maxRecordsPerFile": file_records, "lineSep": RECORD_END, "compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
     written.write.options(**options).text(folder)
 
 
