@@ -1,7 +1,9 @@
 import random
+import re
 
 import corpus_pipeline
 from tests.llm.test_language_id import prose
+from tickwise.llm import decontaminate
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 # Made up for the test.
@@ -54,6 +56,23 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(a, 1), (b, 2), (c, 2), (d, None)])
 
 
+def test_rows_that_share_an_id_are_judged_alone(spark):
+    rng = random.Random(4)
+    passage, clean = prose(rng, "en", 15), [prose(rng, "en", 40) for _ in range(4)]
+    bad = f"{clean[0]} {passage} {clean[1]}"
+    rows = [(None, clean[0]), (None, bad), (None, clean[1]), (2, clean[2]), (2, bad), (2, bad), (3, None), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], SCHEMA)
+    left = decontaminate.remove_contaminated(docs, spark.createDataFrame([(1, passage)], "item_id BIGINT, text STRING"))
+    assert left.columns == docs.columns
+    assert sorted(map(repr, ((r.doc_id, r.text) for r in left.collect()))) == sorted(repr(r) for r in rows if r[1] != bad)
+
+    rows = [(i, f"{t} {SECRET}{n}") for n, t in enumerate(clean) for i in (None, 5, 5)] + [(None, None), (5, clean[0])]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], SCHEMA)
+    masked = corpus_pipeline.mask_secrets(spark, docs, "")
+    expected = [(i, t and re.sub("hunter.*", "[SECRET]", t)) for i, t in rows]
+    assert sorted(map(repr, ((r.doc_id, r.text) for r in masked.collect()))) == sorted(map(repr, expected))
+
+
 def test_unlabelled_documents_stay(spark):
     texts = ["some words", "\u00e9", "\u4e2d\n12", "12345 ...", "", None]
     docs = spark.createDataFrame([(i, t, None, "s", 0) for i, t in enumerate(texts)], SCHEMA)

@@ -159,6 +159,9 @@ def _occurrences(texts: DataFrame, windows: DataFrame, sizes: list[int]) -> Data
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """The `documents` that hold no benchmark window; rows that share an id with one that does go too."""
-    leaked = find(documents, benchmark, id_column, **options).where("n_hit > 0").select(F.col(id_column).alias("#id"))
-    return documents.join(leaked, documents[id_column].eqNullSafe(leaked["#id"]), "left_anti")
+    """The `documents` that hold no benchmark window; rows count one by one, whatever ids they share."""
+    text_column = options.get("text_column", "text")
+    # Equal texts are equally contaminated, so a text stands for its rows.
+    row = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text")).alias("#row")
+    leaked = find(documents.select(row, text_column), benchmark, "#row", **options).where("n_hit > 0").select("#row").distinct()
+    return documents.select("*", row).join(leaked, "#row", "left_anti").drop("#row")

@@ -151,15 +151,17 @@ def listed(spans: Column) -> Column:
 def redact(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", mask: str = "[SECRET]", **scan_options) -> DataFrame:
     """`documents` with the value of every live-looking credential replaced by `mask`; copied examples stay.
 
-    Rows, columns and their order stay.  Rows that share an id are treated
-    alike, by the candidates of all of them that fit their own text.
+    Rows, columns and their order stay, and each row is masked by its own
+    candidates, whatever ids it shares.
     """
-    found = scan(documents, id_column, text_column, **scan_options)
+    # Equal texts under one id have equal candidates, so one of these rows stands for all.
+    row = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text")).alias("#row")
+    found = scan(documents.select("*", row), "#row", text_column, **scan_options)
     live = (
-        found.select(F.col(id_column).alias("#id"), F.filter("spans", lambda s: ~s["copied"]).alias("#live"))
+        found.select("#row", F.filter("spans", lambda s: ~s["copied"]).alias("#live"))
         .where(F.size("#live") > 0)
-        .groupBy("#id")
-        .agg(F.array_distinct(F.flatten(F.collect_list("#live"))).alias("#live"))
+        .groupBy("#row")
+        .agg(F.first("#live").alias("#live"))
     )
 
     @F.arrow_udf("string")
@@ -180,6 +182,6 @@ def redact(documents: DataFrame, id_column: str = "doc_id", text_column: str = "
             out.append(text)
         return pa.array(out, pa.string())
 
-    joined = documents.join(live, documents[id_column].eqNullSafe(live["#id"]), "left")
+    joined = documents.select("*", row).join(live, "#row", "left")
     text = F.when(F.col("#live").isNull(), F.col(text_column)).otherwise(masked(F.col(text_column), F.col("#live")))
     return joined.select(*(text.alias(c) if c == text_column else F.col(c) for c in documents.columns))
