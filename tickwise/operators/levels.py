@@ -34,10 +34,12 @@ def best_cut(loads: np.ndarray, least: int = 60, penalty: float = 0.05) -> list[
     whole = float(spread(0, size))
     step, same = penalty * whole, 1e-10 * whole
     cost, segments, following = np.full(size + 1, np.inf), np.zeros(size + 1, int), np.full(size + 1, size)
-    ends, dropped = np.zeros(0, int), []
+    ends = costly = np.zeros(0, int)
     for start in range(size - least, -1, -1):
         cost[start], segments[start] = spread(start, size), 1
         if start + least <= size - least:
+            if start % least == 0:
+                ends = ends[~np.isin(ends, costly)]
             ends = np.append(start + least, ends)
             through = spread(start, ends) + cost[ends]
             lowest = min(cost[start], float(through.min()) + step)
@@ -45,10 +47,9 @@ def best_cut(loads: np.ndarray, least: int = 60, penalty: float = 0.05) -> list[
             if len(near) and (cost[start] > lowest + same):
                 chosen = ends[near[np.argmin(segments[ends[near]])]]
                 cost[start], segments[start], following[start] = lowest, segments[chosen] + 1, chosen
-            # The point itself can only end a segment that begins `least` samples before it.
-            dropped.append(ends[through > cost[start] + same])
-            if len(dropped) > least:
-                ends = ends[~np.isin(ends, dropped.pop(0))]
+            # This point can only end a segment that begins `least` samples before it, so they go then.
+            if start % least == 0:
+                costly = ends[through > cost[start] + same]
     starts = [0]
     while following[starts[-1]] < size:
         starts.append(int(following[starts[-1]]))
