@@ -2,10 +2,11 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tickwise.llm.log_bilinear import learn_vectors, log_totals, score, tokens
+from tickwise.llm.log_bilinear import CORE_WORDS, ENDINGS, learn, score, tokens
 
 SCHEMA = "doc_id BIGINT, text STRING, score STRING, n INT"
 
@@ -44,14 +45,30 @@ def test_counts_equal_brute_force_and_the_model_beats_them(spark, sent):
     assert min(gains) > 5
 
 
-def test_probabilities_are_normalised():
-    import numpy as np
+def test_probabilities_of_a_large_vocabulary_add_up_to_one(spark):
+    """5,000 invented words with own vectors, some rare ones, and an unseen word for each ending."""
+    rng = random.Random(3)
+    names = [f"w{i}" for i in range(5_000)] * 24
+    rng.shuffle(names)
+    texts = [(" ".join([*names[i : i + 60], f"rare{i}"]).encode(),) for i in range(0, len(names), 60)]
+    _, words, model = learn(spark.createDataFrame(texts, "text BINARY"))
+    rows = words.collect()
+    assert sum(r.vectors is not None for r in rows) > 5_000 and any(r.vectors is None for r in rows)
+    unseen = list(range(CORE_WORDS, CORE_WORDS + ENDINGS))
+    classes = np.array([r["class"] for r in rows] + unseen)
+    vectors, shares = model.vectors_of(classes, np.array([r.n for r in rows] + [0] * ENDINGS), [r.vectors for r in rows] + [None] * ENDINGS)
+    for i in (0, 1, 2_500, len(rows) - 1, len(rows)):
+        before = np.full(len(classes), classes[i])
+        within, _ = model.parts(vectors, classes, before, before)
+        _, of_class = model.parts(np.repeat(vectors[i : i + 1], len(classes), axis=0), before, before, classes)
+        assert (np.exp((within + of_class).astype(float)) * 10**shares).sum() == pytest.approx(1, abs=1e-4)
 
-    follows = np.zeros((6, 6))
-    follows[[0, 1, 2, 3], [1, 2, 3, 0]] = 100
-    before, after = learn_vectors(follows)
-    logs = (before @ after.T - log_totals(before, after, np.ones(6))[:, None]) / math.log(10)
-    assert np.allclose((10**logs).sum(axis=1), 1) and logs[0].argmax() == 1 and logs[3].argmax() == 0
+
+def test_words_not_sent_score_the_same(spark):
+    """Each invented sentence ends in one of 700 words, so that over 200 words with own vectors aren't sent."""
+    frame = spark.createDataFrame([(i, f"{t} y{i % 700}", "", 0) for i, t in enumerate(list(sentences(3_000)) * 6)], SCHEMA)
+    few, all_words = ({r.doc_id: r for r in score(frame, F.col("doc_id") % 10 != 0, sent_words=n).collect()} for n in (1, 100_000))
+    assert all(few[i].score == pytest.approx(all_words[i].score, abs=1e-3) and few[i].n_known == all_words[i].n_known for i in few)
 
 
 def test_every_repeated_word_learns_its_own_neighbours(spark):

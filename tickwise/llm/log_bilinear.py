@@ -1,17 +1,21 @@
 """Texts scored by a log-bilinear language model.
 
-The model gives each token a probability from the token before it: both have a
-vector, and the product of the two, plus the token's own bias, is its score.
-Every word that the training texts hold at least `OWN_COUNT` times has vectors of
-its own, so the vocabulary grows with the corpus; rarer words share the vectors
-of their ending, and within an ending each has its share of the corpus counts.
-
-All vectors are learnt by noise-contrastive estimation.  Those of the most
-frequent words and of the endings come first, from a small table of what follows
-what.  Every other word then starts from its ending and learns from its own
-neighbours, with the vectors on the other side held fixed: the words are
-independent of each other, and Spark deals them out.  The driver and each worker
-hold the finished vectors, about 400 bytes a word.
+The model gives each token a probability from the token before it, in two steps:
+first the class of the token, then the token within its class.  The most frequent
+words are classes of their own; all others are grouped by their ending.  Vectors
+decide both steps: the word before and each class have one, and so has the word
+itself.  In the second step the class most like the word before stands for it.  Every word that the training texts hold
+at least `OWN_COUNT` times has vectors of its own, so the model grows with the
+corpus; rarer words share those of their ending, by their counts.
+
+What a step's exponentials add up to is summed in full: the classes are few, and
+within a class it depends only on the class that stands for the word before.  So the probabilities of all
+tokens add up to 1 whatever the size of the vocabulary.
+
+All vectors are learnt by noise-contrastive estimation.  Those of the classes come
+first, from a small table of what follows what.  Every other word then learns from
+the classes beside it, independently of other words, so Spark deals the words out.
+They stay in a table: only the most frequent are sent to the tasks, the rest joined.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,19 +36,19 @@ from pyspark.sql import functions as F
 END = b""
 #: Words seen at least so often in training have vectors of their own.
 OWN_COUNT = 20
-#: Classes are numbered: the most frequent words, the end included, then the endings, then all other words with own vectors.
+#: Classes are numbered: the most frequent words, the end included, then the endings.
 CORE_WORDS = 512
 ENDINGS = 256
-CORE = CORE_WORDS + ENDINGS
+CLASSES = CORE_WORDS + ENDINGS
 #: How many times as many neighbours are drawn by frequency alone as were seen.
 NOISE = 8
-#: The most words without own vectors whose counts are sent to every task; the rest are looked up in a join.
+#: About the most words that are sent to every task; the rest are looked up in a join.
 SENT_WORDS = 262_144
-#: Distinct words that a task counts before it passes them on.
-COUNTED_AT_ONCE = 400_000
-#: Neighbours that a task gathers before it passes them on, and that it learns from together.
-GATHERED_AT_ONCE = 4_000_000
-LEARNT_AT_ONCE = 300_000
+#: Distinct words, and tokens, that a task gathers before it passes them on.
+WORDS_AT_ONCE = 400_000
+TOKENS_AT_ONCE = 4_000_000
+#: Words that a task learns together.
+LEARNT_AT_ONCE = 2_048
 UNSEEN = 0.1
 
 
@@ -53,29 +58,101 @@ def tokens(text: bytes | None) -> list[bytes]:
 
 
 def ending(word: bytes) -> int:
-    """The class, from 0, of a word by its last two bytes."""
-    return (word[-1] * 7 + (word[-2] if len(word) > 1 else 0)) % ENDINGS if word else 0
+    """The class of a word by its last two bytes."""
+    return CORE_WORDS + (word[-1] * 7 + (word[-2] if len(word) > 1 else 0)) % ENDINGS
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """Tokens of all texts in (text BINARY): (word BINARY, ending INT, n BIGINT), one row for each distinct token."""
+class Places(dict):
+    """Numbers words in the order in which they are first looked up, and notes their classes."""
+
+    def __init__(self, core: dict[bytes, int]) -> None:
+        self.core = core
+        self.classes: list[int] = []
+
+    def __missing__(self, word: bytes) -> int:
+        place = self[word] = len(self)
+        known = self.core.get(word)
+        self.classes.append(ending(word) if known is None else known)
+        return place
+
+
+def frequent_words(texts: DataFrame) -> dict[bytes, int]:
+    """Classes of the end and the most frequent words of all texts (text BINARY)."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def passed_on() -> pa.RecordBatch:
-            words = list(seen)
-            columns = [pa.array(words, pa.binary()), pa.array(map(ending, words), pa.int32()), pa.array(seen.values(), pa.int64())]
-            return pa.RecordBatch.from_arrays(columns, ["word", "ending", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"])
 
         seen: Counter = Counter()
         for batch in batches:
             for text in batch.column("text"):
-                seen.update(tokens(text.as_py()))
-                if len(seen) > COUNTED_AT_ONCE:
+                seen.update((text.as_py() or b"").lower().split())
+                if len(seen) > WORDS_AT_ONCE:
                     yield passed_on()
                     seen.clear()
         yield passed_on()
 
-    return texts.mapInArrow(counted, "word binary, ending int, n bigint").groupBy("word", "ending").agg(F.sum("n").alias("n"))
+    counts = texts.mapInArrow(counted, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    rows = counts.orderBy(F.desc("n"), "word").limit(CORE_WORDS - 1).collect()
+    return {word: i for i, word in enumerate([END, *(bytes(r.word) for r in rows)])}
+
+
+def count_neighbours(texts: DataFrame, core: dict[bytes, int]) -> DataFrame:
+    """How often each word of all texts had each class beside it: (word, beside ARRAY<SMALLINT>, n ARRAY<INT>).
+
+    In `beside`, classes after the word count from `CLASSES`.  A word has several
+    rows, one after the other.  The end comes before a text's first token.
+    """
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def passed_on() -> pa.RecordBatch:
+            places, sizes = np.concatenate([np.zeros(0, np.int64), *held]), np.array([len(h) for h in held], np.int64)
+            before = np.arange(-1, len(places) - 1)
+            ends = np.cumsum(sizes)
+            before[ends - sizes] = ends - 1
+            classes = np.array(seen.classes, np.int64)[places]
+            cells = np.concatenate([places * (2 * CLASSES) + classes[before], places[before] * (2 * CLASSES) + CLASSES + classes])
+            cells, n = np.unique(cells, return_counts=True)
+            own, beside = np.divmod(cells, 2 * CLASSES)
+            own, first = np.unique(own, return_index=True)
+            bounds = pa.array(np.append(first, len(cells)), pa.int32())
+            lists = [pa.ListArray.from_arrays(bounds, pa.array(beside.astype(np.int16))), pa.ListArray.from_arrays(bounds, pa.array(n.astype(np.int32)))]
+            return pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), *lists], ["word", "beside", "n"])
+
+        seen, held, count = Places(core), [], 0
+        for batch in batches:
+            for text in batch.column("text"):
+                words = tokens(text.as_py())
+                held.append(np.fromiter(map(seen.__getitem__, words), np.int64, len(words)))
+                count += len(words)
+                if count > TOKENS_AT_ONCE or len(seen) > WORDS_AT_ONCE:
+                    yield passed_on()
+                    seen, held, count = Places(core), [], 0
+        if held:
+            yield passed_on()
+
+    pairs = texts.mapInArrow(counted, "word binary, beside array<smallint>, n array<int>")
+    return pairs.repartition("word").sortWithinPartitions("word").checkpoint()
+
+
+def class_table(neighbours: DataFrame, core: dict[bytes, int]) -> np.ndarray:
+    """How often each class follows each."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in batches:
+            words, beside, n = batch.columns
+            classes = np.array([core[w] if w in core else ending(w) for w in words.to_pylist()], np.int64)
+            cells = beside.flatten().to_numpy().astype(np.int64) * CLASSES + np.repeat(classes, beside.value_lengths().to_numpy())
+            ahead = cells < len(total)
+            np.add.at(total, cells[ahead], n.flatten().to_numpy()[ahead])
+        pairs = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int32)), pa.array(total[pairs])], ["pair", "n"])
+
+    cells = neighbours.mapInArrow(counted, "pair int, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    follows = np.zeros(CLASSES * CLASSES)
+    follows[cells["pair"].to_numpy()] = cells["n"].to_numpy()
+    return follows.reshape(CLASSES, CLASSES)
 
 
 def learn_vectors(follows: np.ndarray, size: int = 24, steps: int = 150, rate: float = 0.05) -> tuple[np.ndarray, np.ndarray]:
@@ -84,21 +161,25 @@ def learn_vectors(follows: np.ndarray, size: int = 24, steps: int = 150, rate: f
     The last value of a vector is 1 before and the class's bias after.  The model
     learns to tell the classes that followed from `NOISE` times as many drawn by
     frequency alone.  The expectation over the noise is exact, so that nothing is
-    left to chance but the starting vectors, which are fixed by a seed.
+    left to chance but the starting vectors, which are fixed by a seed.  Each
+    vector is held to zero, and each bias to the frequency, as if by one more sighting.
     """
     rng = np.random.default_rng(0)
     classes = len(follows)
-    follows = follows / max(1, follows.sum())
+    hold = 1 / max(1, follows.sum())
+    follows = follows * hold
     frequency = follows.sum(axis=0) + 1e-9
     frequency /= frequency.sum()
     drawn = NOISE * follows.sum(axis=1, keepdims=True) * frequency
     values = [rng.normal(0, 0.1, (classes, size)), rng.normal(0, 0.1, (classes, size)), np.log(frequency)]
+    starts = (0.0, 0.0, values[2])
     means, squares = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
     for step in range(1, steps + 1):
         before, after, bias = values
         real = 1 / (1 + np.exp(np.log(NOISE * frequency) - np.clip(before @ after.T + bias, -30, 30)))
         pull = follows * (1 - real) - drawn * real
         for i, slope in enumerate((pull @ after, pull.T @ before, pull.sum(axis=0))):
+            slope = slope - hold * (values[i] - starts[i])
             means[i] = 0.9 * means[i] + 0.1 * slope
             squares[i] = 0.99 * squares[i] + 0.01 * slope**2
             scale = np.sqrt(squares[i] / (1 - 0.99**step)) + 1e-8
@@ -107,180 +188,178 @@ def learn_vectors(follows: np.ndarray, size: int = 24, steps: int = 150, rate: f
     return np.column_stack([before, np.ones(classes)]), np.column_stack([after, bias])
 
 
-def log_totals(before: np.ndarray, after: np.ndarray, frequency: np.ndarray, most: int = 2048) -> np.ndarray:
-    """Natural log of what the exponentials of a class's scores add up to over all classes after it.
+def log_totals(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Natural log of what the exponentials of the scores of all `after` add up to, for each of `before`."""
+    return np.log(np.exp(np.clip(before @ after.T, -60, 60)).sum(axis=1))
+
+
+def fit_words(n: np.ndarray, start: np.ndarray, fixed: np.ndarray, frequency: np.ndarray, log_noise: np.ndarray, biased: bool, steps: int = 12, rate: float = 0.3) -> np.ndarray:
+    """Vectors of words from how often (`n`) each had each class beside it, beginning at `start`.
 
-    The `most` frequent classes count in full.  If there are more than twice as
-    many, as many again are drawn from the others by frequency and stand for them.
+    `fixed` has the vectors of the classes, `frequency` how often noise draws them,
+    and `log_noise` the log of how often it draws what comes after.  Only the vector
+    of what comes after has a bias to learn (`biased`).  A word is held to its start
+    as if by one more sighting, so few sightings move it little.
     """
-    order = np.argsort(-frequency, kind="stable")
-    chosen, weights = order, np.zeros(len(order))
-    if len(order) > 2 * most:
-        rest = order[most:]
-        share = frequency[rest] / frequency[rest].sum()
-        drawn = np.random.default_rng(0).choice(len(rest), most, p=share)
-        chosen, weights = np.append(order[:most], rest[drawn]), np.append(np.zeros(most), -np.log(most * share[drawn]))
-    columns, weights = after[chosen].T, weights.astype(after.dtype)
-    totals = [np.log(np.exp(np.clip(before[i : i + 2048] @ columns + weights, -60, 60)).sum(axis=1)) for i in range(0, len(before), 2048)]
-    return np.concatenate(totals)
+    drawn = n + NOISE * n.sum(axis=1, keepdims=True) * frequency
+    pulled = n @ fixed
+    shift = np.float32(math.log(NOISE)) + log_noise
+    values, means, squares = start, np.zeros_like(start), np.zeros_like(start)
+    for step in range(1, steps + 1):
+        real = drawn / (1 + np.exp(np.minimum(shift - values @ fixed.T, 60)))
+        slope = pulled - real @ fixed - (values - start)
+        if not biased:
+            slope[:, -1] = 0
+        means = 0.9 * means + 0.1 * slope
+        squares = 0.99 * squares + 0.01 * slope**2
+        scale = np.sqrt(squares / (1 - 0.99**step)) + 1e-8
+        values = values + np.float32(rate * (1 - step / (steps + 1)) / (1 - 0.9**step)) * means / scale
+    return values.astype(np.float32)
 
 
-@dataclass
-class Vocabulary:
-    """The words sent to every task: their place in `counts` and `classes` by word; the last class stands for none.
+def learn_words(neighbours: DataFrame, core: dict[bytes, int], before: np.ndarray, after: np.ndarray, frequency: np.ndarray) -> DataFrame:
+    """Every word with its class, its count and, if it has its own, its vectors: (word, class, like, n, vectors BINARY).
 
-    The first `own` places are those of the words with own vectors.  `cores` has
-    the class itself for the most frequent words and the endings, and the ending
-    for every other class.
+    `vectors` holds the one within the word's class, the one for what follows the
+    word, and the log of what the latter's exponentials add up to.  `like` is the
+    class whose vector for what follows is nearest to the word's own.
     """
+    share = (frequency / frequency.sum()).astype(np.float32)
+    before, after = before.astype(np.float32), after.astype(np.float32)
 
-    places: dict[bytes, int]
-    counts: np.ndarray
-    classes: np.ndarray
-    own: int
-    cores: np.ndarray
+    def learnt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def fitted(words: list[bytes], n: np.ndarray, beside: np.ndarray) -> pa.RecordBatch:
+            classes = np.array([core[w] if w in core else ending(w) for w in words], np.int64)
+            own = np.flatnonzero((n >= OWN_COUNT) | (classes < CORE_WORDS))
+            kinds, counts = classes[own], n[own].astype(np.float64)
+            inner, ahead = after[kinds], before[kinds]
+            inner[:, -1] += np.log(counts / frequency[kinds])
+            seen = beside[own]
+            inner = fit_words(seen[:, :CLASSES], inner, before, share, np.log(counts / frequency.sum()).astype(np.float32)[:, None], biased=True)
+            ahead = fit_words(seen[:, CLASSES:], ahead, after, share, np.log(share), biased=False)
+            near = np.argmin((before**2).sum(axis=1) - 2 * ahead @ before.T, axis=1)
+            like = classes.copy()
+            like[own] = np.where(kinds < CORE_WORDS, kinds, near)
+            vectors: list[bytes | None] = [None] * len(words)
+            for i, row in zip(own.tolist(), np.column_stack([inner, ahead, log_totals(ahead, after)]).astype(np.float32)):
+                vectors[i] = row.tobytes()
+            columns = [pa.array(words, pa.binary()), pa.array(classes.astype(np.int32)), pa.array(like.astype(np.int32)), pa.array(n.copy()), pa.array(vectors, pa.binary())]
+            return pa.RecordBatch.from_arrays(columns, ["word", "class", "like", "n", "vectors"])
+
+        words: list[bytes] = []
+        n, beside = np.zeros(2 * LEARNT_AT_ONCE, np.int64), np.zeros((2 * LEARNT_AT_ONCE, 2 * CLASSES), np.float32)
+        for batch in batches:
+            for start in range(0, batch.num_rows, LEARNT_AT_ONCE):
+                names, places, counts = batch.slice(start, LEARNT_AT_ONCE).columns
+                if len(words) > LEARNT_AT_ONCE:
+                    # The last word may go on.
+                    last = len(words) - 1
+                    yield fitted(words[:last], n[:last], beside[:last])
+                    n[0], beside[0] = n[last], beside[last]
+                    words, n[1:], beside[1:] = words[last:], 0, 0
+                owner = []
+                for word in names.to_pylist():
+                    if not words or words[-1] != word:
+                        words.append(word)
+                    owner.append(len(words) - 1)
+                owner = np.repeat(owner, places.value_lengths().to_numpy())
+                places, counts = places.flatten().to_numpy().astype(np.int64), counts.flatten().to_numpy()
+                np.add.at(beside.reshape(-1), owner * (2 * CLASSES) + places, counts.astype(np.float32))
+                first = places < CLASSES
+                np.add.at(n, owner[first], counts[first])
+        if words:
+            yield fitted(words, n[: len(words)], beside[: len(words)])
+
+    return neighbours.mapInArrow(learnt, "word binary, class int, like int, n bigint, vectors binary").checkpoint()
 
-    def read(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Place (-1 if not sent) and class of each token of a text, and the words not sent."""
-        words = tokens(text)
-        places = np.fromiter([self.places.get(w, -1) for w in words], np.int64, len(words))
-        absent = np.flatnonzero(places < 0)
-        classes = self.classes[places]
-        rare = [words[i] for i in absent.tolist()]
-        classes[absent] = [CORE_WORDS + ending(w) for w in rare]
-        return places, classes, rare
 
+@dataclass
+class Model:
+    """What the probabilities of all words need beside the words' own vectors and counts.
 
-def send_words(counts: DataFrame, most: int) -> Vocabulary:
-    """The end, all words with own vectors, and the most frequent others as long as there are at most `most` words.
+    `before` and `after` are the vectors of the classes.  The words of a class
+    without own vectors have those in `shared`; `held` is the log10 of their count.
+    `within` has the log of what a class's words add up to, by the class that stands for the word before.
+    """
+
+    before: np.ndarray
+    after: np.ndarray
+    shared: np.ndarray
+    held: np.ndarray
+    within: np.ndarray
+
+    def vectors_of(self, classes: np.ndarray, counts: np.ndarray, vectors: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Vectors of words, those of their class where they have none, and the log10 of each word's part of what it shares."""
+        found = self.shared[classes]
+        own = np.array([v is not None for v in vectors], bool)
+        found[own] = np.frombuffer(b"".join(v for v in vectors if v is not None), np.float32).reshape(-1, found.shape[1])
+        return found, np.where(own, 0.0, np.log10(counts + UNSEEN) - self.held[classes])
+
+    def parts(self, vectors: np.ndarray, classes: np.ndarray, previous: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log of each word's probability within its class, after words like the class `previous`, and of that of the class `following` it."""
+        size = self.before.shape[1]
+        inner = np.einsum("ij,ij->i", vectors[:, :size], self.before[previous]) - self.within[previous, classes]
+        ahead = np.einsum("ij,ij->i", vectors[:, size:-1], self.after[following]) - vectors[:, -1]
+        return np.where(classes < CORE_WORDS, 0, inner), ahead
+
+
+def fit_model(words: DataFrame, before: np.ndarray, after: np.ndarray, frequency: np.ndarray) -> Model:
+    """Sum up, class by class, the words that `learn_words` returns."""
+    held, kinds = np.zeros(CLASSES), np.ones(CLASSES)
+    for part, n, size in words.where("vectors IS NULL").groupBy("class").agg(F.sum("n"), F.count("*")).collect():
+        held[part], kinds[part] = n, size + 1
+    held += UNSEEN * kinds
+    before, after = before.astype(np.float32), after.astype(np.float32)
+    rest = after.copy()
+    rest[:, -1] += np.log(held / frequency)
+    size = before.shape[1]
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            classes, vectors = batch.column("class").to_numpy(), batch.column("vectors").to_pylist()
+            for start in range(0, len(vectors), LEARNT_AT_ONCE):
+                some = np.frombuffer(b"".join(vectors[start : start + LEARNT_AT_ONCE]), np.float32).reshape(-1, 2 * size + 1)[:, :size]
+                grown = np.exp(np.clip(some @ before.T, -60, 60)).astype(float)
+                kinds = classes[start : start + LEARNT_AT_ONCE]
+                for part in np.unique(kinds).tolist():
+                    totals[part] = totals.get(part, 0) + grown[kinds == part].sum(axis=0)
+        columns = [pa.array(list(totals), pa.int32()), pa.array([t.tolist() for t in totals.values()], pa.list_(pa.float64()))]
+        yield pa.RecordBatch.from_arrays(columns, ["class", "total"])
+
+    within = np.exp(np.clip(before @ rest.T, -60, 60)).astype(float)
+    own = words.where(f"vectors IS NOT NULL AND class >= {CORE_WORDS}").select("class", "vectors").repartition("class")
+    for part, total in own.mapInArrow(summed, "class int, total array<double>").collect():
+        within[:, part] += total
+    shared = np.column_stack([rest, before, log_totals(before, after)]).astype(np.float32)
+    return Model(before, after, shared, np.log10(held), np.log(within).astype(np.float32))
+
+
+def learn(texts: DataFrame) -> tuple[dict[bytes, int], DataFrame, Model]:
+    """Classes of the most frequent words of all texts (text BINARY), all words as `learn_words` returns them, and the model."""
+    core = frequent_words(texts)
+    neighbours = count_neighbours(texts, core)
+    follows = class_table(neighbours, core)
+    before, after = learn_vectors(follows)
+    frequency = follows.sum(axis=0) + UNSEEN
+    words = learn_words(neighbours, core, before, after, frequency)
+    return core, words, fit_model(words, before, after, frequency)
+
+
+def most_frequent(words: DataFrame, most: int) -> Column:
+    """Whether a word is sent to every task: the most frequent classes always, others by count, about `most` in all.
 
     Words of about equal count stay together.
     """
     band = F.floor(F.log2("n") * 16)
-    sizes = counts.groupBy(band.alias("band")).count().orderBy(F.desc("band")).collect()
     total, least = 0, math.inf
-    for value, size in sizes:
+    for value, size in words.groupBy(band.alias("band")).count().orderBy(F.desc("band")).collect():
         total += size
         if total > most:
             break
         least = value
-    sent = (F.col("n") >= OWN_COUNT) | (F.octet_length("word") == 0)
-    rows = counts.where(sent | (band >= least) if least < math.inf else sent)
-    rows = sorted(((bytes(w) != END, -n, bytes(w)) for w, n in rows.select("word", "n").toLocalIterator()))
-    own = max(min(len(rows), CORE_WORDS), sum(-n >= OWN_COUNT or w == END for _, n, w in rows))
-    endings = [CORE_WORDS + ending(w) for _, _, w in rows]
-    classes = [i if i < CORE_WORDS else i + ENDINGS if i < own else part for i, part in enumerate(endings)]
-    places = {w: i for i, (_, _, w) in enumerate(rows)}
-    cores = np.array([*range(CORE), *endings[CORE_WORDS:own]])
-    return Vocabulary(places, np.array([-n for _, n, _ in rows], float), np.array([*classes, 0], np.int64), own, cores)
-
-
-def count_followers(texts: DataFrame, words: Vocabulary) -> np.ndarray:
-    """How often each frequent word or ending follows each in all texts; the end comes before the first token."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CORE * CORE, np.int64)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                codes = []
-                for text in batch.column("text").slice(start, 256):
-                    _, classes, _ = words.read(text.as_py())
-                    classes = words.cores[classes]
-                    codes.append(np.roll(classes, 1) * CORE + classes)
-                np.add.at(total, np.concatenate(codes), 1)
-        pairs = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int32)), pa.array(total[pairs])], ["pair", "n"])
-
-    cells = texts.mapInArrow(counted, "pair int, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    follows = np.zeros(CORE * CORE)
-    follows[cells["pair"].to_numpy()] = cells["n"].to_numpy()
-    return follows.reshape(CORE, CORE)
-
-
-def fit_words(own: np.ndarray, other: np.ndarray, n: np.ndarray, start: np.ndarray, fixed: np.ndarray, logs: np.ndarray, side: str, steps: int = 12, rate: float = 0.12) -> tuple[np.ndarray, np.ndarray]:
-    """Classes in `own` (sorted) and their new vectors, from how often (`n`) each had `other` beside it.
-
-    `start` has the vectors to begin with, `fixed` those of the other side, and
-    `logs` the log frequencies.  Noise is a sample of neighbours by frequency.  A
-    word is held to its start as if by one more sighting, so few sightings move it little.
-    """
-    words, first, owner = np.unique(own, return_index=True, return_inverse=True)
-    drawn = np.random.default_rng(0).choice(len(logs), 512, p=(share := np.exp(logs.astype(float))) / share.sum())
-    beside, noise = fixed[other], fixed[drawn]
-    # The frequency that counts is that of the word after.
-    after = side == "after"
-    shift = np.float32(math.log(NOISE)) + logs[own if after else other]
-    noise_shift = np.float32(math.log(NOISE)) + (logs[words][:, None] if after else logs[drawn])
-    n = n.astype(np.float32)
-    seen = np.add.reduceat(n, first)[:, None]
-    begin = values = start[words]
-    means, squares = np.zeros_like(values), np.zeros_like(values)
-    for step in range(1, steps + 1):
-        missed = n / (1 + np.exp(np.clip(np.einsum("ij,ij->i", values[owner], beside) - shift, -30, 30)))
-        taken = 1 / (1 + np.exp(np.clip(noise_shift - values @ noise.T, -30, 30)))
-        slope = np.add.reduceat(missed[:, None] * beside, first) - NOISE / len(drawn) * seen * (taken @ noise) - (values - begin)
-        if not after:
-            slope[:, -1] = 0
-        means = 0.9 * means + 0.1 * slope
-        squares = 0.99 * squares + 0.01 * slope**2
-        scale = np.sqrt(squares / (1 - 0.99**step)) + 1e-8
-        values = values + np.float32(rate * (1 - step / (steps + 1)) / (1 - 0.9**step)) * means / scale
-    return words, values.astype(np.float32)
-
-
-def learn_words(texts: DataFrame, words: Vocabulary, start: np.ndarray, fixed: np.ndarray, logs: np.ndarray, side: str) -> np.ndarray:
-    """`start` with new vectors, as the word before or after, for all words beyond the most frequent; see `fit_words`."""
-    size = len(start)
-
-    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def passed_on() -> pa.RecordBatch:
-            pairs, n = np.unique(np.concatenate(codes), return_counts=True)
-            own, other = np.divmod(pairs, size)
-            own, first = np.unique(own, return_index=True)
-            ends = pa.array(np.append(first, len(pairs)), pa.int32())
-            lists = [pa.ListArray.from_arrays(ends, pa.array(x.astype(np.int32))) for x in (other, n)]
-            return pa.RecordBatch.from_arrays([pa.array(own.astype(np.int32)), *lists], ["own", "other", "n"])
-
-        codes, held = [np.zeros(0, np.int64)], 0
-        for batch in batches:
-            for text in batch.column("text"):
-                _, own, _ = words.read(text.as_py())
-                other = np.roll(own, 1)
-                if side == "before":
-                    own, other = other, own
-                codes.append((own * size + other)[own >= CORE])
-                held += len(codes[-1])
-                if held > GATHERED_AT_ONCE:
-                    yield passed_on()
-                    codes, held = [np.zeros(0, np.int64)], 0
-        yield passed_on()
-
-    def learnt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def fitted(rows: np.ndarray) -> pa.RecordBatch:
-            own, values = fit_words(*rows, start, fixed, logs, side)
-            return pa.RecordBatch.from_arrays([pa.array(own.astype(np.int32)), pa.array([v.tobytes() for v in values], pa.binary())], ["own", "vector"])
-
-        held, count = [np.zeros((3, 0), np.int32)], 0
-        for batch in batches:
-            own, other, n = batch.columns
-            held.append(np.stack([np.repeat(own.to_numpy(), other.value_lengths().to_numpy()), other.flatten().to_numpy(), n.flatten().to_numpy()]))
-            count += held[-1].shape[1]
-            if count > LEARNT_AT_ONCE:
-                rows = np.concatenate(held, axis=1)
-                # The last word may go on in the next batch.
-                whole = np.searchsorted(rows[0], rows[0, -1])
-                if whole:
-                    yield fitted(rows[:, :whole])
-                held, count = [rows[:, whole:]], rows.shape[1] - whole
-        if count:
-            yield fitted(np.concatenate(held, axis=1))
-
-    pairs = texts.mapInArrow(gathered, "own int, other array<int>, n array<int>")
-    found = pairs.repartition("own").sortWithinPartitions("own").mapInArrow(learnt, "own int, vector binary").toArrow()
-    values = start.copy()
-    if found.num_rows:
-        values[found["own"].to_numpy()] = np.frombuffer(b"".join(found["vector"].to_pylist()), np.float32).reshape(found.num_rows, -1)
-    return values
+    core = F.col("class") < CORE_WORDS
+    return core | (band >= least) if least < math.inf else core
 
 
 def score(
@@ -291,87 +370,79 @@ def score(
     Returns one row per input row: the id, `training`, `n_tokens` (words and the
     end), `n_known` (tokens that the training texts hold), `train_tokens`,
     `base_score` (log10 by word counts alone, with 0.1 added to each count) and
-    `score` (log10 by the model; with many classes what they add up to is estimated, see `log_totals`).  A null text is empty, a null `training` is
+    `score` (log10 by the model).  A null text is empty, a null `training` is
     false.  Without training rows every token is unseen and both scores are 0.
     """
     id_type = documents.schema[id_column].dataType.simpleString()
     texts = documents.select(
         F.col(id_column).alias("id"), F.coalesce(training, F.lit(False)).alias("training"), F.col(text_column).cast("binary").alias("text")
     )
-    learnt = texts.where("training").select("text")
-    counts = count_words(learnt).where("n > 0").checkpoint()
-    words = send_words(counts, sent_words)
-    all_tokens, distinct = counts.select(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-
-    # What a word's count is divided by within its ending; words with own vectors stand alone.
-    held, kinds = np.zeros(ENDINGS), np.ones(ENDINGS)
-    for part, n, size in counts.groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
-        held[part], kinds[part] = n, size + 1
-    for word, place in list(words.places.items())[: words.own]:
-        held[ending(word)] -= words.counts[place]
-        kinds[ending(word)] -= 1
-    within = np.zeros(len(words.cores))
-    within[CORE_WORDS:CORE] = np.log10(held + UNSEEN * kinds)
+    core, known, model = learn(texts.where("training").select("text"))
+    all_tokens, distinct = known.select(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     base = math.log10(all_tokens + UNSEEN * (distinct + 1))
-    logs = np.append(np.log10(words.counts + UNSEEN), 0.0)
-    shares = logs.copy()
-    shares[: words.own] = 0.0
-
-    before = after = np.zeros((len(words.cores), 1), np.float32)
-    totals = np.zeros(len(before), np.float32)
-    if all_tokens:
-        frequency = np.full(len(before), UNSEEN)
-        frequency[words.classes[: words.own]] += words.counts[: words.own]
-        frequency[CORE_WORDS:CORE] += held
-        together = np.bincount(words.cores, frequency)[words.cores]
-        before, after = (v.astype(np.float32)[words.cores] for v in learn_vectors(count_followers(learnt, words)))
-        after[:, -1] += np.log(frequency / together)
-        frequency /= frequency.sum()
-        if len(before) > CORE:
-            often = np.log(frequency).astype(np.float32)
-            before = learn_words(learnt, words, before, after, often, "before")
-            after = learn_words(learnt, words, after, before, often, "after")
-        totals = log_totals(before, after, frequency)
+
+    is_sent = most_frequent(known, sent_words)
+    sent = known.where(is_sent).toArrow()
+    places = {word: i for i, word in enumerate(sent["word"].to_pylist())}
+    # The last place is that of all words that weren't sent, for which their ending stands; what it adds is left out.
+    sent_classes, likes, counts = np.append(sent["class"].to_numpy(), 0), np.append(sent["like"].to_numpy(), 0), np.append(sent["n"].to_numpy(), 0)
+    vectors, shares = model.vectors_of(sent_classes, counts, [*sent["vectors"].to_pylist(), None])
+    logs = np.log10(counts + UNSEEN)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each text, and one for each word in it that wasn't sent; the words' counts are still to be added."""
+        """A row for each text, and one for each word in it that wasn't sent, with the classes beside it."""
         part, number = TaskContext.get().partitionId() << 40, 0
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
-                rows, lengths, sums, rare_words, rare_counts = batch.slice(start, 256), [], [], [], []
+                rows, lengths, sums, others = batch.slice(start, 256), [], [], []
                 for text in rows.column("text"):
-                    places, classes, rare = words.read(text.as_py())
-                    by_count = float(logs[places].sum()) - base * len(places)
-                    previous = np.roll(classes, 1)
-                    fit = np.einsum("ij,ij->i", before[previous], after[classes]) - totals[previous]
-                    by_model = float(fit.sum(dtype=float) / math.log(10) + (shares[places] - within[classes]).sum())
-                    sums.append((len(places), len(places) - len(rare), by_count, by_model if all_tokens else 0.0))
-                    others = Counter(rare) or {None: 0}
-                    lengths.append(len(others))
-                    rare_words += others.keys()
-                    rare_counts += others.values()
+                    words = tokens(text.as_py())
+                    at = np.fromiter(map(places.get, words, repeat(-1)), np.int64, len(words))
+                    absent, classes, like = np.flatnonzero(at < 0).tolist(), sent_classes[at], likes[at]
+                    for i in absent:
+                        classes[i] = like[i] = core[words[i]] if words[i] in core else ending(words[i])
+                    previous, following = np.roll(like, 1), np.roll(classes, -1)
+                    inner, ahead = model.parts(vectors[at], classes, previous, following)
+                    here = at >= 0
+                    by_model = float((inner + ahead)[here].sum(dtype=float)) / math.log(10) + float(shares[at][here].sum())
+                    sums.append((len(at), len(at) - len(absent), float(logs[at][here].sum()) - base * len(at), by_model))
+                    found = Counter((words[i], int(classes[i]), int(previous[i]), int(following[i])) for i in absent)
+                    lengths.append(max(1, len(found)))
+                    others += [(*key, n) for key, n in found.items()] or [(None, None, None, None, 0)]
                 first = np.cumsum([0, *lengths[:-1]])
                 owner = np.repeat(np.arange(len(lengths)), lengths)
-                columns = {"row": pa.array(part + number + owner), "word": pa.array(rare_words, pa.binary()), "n": pa.array(rare_counts, pa.int64())}
+                columns = {"row": pa.array(part + number + owner)}
+                kinds = (pa.binary(), pa.int32(), pa.int32(), pa.int32(), pa.int64())
+                columns |= {name: pa.array(values, kind) for name, kind, values in zip(("word", "class", "previous", "following", "n"), kinds, zip(*others))}
                 # The text's own values stand in the first of its rows.
-                ahead = pa.array(np.isin(np.arange(len(owner)), first, invert=True))
-                at = pa.array(owner, mask=ahead.to_numpy(zero_copy_only=False))
+                at = pa.array(owner, mask=np.isin(np.arange(len(owner)), first, invert=True))
                 for i, (name, kind) in enumerate((("n_tokens", pa.int64()), ("n_known", pa.int64()), ("by_count", pa.float64()), ("by_model", pa.float64()))):
                     columns[name] = pa.array([s[i] for s in sums], kind).take(at)
                 columns |= {"id": rows.column("id").take(at), "training": rows.column("training").take(at)}
                 number += len(lengths)
                 yield pa.RecordBatch.from_pydict(columns)
 
+    @F.arrow_udf("double")
+    def joined(vectors: pa.Array, seen: pa.Array, classes: pa.Array, previous: pa.Array, following: pa.Array) -> pa.Array:
+        """The model's log10 for a word that wasn't sent; 0 without a word."""
+        classes, previous, following = (x.fill_null(0).to_numpy(zero_copy_only=False) for x in (classes, previous, following))
+        own, share = model.vectors_of(classes, seen.to_numpy(zero_copy_only=False), vectors.to_pylist())
+        inner, ahead = model.parts(own, classes, previous, following)
+        return pa.array(np.where(classes < CORE_WORDS, 0, (inner + ahead).astype(float) / math.log(10) + share))
+
     found = texts.mapInArrow(
         scored,
-        f"row bigint, word binary, n bigint, n_tokens bigint, n_known bigint, by_count double, by_model double, id {id_type}, training boolean",
+        "row bigint, word binary, class int, previous int, following int, n bigint, "
+        f"n_tokens bigint, n_known bigint, by_count double, by_model double, id {id_type}, training boolean",
     ).withColumn("word", F.col("word").cast("string"))
-    # As a string the word doesn't match how `counts` was placed, so both sides
+    # As a string the word doesn't match how `known` was placed, so both sides
     # shuffle, and Spark can split the partition of a word that is everywhere.
-    rest = counts.select(F.col("word").cast("string").alias("word"), F.col("n").alias("seen"))
-    log = F.when(F.col("word").isNull(), 0.0).otherwise(F.col("n") * F.log10(F.coalesce("seen", F.lit(0)) + F.lit(UNSEEN)))
+    rest = known.where(~is_sent).select(F.col("word").cast("string").alias("word"), F.col("n").alias("seen"), "vectors")
+    count = F.coalesce("seen", F.lit(0))
+    log = F.when(F.col("word").isNull(), 0.0).otherwise(F.col("n") * F.log10(count + F.lit(UNSEEN)))
     whole = (
         found.join(rest, "word", "left")
+        .withColumn("fit", F.col("n") * joined("vectors", count, "class", "previous", "following"))
         .groupBy("row")
         .agg(
             F.max("id").alias("id"),
@@ -379,7 +450,7 @@ def score(
             F.sum("n_tokens").alias("n_tokens"),
             (F.sum("n_known") + F.sum(F.when(F.col("seen").isNotNull(), F.col("n")).otherwise(0))).alias("n_known"),
             (F.sum("by_count") + F.sum(log)).alias("base_score"),
-            (F.sum("by_model") + F.sum(log)).alias("score"),
+            (F.sum("by_model") + F.sum("fit")).alias("score"),
         )
     )
     return whole.select(
