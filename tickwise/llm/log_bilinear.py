@@ -24,10 +24,11 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +59,9 @@ def tokens(text: bytes | None) -> list[bytes]:
 
 
 def ending(word: bytes) -> int:
-    """The class of a word by its last two bytes."""
+    """The class of a word by its last two bytes; that of the end is the first."""
+    if not word:
+        return 0
     return CORE_WORDS + (word[-1] * 7 + (word[-2] if len(word) > 1 else 0)) % ENDINGS
 
 
@@ -98,7 +101,7 @@ def frequent_words(texts: DataFrame) -> dict[bytes, int]:
 
 
 def count_neighbours(texts: DataFrame, core: dict[bytes, int]) -> DataFrame:
-    """How often each word of all texts had each class beside it: (word, beside ARRAY<SMALLINT>, n ARRAY<INT>).
+    """How often each word of all texts had each class beside it: (word, class, beside ARRAY<SMALLINT>, n ARRAY<INT>).
 
     In `beside`, classes after the word count from `CLASSES`.  A word has several
     rows, one after the other.  The end comes before a text's first token.
@@ -117,7 +120,8 @@ def count_neighbours(texts: DataFrame, core: dict[bytes, int]) -> DataFrame:
             own, first = np.unique(own, return_index=True)
             bounds = pa.array(np.append(first, len(cells)), pa.int32())
             lists = [pa.ListArray.from_arrays(bounds, pa.array(beside.astype(np.int16))), pa.ListArray.from_arrays(bounds, pa.array(n.astype(np.int32)))]
-            return pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), *lists], ["word", "beside", "n"])
+            words = [pa.array(list(seen), pa.binary()), pa.array(seen.classes, pa.int32())]
+            return pa.RecordBatch.from_arrays([*words, *lists], ["word", "class", "beside", "n"])
 
         seen, held, count = Places(core), [], 0
         for batch in batches:
@@ -131,25 +135,24 @@ def count_neighbours(texts: DataFrame, core: dict[bytes, int]) -> DataFrame:
         if held:
             yield passed_on()
 
-    pairs = texts.mapInArrow(counted, "word binary, beside array<smallint>, n array<int>")
+    pairs = texts.mapInArrow(counted, "word binary, class int, beside array<smallint>, n array<int>")
     return pairs.repartition("word").sortWithinPartitions("word").checkpoint()
 
 
-def class_table(neighbours: DataFrame, core: dict[bytes, int]) -> np.ndarray:
+def class_table(neighbours: DataFrame) -> np.ndarray:
     """How often each class follows each."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CLASSES * CLASSES, np.int64)
         for batch in batches:
-            words, beside, n = batch.columns
-            classes = np.array([core[w] if w in core else ending(w) for w in words.to_pylist()], np.int64)
-            cells = beside.flatten().to_numpy().astype(np.int64) * CLASSES + np.repeat(classes, beside.value_lengths().to_numpy())
+            classes, beside, n = batch.columns
+            cells = beside.flatten().to_numpy().astype(np.int64) * CLASSES + np.repeat(classes.to_numpy(), beside.value_lengths().to_numpy())
             ahead = cells < len(total)
             np.add.at(total, cells[ahead], n.flatten().to_numpy()[ahead])
         pairs = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int32)), pa.array(total[pairs])], ["pair", "n"])
 
-    cells = neighbours.mapInArrow(counted, "pair int, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    cells = neighbours.select("class", "beside", "n").mapInArrow(counted, "pair int, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     follows = np.zeros(CLASSES * CLASSES)
     follows[cells["pair"].to_numpy()] = cells["n"].to_numpy()
     return follows.reshape(CLASSES, CLASSES)
@@ -217,7 +220,7 @@ def fit_words(n: np.ndarray, start: np.ndarray, fixed: np.ndarray, frequency: np
     return values.astype(np.float32)
 
 
-def learn_words(neighbours: DataFrame, core: dict[bytes, int], before: np.ndarray, after: np.ndarray, frequency: np.ndarray) -> DataFrame:
+def learn_words(neighbours: DataFrame, before: np.ndarray, after: np.ndarray, frequency: np.ndarray) -> DataFrame:
     """Every word with its class, its count and, if it has its own, its vectors: (word, class, like, n, vectors BINARY).
 
     `vectors` holds the one within the word's class, the one for what follows the
@@ -228,8 +231,7 @@ def learn_words(neighbours: DataFrame, core: dict[bytes, int], before: np.ndarra
     before, after = before.astype(np.float32), after.astype(np.float32)
 
     def learnt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def fitted(words: list[bytes], n: np.ndarray, beside: np.ndarray) -> pa.RecordBatch:
-            classes = np.array([core[w] if w in core else ending(w) for w in words], np.int64)
+        def fitted(words: list[bytes], classes: np.ndarray, n: np.ndarray, beside: np.ndarray) -> pa.RecordBatch:
             own = np.flatnonzero((n >= OWN_COUNT) | (classes < CORE_WORDS))
             kinds, counts = classes[own], n[own].astype(np.float64)
             inner, ahead = after[kinds], before[kinds]
@@ -247,28 +249,30 @@ def learn_words(neighbours: DataFrame, core: dict[bytes, int], before: np.ndarra
             return pa.RecordBatch.from_arrays(columns, ["word", "class", "like", "n", "vectors"])
 
         words: list[bytes] = []
-        n, beside = np.zeros(2 * LEARNT_AT_ONCE, np.int64), np.zeros((2 * LEARNT_AT_ONCE, 2 * CLASSES), np.float32)
+        classes, n = np.zeros((2, 2 * LEARNT_AT_ONCE), np.int64)
+        beside = np.zeros((2 * LEARNT_AT_ONCE, 2 * CLASSES), np.float32)
         for batch in batches:
             for start in range(0, batch.num_rows, LEARNT_AT_ONCE):
-                names, places, counts = batch.slice(start, LEARNT_AT_ONCE).columns
+                names, kinds, places, counts = batch.slice(start, LEARNT_AT_ONCE).columns
                 if len(words) > LEARNT_AT_ONCE:
                     # The last word may go on.
                     last = len(words) - 1
-                    yield fitted(words[:last], n[:last], beside[:last])
-                    n[0], beside[0] = n[last], beside[last]
+                    yield fitted(words[:last], classes[:last], n[:last], beside[:last])
+                    classes[0], n[0], beside[0] = classes[last], n[last], beside[last]
                     words, n[1:], beside[1:] = words[last:], 0, 0
-                owner = []
-                for word in names.to_pylist():
-                    if not words or words[-1] != word:
-                        words.append(word)
-                    owner.append(len(words) - 1)
+                changes = np.ones(len(names), bool)
+                changes[1:] = pc.not_equal(names[1:], names[:-1]).to_numpy(zero_copy_only=False)
+                changes[0] = not words or words[-1] != names[0].as_py()
+                owner = len(words) - 1 + np.cumsum(changes)
+                words += names.filter(pa.array(changes)).to_pylist()
+                classes[owner] = kinds.to_numpy()
                 owner = np.repeat(owner, places.value_lengths().to_numpy())
                 places, counts = places.flatten().to_numpy().astype(np.int64), counts.flatten().to_numpy()
                 np.add.at(beside.reshape(-1), owner * (2 * CLASSES) + places, counts.astype(np.float32))
                 first = places < CLASSES
                 np.add.at(n, owner[first], counts[first])
         if words:
-            yield fitted(words, n[: len(words)], beside[: len(words)])
+            yield fitted(words, classes[: len(words)], n[: len(words)], beside[: len(words)])
 
     return neighbours.mapInArrow(learnt, "word binary, class int, like int, n bigint, vectors binary").checkpoint()
 
@@ -339,10 +343,10 @@ def learn(texts: DataFrame) -> tuple[dict[bytes, int], DataFrame, Model]:
     """Classes of the most frequent words of all texts (text BINARY), all words as `learn_words` returns them, and the model."""
     core = frequent_words(texts)
     neighbours = count_neighbours(texts, core)
-    follows = class_table(neighbours, core)
+    follows = class_table(neighbours)
     before, after = learn_vectors(follows)
     frequency = follows.sum(axis=0) + UNSEEN
-    words = learn_words(neighbours, core, before, after, frequency)
+    words = learn_words(neighbours, before, after, frequency)
     return core, words, fit_model(words, before, after, frequency)
 
 
@@ -377,7 +381,7 @@ def score(
     texts = documents.select(
         F.col(id_column).alias("id"), F.coalesce(training, F.lit(False)).alias("training"), F.col(text_column).cast("binary").alias("text")
     )
-    core, known, model = learn(texts.where("training").select("text"))
+    _, known, model = learn(texts.where("training").select("text"))
     all_tokens, distinct = known.select(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     base = math.log10(all_tokens + UNSEEN * (distinct + 1))
 
@@ -388,38 +392,42 @@ def score(
     sent_classes, likes, counts = np.append(sent["class"].to_numpy(), 0), np.append(sent["like"].to_numpy(), 0), np.append(sent["n"].to_numpy(), 0)
     vectors, shares = model.vectors_of(sent_classes, counts, [*sent["vectors"].to_pylist(), None])
     logs = np.log10(counts + UNSEEN)
+    # Most tokens are classes of their own: what follows them is looked up.
+    follows = np.zeros((CORE_WORDS, CLASSES), np.float32)
+    alone = np.flatnonzero(sent_classes[:-1] < CORE_WORDS)
+    follows[sent_classes[alone]] = vectors[alone, model.before.shape[1] : -1] @ model.after.T - vectors[alone, -1:]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each text, and one for each word in it that wasn't sent, with the classes beside it."""
         part, number = TaskContext.get().partitionId() << 40, 0
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
-                rows, lengths, sums, others = batch.slice(start, 256), [], [], []
+                rows, sums, others, beside = batch.slice(start, 256), [], [], []
                 for text in rows.column("text"):
                     words = tokens(text.as_py())
                     at = np.fromiter(map(places.get, words, repeat(-1)), np.int64, len(words))
-                    absent, classes, like = np.flatnonzero(at < 0).tolist(), sent_classes[at], likes[at]
-                    for i in absent:
-                        classes[i] = like[i] = core[words[i]] if words[i] in core else ending(words[i])
+                    absent, classes, like = np.flatnonzero(at < 0), sent_classes[at], likes[at]
+                    others.append([words[i] for i in absent.tolist()])
+                    classes[absent] = like[absent] = [ending(word) for word in others[-1]]
                     previous, following = np.roll(like, 1), np.roll(classes, -1)
-                    inner, ahead = model.parts(vectors[at], classes, previous, following)
-                    here = at >= 0
-                    by_model = float((inner + ahead)[here].sum(dtype=float)) / math.log(10) + float(shares[at][here].sum())
-                    sums.append((len(at), len(at) - len(absent), float(logs[at][here].sum()) - base * len(at), by_model))
-                    found = Counter((words[i], int(classes[i]), int(previous[i]), int(following[i])) for i in absent)
-                    lengths.append(max(1, len(found)))
-                    others += [(*key, n) for key, n in found.items()] or [(None, None, None, None, 0)]
-                first = np.cumsum([0, *lengths[:-1]])
-                owner = np.repeat(np.arange(len(lengths)), lengths)
-                columns = {"row": pa.array(part + number + owner)}
-                kinds = (pa.binary(), pa.int32(), pa.int32(), pa.int32(), pa.int64())
-                columns |= {name: pa.array(values, kind) for name, kind, values in zip(("word", "class", "previous", "following", "n"), kinds, zip(*others))}
-                # The text's own values stand in the first of its rows.
-                at = pa.array(owner, mask=np.isin(np.arange(len(owner)), first, invert=True))
+                    beside.append(np.stack([classes, previous, following])[:, absent])
+                    core, grouped = classes < CORE_WORDS, np.flatnonzero((classes >= CORE_WORDS) & (at >= 0))
+                    inner, ahead = model.parts(vectors[at[grouped]], classes[grouped], previous[grouped], following[grouped])
+                    fit = float(follows[classes[core], following[core]].sum(dtype=float) + (inner + ahead).sum(dtype=float))
+                    by_count = float(logs[at].sum() - logs[-1] * len(absent)) - base * len(at)
+                    sums.append((len(at), len(at) - len(absent), by_count, fit / math.log(10) + float(shares[at[grouped]].sum())))
+                # First the texts' own values, then the words.
+                count, owner = len(sums), np.arange(len(sums))
+                owner = np.concatenate([owner, np.repeat(owner, [len(o) for o in others])])
+                blank = np.arange(len(owner)) < count
+                columns = {"row": pa.array(part + number + owner), "word": pa.array(chain(repeat(None, count), *others), pa.binary())}
+                near = np.concatenate([np.zeros((3, count), np.int64), *beside], axis=1).astype(np.int32)
+                columns |= {name: pa.array(values, mask=blank) for name, values in zip(("class", "previous", "following"), near)}
+                at = pa.array(owner, mask=~blank)
                 for i, (name, kind) in enumerate((("n_tokens", pa.int64()), ("n_known", pa.int64()), ("by_count", pa.float64()), ("by_model", pa.float64()))):
                     columns[name] = pa.array([s[i] for s in sums], kind).take(at)
                 columns |= {"id": rows.column("id").take(at), "training": rows.column("training").take(at)}
-                number += len(lengths)
+                number += count
                 yield pa.RecordBatch.from_pydict(columns)
 
     @F.arrow_udf("double")
@@ -432,23 +440,23 @@ def score(
 
     found = texts.mapInArrow(
         scored,
-        "row bigint, word binary, class int, previous int, following int, n bigint, "
+        "row bigint, word binary, class int, previous int, following int, "
         f"n_tokens bigint, n_known bigint, by_count double, by_model double, id {id_type}, training boolean",
     ).withColumn("word", F.col("word").cast("string"))
     # As a string the word doesn't match how `known` was placed, so both sides
     # shuffle, and Spark can split the partition of a word that is everywhere.
     rest = known.where(~is_sent).select(F.col("word").cast("string").alias("word"), F.col("n").alias("seen"), "vectors")
     count = F.coalesce("seen", F.lit(0))
-    log = F.when(F.col("word").isNull(), 0.0).otherwise(F.col("n") * F.log10(count + F.lit(UNSEEN)))
+    log = F.when(F.col("word").isNull(), 0.0).otherwise(F.log10(count + F.lit(UNSEEN)))
     whole = (
         found.join(rest, "word", "left")
-        .withColumn("fit", F.col("n") * joined("vectors", count, "class", "previous", "following"))
+        .withColumn("fit", joined("vectors", count, "class", "previous", "following"))
         .groupBy("row")
         .agg(
             F.max("id").alias("id"),
             F.max("training").alias("training"),
             F.sum("n_tokens").alias("n_tokens"),
-            (F.sum("n_known") + F.sum(F.when(F.col("seen").isNotNull(), F.col("n")).otherwise(0))).alias("n_known"),
+            (F.sum("n_known") + F.count("seen")).alias("n_known"),
             (F.sum("by_count") + F.sum(log)).alias("base_score"),
             (F.sum("by_model") + F.sum("fit")).alias("score"),
         )
