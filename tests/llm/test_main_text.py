@@ -35,6 +35,18 @@ def test_labels_never_take_the_article_away():
     assert main_text('<ul><li class="ad">x<li>first item<li>second item</ul>', SCORES) == "first item\nsecond item"
 
 
+def test_lists_links_and_labelled_sections_of_an_article_stay():
+    scores = {"": 5.0, "#item": -2.0, "#link": -3.0, "li": -4.0, "ul": -4.0}
+    menu = "<ul>" + "<li><a href='/'>Menu entry</a></li>" * 6 + "</ul>"
+    listed = "<ul><li>first point made</li><li>second point</li></ul>"
+    page = f"""{menu}<article><h1><a href='x'>Linked headline</a></h1>{listed}<p>one two three four</p>
+    <section id="related-work"><p>Others wrote</p></section><p class="share-price">It fell</p><div class="share">Send</div>
+    <ul>{'<li>item</li>' * 12}</ul><p><a href='y'>Read the paper</a></p></article>{menu}"""
+    assert main_text(page, scores).split("\n") == [
+        "Linked headline", "first point made", "second point", "one two three four", "Others wrote", "It fell", *["item"] * 12, "Read the paper"
+    ]
+
+
 def test_very_long_and_broken_pages_end():
     long = "<article>" + "<p>word &amp; word" * 100_000
     assert main_text(long, SCORES).count("\n") == 99_999

@@ -5,7 +5,8 @@ of links negative, and the stretch with the largest sum is the article.  The
 scores come from whole pages whose markup names the article, with everything
 around it counted: what is found mostly inside scores high.  An element whose
 class, id or role says that it is a menu, an advert or the like only scores
-lower.  Elements that can't be read as text, or that HTML has for what surrounds
+lower.  A stretch that starts or ends within a marked article is extended to the
+article's borders.  Elements that can't be read as text, or that HTML has for what surrounds
 an article (`nav`, `footer`), are left out unless they hold the article.
 """
 
@@ -126,7 +127,8 @@ def parts_of(page: str) -> list[tuple[str, str, bool, bool]]:
             elif name != "html":
                 labels = " ".join(a or b or c for a, b, c in LABEL.findall(match[3])).lower() if match[3] else ""
                 sure = name in ASIDE or name == "header" and not inside
-                if sure or labels and ASIDE_LABELS.intersection(WORD.findall(labels)):
+                # Within an article, "related-work" or "share-price" name a part of it.
+                if sure or labels and ASIDE_LABELS.intersection(labels.split() if inside else WORD.findall(labels)):
                     around.append(beside)
                     words.append(0)
                     by_label.append(not sure)
@@ -170,6 +172,12 @@ def main_text(page: str, scores: dict[str, float]) -> str:
         else:
             values.append(0.0 if beside else scores.get(kind, TAG_SCORE))
     first, last = best_stretch(values)
+    # Lists and links at either end of a marked article belong to it.
+    if first < last:
+        while first and parts[first][2] and parts[first - 1][2]:
+            first -= 1
+        while last < len(parts) and parts[last - 1][2] and parts[last][2]:
+            last += 1
     blocks, block = [], []
     for kind, text, _, beside in [*parts[first:last], ("p", "", False, False)]:
         if text:
