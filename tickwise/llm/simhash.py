@@ -6,7 +6,9 @@ cut into 32 segments of two bits, each becomes the vector of its segments' bit
 counts.  One flipped bit moves one count by one, so the Manhattan distance of
 two vectors never exceeds the number of differing bits.  With at most three
 differing bits, one half of the vector is at Manhattan distance 0 or 1, which a
-grid lookup finds; the exact bit distance is then checked on the pairs found.
+grid lookup finds.  The other half then has an octet without a differing bit, which
+is looked up with it, so that few pairs are found by chance; their exact bit
+distance is checked.
 """
 
 from __future__ import annotations
@@ -63,19 +65,30 @@ def near_pairs(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("max_bits must be from 0 to 3")
-    halves = F.array(F.col("fp").bitwiseAND(F.lit(HALF)), F.shiftrightunsigned("fp", 32))
+    low, high = F.col("fp").bitwiseAND(F.lit(HALF)), F.shiftrightunsigned("fp", 32)
+    halves = [F.struct(F.lit(i).alias("half"), near.alias("bits"), rest.alias("rest")) for i, (near, rest) in enumerate([(low, high), (high, low)])]
     # A half's sixteen counts stay packed in one number, two bits for each.
     counts = F.col("bits").bitwiseAND(F.lit(LOW_OF_PAIR)) + F.shiftright("bits", 1).bitwiseAND(F.lit(LOW_OF_PAIR))
-    cells = prints.select("fp", F.posexplode(halves).alias("half", "bits")).select("fp", "half", counts.alias("cell"))
-    # Of two cells at distance 1, one is the other with a single count raised.
+    halved = prints.select("fp", F.inline(F.array(*halves))).select("fp", "half", "rest", counts.alias("counts"))
+
+    def cell(counts: Column, octet: int) -> Column:
+        """Counts, the place of an octet of the other half, and the octet, in one number."""
+        place = F.shiftleft((F.col("half") * 4 + octet).cast("bigint"), 40)
+        return counts + F.shiftleft(F.shiftright("rest", 8 * octet).bitwiseAND(F.lit(255)), 32) + place
+
+    # Of two counts at distance 1, one is the other with a single count raised.  The
+    # other half then differs in two bits at most, so in one of any three octets in none.
     raised = [
-        F.when(F.col("cell").bitwiseAND(F.lit(3 << i)) < F.lit(2 << i), F.col("cell") + F.lit(1 << i))
+        F.when(F.col("counts").bitwiseAND(F.lit(3 << i)) < F.lit(2 << i), cell(F.col("counts") + F.lit(1 << i), octet))
         for i in range(0, 32, 2)
+        for octet in range(3)
     ]
-    probes = cells.select(F.col("fp").alias("other"), "half", F.explode(F.array("cell", *raised)).alias("cell"))
+    same = [cell(F.col("counts"), octet) for octet in range(4)]
+    cells = halved.select("fp", F.explode(F.array(*same)).alias("cell"))
+    probes = halved.select(F.col("fp").alias("other"), F.explode(F.array(*same, *raised)).alias("cell"))
     bits = F.bit_count(F.col("fp").bitwiseXOR(F.col("other")))
     return (
-        cells.join(probes.where("cell IS NOT NULL"), ["half", "cell"])
+        cells.join(probes.where("cell IS NOT NULL"), "cell")
         .where((F.col("fp") != F.col("other")) & (bits <= max_bits))
         .select(F.least("fp", "other").alias("a"), F.greatest("fp", "other").alias("b"))
         .distinct()
