@@ -1,9 +1,10 @@
 """Benchmark passages in documents, by a prefix-filtered join on word shingles.
 
 A passage leaks if a document holds a whole window of its words.  Such a
-document holds every shingle of the window, so also the rarest one: only that
-shingle, the window's prefix, is joined.  The places it proposes must leave room
-for the window, and are then checked shingle by shingle.
+document holds every shingle of the window, so also the rarest one.  A first pass
+over the documents counts the benchmark's shingles; a second one joins only the
+rarest of each window, its prefix.  The places it proposes must leave room for the
+window, and the words there are then compared with it.
 
 Everything is DataFrame operations.  Only tables built from the benchmark are
 broadcast, and they are cut into blocks of bounded size first.
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 SEPARATORS = r"[\x00-/:-`{-\x7f]+"
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
-#: The most shingles that are broadcast at once, some tens of megabytes.
-BLOCK_SHINGLES = 500_000
+#: About the most shingles, or windows, that are broadcast at once: some tens of megabytes.
+BLOCK_SHINGLES = 250_000
 
 
 def words(text: Column) -> Column:
@@ -61,21 +62,9 @@ def find(
         F.col(id_column).alias("id"), F.xxhash64(text_column).alias("version"), F.col(text_column).alias("text")
     )
     windows = windows_of(benchmark, item_column, item_text_column, window_words).checkpoint()
-    sizes, shingles = windows.select(
-        F.collect_set(F.least(F.lit(SHINGLE_WORDS), F.size("words"))), F.coalesce(F.sum(F.size("words")), F.lit(0))
-    ).first()
-    blocks = -(-shingles // block_shingles)
-    found = None
-    for block in range(blocks):
-        part = windows.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == block)
-        hits = _occurrences(texts, part, sorted(sizes))
-        found = hits if found is None else found.unionByName(hits)
+    found = _occurrences(texts, _with_prefixes(texts, windows, block_shingles), block_shingles)
     result = texts.select("id", "version", F.size(words(F.col("text"))).alias("n_words"))
-    item_type = windows.schema["items"].dataType
-    if found is None:
-        result = result.select("id", "n_words", F.lit(0).alias("n_hit"), F.array().cast(item_type).alias("items"))
-        return result.withColumnRenamed("id", id_column)
-    passages = found.groupBy("id", "version").agg(
+    passages = found.join(windows.select("window", "items"), "window").groupBy("id", "version").agg(
         F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans"),
         F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"),
     )
@@ -94,68 +83,61 @@ def find(
         F.col("id").alias(id_column),
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
-        F.coalesce("items", F.array().cast(item_type)).alias("items"),
+        F.coalesce("items", F.array().cast(windows.schema["items"].dataType)).alias("items"),
     )
 
 
-def _occurrences(texts: DataFrame, windows: DataFrame, sizes: list[int]) -> DataFrame:
-    """Where windows occur: (id, version, start, stop, items), positions in words."""
+def _in_blocks(table: DataFrame, key: str, block_rows: int) -> list[DataFrame]:
+    """The rows of a stored table in parts of about `block_rows` rows, by their key; none if it is empty."""
+    blocks = -(-table.count() // block_rows)
+    return [table.where(F.pmod(F.xxhash64(F.col(key), F.lit(1)), F.lit(blocks)) == block) for block in range(blocks)]
+
+
+def _shingles(texts: DataFrame, length: int) -> DataFrame:
+    """Every place in the texts with the hash of the `length` words from there: (id, version, all, at, hash).
+
+    The hash passes over what is missing, so near a text's end it is that of fewer words.
+    """
+    rows = texts.select("id", "version", words(F.col("text")).alias("all")).select("id", "version", "all", F.posexplode("all").alias("at", "word"))
+    return rows.select("id", "version", "all", "at", F.xxhash64("word", *(F.get("all", F.col("at") + i) for i in range(1, length))).alias("hash"))
+
+
+def _with_prefixes(texts: DataFrame, windows: DataFrame, block_rows: int) -> DataFrame:
+    """The windows whose shingles all occur in the texts, each with its rarest: (window, words, size, offset, hash)."""
     size = F.least(F.lit(SHINGLE_WORDS), F.size("words"))
-    cut = F.transform(F.sequence(F.lit(1), F.size("words") - size + 1), lambda at: F.slice("words", at, size))
-    placed = windows.select("window", F.posexplode(cut).alias("offset", "shingle"))
-    shingles = placed.select("shingle").distinct().checkpoint().withColumn("number", F.monotonically_increasing_id())
-    shingles = shingles.checkpoint()
-    placed = placed.join(shingles, "shingle").select("window", "offset", "number").checkpoint()
-
-    # All places of the benchmark's shingles in the documents, found in one pass.
-    places = None
-    for length in sizes:
-        rows = texts.select("id", "version", words(F.col("text")).alias("all")).select(
-            "id", "version", "all", F.posexplode("all").alias("at", "word")
-        )
-        here = [F.col("word"), *(F.get("all", F.col("at") + i) for i in range(1, length))]
-        rows = rows.select("id", "version", "at", F.array(*here).alias("shingle_here"), F.xxhash64(*here).alias("hash"))
-        known = shingles.where(F.size("shingle") == length).select(
-            "number", "shingle", F.xxhash64(*(F.col("shingle")[i] for i in range(length))).alias("hash")
-        )
-        met = rows.join(F.broadcast(known), "hash").where("shingle_here = shingle").select("id", "version", "at", "number")
-        places = met if places is None else places.unionByName(met)
-    places = places.checkpoint()
-
-    # A window's prefix is its rarest shingle; one that no document holds rules the window out.
-    counts = places.groupBy("number").agg(F.count("*").alias("count"))
-    rarity = placed.join(counts, "number", "left").groupBy("window").agg(
-        F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "number")).alias("rarest")
-    )
-    prefixes = rarity.where("rarest.count > 0").select("window", F.col("rarest.offset").alias("offset"), F.col("rarest.number").alias("number"))
-    proposed = (
-        places.join(F.broadcast(prefixes), "number")
-        .where("at >= offset")
-        .select("id", "version", "window", (F.col("at") - F.col("offset")).alias("start"))
-        .distinct()
-    )
-    needed = placed.groupBy("window").agg(F.collect_list(F.struct("offset", "number")).alias("needed"))
-    wanted = proposed.join(F.broadcast(needed), "window").select(
-        "id", "version", "window", "start", F.size("needed").alias("n_needed"), F.inline("needed")
-    )
-    there = places.distinct().select(
-        F.col("id").alias("place_id"), F.col("version").alias("place_version"), "at", F.col("number").alias("place_number")
-    )
-    held = (
-        wanted.join(
-            there,
-            F.col("id").eqNullSafe(F.col("place_id"))
-            & (F.col("version") == F.col("place_version"))
-            & (F.col("start") + F.col("offset") == F.col("at"))
-            & (F.col("number") == F.col("place_number")),
-        )
-        .groupBy("id", "version", "window", "start", "n_needed")
-        .agg(F.count("*").alias("n_held"))
-        .where("n_held = n_needed")
-    )
-    return held.join(F.broadcast(windows), "window").select(
-        "id", "version", "start", (F.col("start") + F.size("words")).alias("stop"), "items"
+
+    def hash_at(at: Column) -> Column:
+        # A window of fewer words than a shingle is hashed as far as it goes.
+        return F.xxhash64(*(F.get("words", at + i) for i in range(SHINGLE_WORDS)))
+
+    offsets = F.sequence(F.lit(0), F.size("words") - size)
+    placed = windows.select("window", size.alias("size"), F.posexplode(F.transform(offsets, hash_at)).alias("offset", "hash")).checkpoint()
+    counts = None
+    for length in range(1, SHINGLE_WORDS + 1):
+        for known in _in_blocks(placed.where(F.col("size") == length).select("hash").distinct().checkpoint(), "hash", block_rows):
+            met = _shingles(texts, length).select("hash").join(F.broadcast(known), "hash").groupBy("hash").agg(F.count("*").alias("count"))
+            counts = met if counts is None else counts.unionByName(met)
+    if counts is None:
+        counts = placed.select("hash", F.lit(0).cast("bigint").alias("count"))
+    # A shingle that no document holds rules its window out.
+    rarest = placed.join(counts, "hash", "left").groupBy("window", "size").agg(
+        F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "hash", "offset")).alias("rarest")
     )
+    return windows.join(rarest.where("rarest.count > 0"), "window").select("window", "words", "size", "rarest.offset", "rarest.hash").checkpoint()
+
+
+def _occurrences(texts: DataFrame, prefixed: DataFrame, block_rows: int) -> DataFrame:
+    """Where windows occur: (id, version, window, start, stop), positions in words."""
+    found = texts.limit(0).select("id", "version", *(F.lit(0).cast(t).alias(c) for c, t in [("window", "bigint"), ("start", "int"), ("stop", "int")]))
+    start, length = F.col("at") - F.col("offset"), F.size("words")
+    for size in range(1, SHINGLE_WORDS + 1):
+        for known in _in_blocks(prefixed.where(F.col("size") == size).drop("size"), "window", block_rows):
+            fits = (start >= 0) & (start + length <= F.size("all"))
+            # Only places with room for the window are cut out, since a slice can't begin before the text.
+            same = F.when(fits, F.slice("all", F.greatest(start, F.lit(0)) + 1, length) == F.col("words"))
+            here = _shingles(texts, size).join(F.broadcast(known), "hash").where(same)
+            found = found.unionByName(here.select("id", "version", "window", start.alias("start"), (start + length).alias("stop")))
+    return found
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
