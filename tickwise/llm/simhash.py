@@ -76,19 +76,16 @@ def near_pairs(prints: DataFrame, max_bits: int = 3) -> DataFrame:
         place = F.shiftleft((F.col("half") * 4 + octet).cast("bigint"), 40)
         return counts + F.shiftleft(F.shiftright("rest", 8 * octet).bitwiseAND(F.lit(255)), 32) + place
 
+    octets = F.array(*(cell(F.col("counts"), octet) for octet in range(4)))
+    cells = halved.select("fp", F.explode(octets).alias("cell"))
     # Of two counts at distance 1, one is the other with a single count raised.  The
     # other half then differs in two bits at most, so in one of any three octets in none.
-    raised = [
-        F.when(F.col("counts").bitwiseAND(F.lit(3 << i)) < F.lit(2 << i), cell(F.col("counts") + F.lit(1 << i), octet))
-        for i in range(0, 32, 2)
-        for octet in range(3)
-    ]
-    same = [cell(F.col("counts"), octet) for octet in range(4)]
-    cells = halved.select("fp", F.explode(F.array(*same)).alias("cell"))
-    probes = halved.select(F.col("fp").alias("other"), F.explode(F.array(*same, *raised)).alias("cell"))
+    raised = [F.when(F.col("counts").bitwiseAND(F.lit(3 << i)) < F.lit(2 << i), F.col("counts") + F.lit(1 << i)) for i in range(0, 32, 2)]
+    near = halved.select("fp", "half", "rest", F.posexplode(F.array("counts", *raised)).alias("raised", "counts")).where("counts IS NOT NULL")
+    probes = near.select(F.col("fp").alias("other"), F.explode(F.slice(octets, 1, F.when(F.col("raised") == 0, 4).otherwise(3))).alias("cell"))
     bits = F.bit_count(F.col("fp").bitwiseXOR(F.col("other")))
     return (
-        cells.join(probes.where("cell IS NOT NULL"), "cell")
+        cells.join(probes, "cell")
         .where((F.col("fp") != F.col("other")) & (bits <= max_bits))
         .select(F.least("fp", "other").alias("a"), F.greatest("fp", "other").alias("b"))
         .distinct()
