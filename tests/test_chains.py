@@ -4,7 +4,7 @@ import random
 
 from tests.conftest import trace_from_csv
 from tests.test_golden import GOLDEN
-from tickwise.operators.chains import critical_path, longest_chains, numbers
+from tickwise.operators.chains import critical_path, dependency_waits, longest_chains, numbers
 from tickwise.plans.overview import build_reports
 
 
@@ -47,6 +47,19 @@ def test_critical_path(spark):
     assert critical_path(trace.limit(0)).collect() == []
 
 
+def test_waits(spark):
+    runs = [("M1", 0, 10), ("R01", 0, 10), ("M2", 0, 7), ("R10_2_1_01_12", 12, 15), ("J3_2", 5, 6), ("R4_9", 1, 2), ("J5_11", 1, 2)]
+    runs += [("task_1", 0, 90), ("M9", 5, 0), (f"R{10**30}_10_2", 15, 16)]
+    lines = [f"i,{task},j,ok,{start},{end},m,1,1,1,1" for task, start, end in runs]
+    trace = trace_from_csv(spark, "\n".join([*lines, lines[0], "i,M2,k,ok,1,99,m,1,1,1,1"]))
+    assert sorted(tuple(r) for r in dependency_waits(trace).collect()) == [
+        ("j", "J3_2", 1, "M2", 7, 5, -2),
+        ("j", f"R{10**30}_10_2", 2, "R10_2_1_01_12", 15, 15, 0),
+        ("j", "R10_2_1_01_12", 3, "M1", 10, 12, 2),
+    ]
+    assert dependency_waits(trace.limit(0)).collect() == []
+
+
 def test_all_figures(spark):
     reports = build_reports(trace_from_csv(spark, GOLDEN), [(2.0, 10.0, 1.0), (2.0, 30.0, 1.0)], iterations=2)
     rows = {(r.report, r.subject, r.item, r.measure): r.value for r in reports.figures().collect()}

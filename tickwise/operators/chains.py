@@ -1,4 +1,4 @@
-"""The chain of dependent tasks that decides how long a job takes.
+"""Tasks that wait for others: the chain that decides how long a job takes, and the waits themselves.
 
 A task's name gives its number and those it waits for: `R5_1_2` is task 5 after
 1 and 2.  Only lower numbers count, so taking a job's tasks by number visits
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.operators.jobs import instances_per_task
-from tickwise.operators.tasks import task_list
+from tickwise.operators.tasks import task_list, task_stats
 from tickwise.schema import TASK_KEY
 
 TASK_NUMBERS = re.compile(r"[A-Z]([0-9]+(?:_[0-9]+)*)")
@@ -75,3 +75,35 @@ def critical_path(trace: DataFrame) -> DataFrame:
         chains,
         "job_name string, task_name string, task_duration bigint, path_length bigint, job_length bigint, slack bigint, is_critical boolean",
     )
+
+
+def dependency_waits(trace: DataFrame) -> DataFrame:
+    """(job_name, task_name, dependency_count, waited_for, ready_time, first_start, wait_ticks) of every task that waits for others.
+
+    Tasks without valid rows play no part.  `waited_for` is the task that ended
+    last, at `ready_time`; the lowest name on ties.  The wait is negative if the
+    task started before that.  Tasks of one number are summed up before the join,
+    so that it has a row for each number that a name lists, however many share it.
+    """
+    # Numbers are compared as text, by length first, since they can have any number of digits.
+    text = F.regexp_extract("task_name", rf"\A{TASK_NUMBERS.pattern}\z", 1)
+    digits = F.transform(F.split(text, "_"), lambda n: F.regexp_replace(n, "^0+(?=[0-9])", ""))
+    parsed = F.transform(digits, lambda n: F.struct(F.length(n).alias("size"), n.alias("digits")))
+    tasks = task_stats(trace).where(text != "").select(*TASK_KEY, "first_start", "last_end", parsed.alias("numbers"))
+    last = F.min(F.struct((-F.col("last_end")).alias("before_zero"), F.col("task_name").alias("name")))
+    ended = tasks.groupBy("job_name", F.col("numbers")[0].alias("number")).agg(F.count("*").alias("n"), last.alias("last"))
+    lower = F.array_distinct(F.filter("numbers", lambda n: n < F.col("numbers")[0]))
+    return (
+        tasks.select(*TASK_KEY, "first_start", F.explode(lower).alias("number"))
+        .join(ended, ["job_name", "number"])
+        .groupBy(*TASK_KEY, "first_start")
+        .agg(F.sum("n").alias("dependency_count"), F.min("last").alias("last"))
+        .select(
+            *TASK_KEY,
+            "dependency_count",
+            F.col("last.name").alias("waited_for"),
+            (-F.col("last.before_zero")).alias("ready_time"),
+            "first_start",
+            (F.col("first_start") + F.col("last.before_zero")).alias("wait_ticks"),
+        )
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwise.operators import chains, diagnosis
 from tickwise.plans.load import CLUSTER_LOAD_AVG_SQL, EXPAND_TICKS_AVG_SQL, MACHINE_LOAD_SQL
 from tickwise.plans.tables import instances
-from tickwise.plans.tasks import FLAG_STRAGGLERS_SQL, JOB_LIST_REPORT_SQL, VALID_INSTANCES_SQL
+from tickwise.plans.tasks import FLAG_STRAGGLERS_SQL, JOB_LIST_REPORT_SQL, TASK_STATS_SQL, VALID_INSTANCES_SQL
 
 JOB_LOAD_SHARE_SQL = f"""
 WITH hot AS (SELECT job_name FROM ({JOB_LIST_REPORT_SQL}) ORDER BY instance_count DESC, job_name LIMIT 1),
@@ -71,6 +71,18 @@ SELECT r.machine_id, COUNT(*) AS instance_count, COUNT(*) FILTER (WHERE is_strag
 FROM r LEFT JOIN l ON l.machine_id = r.machine_id GROUP BY r.machine_id
 """
 
+DEPENDENCY_WAIT_REPORT_SQL = f"""
+WITH t AS (
+  SELECT job_name, task_name, first_start, last_end, string_split(substr(task_name, 2), '_') AS n
+  FROM ({TASK_STATS_SQL}) WHERE regexp_full_match(task_name, '[A-Z][0-9]+(_[0-9]+)*')
+),
+d AS (SELECT DISTINCT job_name, task_name, first_start, CAST(n[1] AS HUGEINT) AS own, CAST(unnest(n[2:]) AS HUGEINT) AS before FROM t)
+SELECT d.job_name, d.task_name, COUNT(*) AS dependency_count, FIRST(b.task_name ORDER BY b.last_end DESC, b.task_name) AS waited_for,
+       MAX(b.last_end) AS ready_time, d.first_start, d.first_start - MAX(b.last_end) AS wait_ticks
+FROM d JOIN t b ON b.job_name = d.job_name AND CAST(b.n[1] AS HUGEINT) = before
+WHERE before < own GROUP BY d.job_name, d.task_name, d.first_start
+"""
+
 
 def job_load_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnosis.job_load_share(instances(spark, data_dir))
@@ -84,6 +96,10 @@ def job_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return chains.critical_path(instances(spark, data_dir))
 
 
+def dependency_wait_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chains.dependency_waits(instances(spark, data_dir))
+
+
 def failed_work_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnosis.failed_work(instances(spark, data_dir))
 
