@@ -87,6 +87,13 @@ def test_similar_jobs_by_every_pair(spark, least):
     assert sorted(map(tuple, similar_jobs(trace(spark, rows), least).collect())) == sorted(expected)
 
 
+def test_pairs_of_jobs_are_not_shuffled(spark):
+    rows = [(f"i{n}", t, f"j{n % 7}", "Terminated", 0, 1, "m", 1) for n in range(40) for t in ("M1", "R2")]
+    plan = similar_jobs(trace(spark, rows))._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("total_a" in line for line in exchanges)
+
+
 def test_top_jobs_of_every_tick(spark):
     rng = random.Random(9)
     rows = []
