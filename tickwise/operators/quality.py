@@ -12,6 +12,15 @@ from tickwise.schema import TRACE_COLUMNS
 TRACE_WIDTH = len(TRACE_COLUMNS)
 
 
+def equal_rows_together(trace: DataFrame) -> DataFrame:
+    """The trace dealt by all its columns, so that grouping equal rows needs no other shuffle.
+
+    Nearly all rows differ.  Grouped before they are dealt, a task would hold all
+    rows of its part of the file, which take many times their stored size.
+    """
+    return trace.select(*TRACE_COLUMNS).repartition(*TRACE_COLUMNS)
+
+
 def distinct_instances(trace: DataFrame) -> DataFrame:
     """Each distinct row once (all eleven columns; NULLs compare equal)."""
     return trace.select(*TRACE_COLUMNS).distinct()
@@ -20,7 +29,7 @@ def distinct_instances(trace: DataFrame) -> DataFrame:
 def duplicate_instance_rows(trace: DataFrame) -> DataFrame:
     """Each row that occurs at least twice, with its number of copies."""
     return (
-        trace.groupBy(*TRACE_COLUMNS)
+        equal_rows_together(trace).groupBy(*TRACE_COLUMNS)
         .agg(F.count("*").alias("copies"))
         .where(F.col("copies") >= 2)
     )
@@ -29,9 +38,8 @@ def duplicate_instance_rows(trace: DataFrame) -> DataFrame:
 def instance_retries(trace: DataFrame) -> DataFrame:
     """Instance names seen in more than one distinct row of the same task.
 
-    Exact copies are removed first with a partial (map-side) aggregation, so
-    even a row copied millions of times is collapsed before any shuffle; the
-    attempts per instance are then counted over distinct rows only.
+    Exact copies are removed first; the attempts per instance are then counted
+    over distinct rows only.
     """
     attempts = distinct_instances(trace).groupBy("job_name", "task_name", "instance_name").agg(
         F.count("*").alias("attempts"),
