@@ -6,6 +6,7 @@ from tickwise.plans import quality
 
 ANALYSES = [
     (quality.duplicate_instance_rows, "keys"),
+    (quality.trace_quality_report, "keys"),
 ]
 
 

@@ -94,7 +94,7 @@ def trace_quality_report(trace: DataFrame) -> DataFrame:
         "no_machine": machine.isNull() | (machine == ""),
         "no_task": F.col("task_name") == "",
     }
-    groups = trace.groupBy(*TRACE_COLUMNS).agg(F.count("*").alias("copies"))
+    groups = equal_rows_together(trace).groupBy(*TRACE_COLUMNS).agg(F.count("*").alias("copies"))
     counts = [F.coalesce(F.sum(F.when(met, F.col("copies"))), F.lit(0)).alias(name) for name, met in checks.items()]
     repeated = F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeated")
     pairs = ", ".join(f"'{name}', `{name}`" for name in TRACE_CHECKS)
