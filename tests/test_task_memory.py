@@ -2,9 +2,10 @@
 
 import pytest
 
-from tickwise.plans import quality
+from tickwise.plans import patterns, quality
 
 ANALYSES = [
+    (patterns.failure_context, "d_load"),
     (quality.duplicate_instance_rows, "keys"),
     (quality.trace_quality_report, "keys"),
 ]

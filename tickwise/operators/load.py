@@ -112,8 +112,13 @@ def sum_changes(changes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def load_changes(intervals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Net change of load and of running instances at each change tick (per key)."""
-    return sum_changes(change_rows(intervals, keys), keys)
+    """Net change of load and of running instances at each change tick (per key).
+
+    With keys, few changes share a tick.  They are dealt before they are summed, so
+    that no task holds a sum for nearly every row of its part of the file.
+    """
+    changes = change_rows(intervals, keys)
+    return sum_changes(changes.repartition(*keys, "tick") if keys else changes, keys)
 
 
 def segments_from_changes(
