@@ -2,9 +2,10 @@
 
 import pytest
 
-from tickwise.plans import patterns, quality
+from tickwise.plans import load, patterns, quality
 
 ANALYSES = [
+    (load.machine_load, "d_load"),
     (patterns.failure_context, "d_load"),
     (quality.duplicate_instance_rows, "keys"),
     (quality.trace_quality_report, "keys"),
