@@ -9,6 +9,7 @@ ANALYSES = [
     (patterns.failure_context, "d_load"),
     (quality.duplicate_instance_rows, "keys"),
     (quality.trace_quality_report, "keys"),
+    (quality.distinct_instances, "keys"),
 ]
 
 

@@ -23,7 +23,7 @@ def equal_rows_together(trace: DataFrame) -> DataFrame:
 
 def distinct_instances(trace: DataFrame) -> DataFrame:
     """Each distinct row once (all eleven columns; NULLs compare equal)."""
-    return trace.select(*TRACE_COLUMNS).distinct()
+    return equal_rows_together(trace).distinct()
 
 
 def duplicate_instance_rows(trace: DataFrame) -> DataFrame:
