@@ -22,3 +22,13 @@ def test_file_is_not_grouped_as_read(spark, small_dir, analysis, grouping):
         # What a task does with the rows it reads stands between the scan and the shuffle above it.
         shuffle = max(i for i, line in enumerate(plan[:scan]) if "Exchange" in line)
         assert not [line for line in plan[shuffle:scan] if "HashAggregate" in line and grouping in line]
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString().splitlines()
+
+
+def test_machine_series_are_summed_in_one_sort(spark, small_dir):
+    plan = plan_of(load.machine_load(spark, small_dir))
+    assert not [line for line in plan if "HashAggregate" in line]
+    assert len([line for line in plan if "Exchange" in line]) == len([line for line in plan if " Sort [" in line]) == 1

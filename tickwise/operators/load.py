@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.exact import EXACT_TYPE, exact
 from tickwise.functions.parse import is_finite
-from tickwise.operators.scan import DEFAULT_WIDTH, running_totals
+from tickwise.operators.scan import BUCKET, DEFAULT_WIDTH, bucket_of, running_totals
 from tickwise.sources.storage import materialize
 
 METRICS = {"avg": "cpu_avg", "max": "cpu_max"}
@@ -142,6 +142,34 @@ def segments_from_changes(
     )
 
 
+def cut_segments(
+    intervals: DataFrame, keys: Sequence[str], width: int = DEFAULT_WIDTH, partitions: int | None = None
+) -> DataFrame:
+    """Constant-load busy segments per key (see load_segments), cut at every `width` ticks.
+
+    Runs are cut there first, so that each piece of a series is summed by itself, in
+    one sort.  No task holds a whole series, however long it is.  The pieces are
+    numbered by the column `_bucket`, and dealt to so many `partitions`, if given.
+    """
+    size = F.lit(int(width)).cast("bigint")
+    spans = intervals.withColumn("_last", F.col("end_time") - 1)
+    spans = spans.withColumn("_from", bucket_of("start_time", width)).withColumn("_to", bucket_of("_last", width) + 1)
+    pieces = explode_range(spans, "_from", "_to", BUCKET)
+    pieces = pieces.withColumn("start_time", F.greatest("start_time", F.col(BUCKET) * size))
+    pieces = pieces.withColumn("end_time", F.least("end_time", F.col(BUCKET) * size + size))
+    part = [*keys, BUCKET]
+    changes = change_rows(pieces, part)
+    if partitions:
+        changes = changes.repartition(partitions, *part)
+    scanned = running_totals(
+        changes, part, "tick", sums={"load": "d_load", "active": "d_active"}, next_order="next_tick", width=None
+    )
+    # Of the changes at one tick, the last has them all in its sums and sees a later tick.
+    return scanned.where((F.col("active") > 0) & (F.col("next_tick") > F.col("tick"))).select(
+        *part, F.col("tick").alias("seg_start"), F.col("next_tick").alias("seg_end"), "load", "active"
+    )
+
+
 def load_segments(
     intervals: DataFrame, keys: Sequence[str] = (), width: int | None = DEFAULT_WIDTH
 ) -> DataFrame:
@@ -150,9 +178,11 @@ def load_segments(
     Each row covers ticks seg_start <= t < seg_end, during which `active`
     intervals run with exact summed CPU `load` (a decimal).  Idle stretches
     are absent.  Adjacent segments may share a load when only the instance count
-    changed between them.
+    changed between them, or where the series of a key is cut.
     """
-    return segments_from_changes(load_changes(intervals, keys), keys, width)
+    if keys:
+        return cut_segments(intervals, keys, width or DEFAULT_WIDTH).drop(BUCKET)
+    return segments_from_changes(load_changes(intervals), width=width)
 
 
 def segments_to_ticks(segments: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -167,11 +197,7 @@ def cluster_load(trace: DataFrame, metric: str = "avg", width: int = DEFAULT_WID
 
 
 def machine_segments(trace: DataFrame, width: int | None = None) -> DataFrame:
-    """Per-machine constant-load segments on maximum CPU.
-
-    Each machine's changes are scanned in one window partition: their number is
-    bounded by the ticks the machine is busy, however many rows it ran.
-    """
+    """Per-machine constant-load segments on maximum CPU."""
     return load_segments(cpu_intervals(trace, "max"), keys=["machine_id"], width=width)
 
 

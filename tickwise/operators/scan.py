@@ -37,6 +37,15 @@ def bucket_of(order: str, width: int) -> Column:
     return F.coalesce(F.expr(f"(`{order}` - pmod(`{order}`, {w}L)) div {w}L"), F.lit(0).cast("bigint"))
 
 
+def small_tasks(df: DataFrame) -> int:
+    """A number of partitions for rows that become many more within their task.
+
+    Adaptive execution joins partitions by the size of what goes in, but leaves a
+    number that was asked for as it is.
+    """
+    return 8 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _window(keys: Sequence[str], order: str):
     return Window.partitionBy(*keys).orderBy(order)
 
