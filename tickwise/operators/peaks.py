@@ -90,6 +90,20 @@ def segment_probe_ticks(segments: DataFrame, keys: Sequence[str] = ()) -> DataFr
     return segments.select(*keys, F.explode(F.sequence(F.col("seg_start"), last)).alias("tick"), "load")
 
 
+def peak_segments(segments: DataFrame, part: Sequence[str]) -> DataFrame:
+    """The segments that decide the peaks of a series, found in each piece of it (`part`) alone.
+
+    A rise is higher than all before it in its piece.  Only the segment after such
+    a one can close a peak that it opened, or the first of the next piece.  The
+    others change nothing, and on a busy series they are most.
+    """
+    earlier = Window.partitionBy(*part).orderBy("seg_start")
+    highest = F.max("load").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    marked = segments.withColumn("_record", F.coalesce(F.col("load") > highest, F.lit(True)))
+    marked = marked.withColumn("_after", F.lag("_record", 1, False).over(earlier))
+    return marked.where("_record OR _after").drop("_record", "_after")
+
+
 def rank_peaks(peaks: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add peak_rank = 1, 2, ... by usage descending, start ascending, duration descending.
 

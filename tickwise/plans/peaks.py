@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.exact import exact
 from tickwise.functions.parse import is_finite
 from tickwise.operators import load, peaks, report_lines
-from tickwise.operators.scan import DEFAULT_WIDTH, running_totals
+from tickwise.operators.scan import BUCKET, DEFAULT_WIDTH, running_totals
 from tickwise.plans.load import (
     CLUSTER_LOAD_AVG_SQL,
     CLUSTER_LOAD_MAX_SQL,
@@ -166,14 +166,16 @@ def peak_drivers_of(trace: DataFrame, metric: str = "avg", width: int = DEFAULT_
     )
 
 
-def ranked_machine_peaks(trace: DataFrame, width: int | None = None) -> DataFrame:
+def ranked_machine_peaks(trace: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     """(machine_id, peak_rank, peak_start, usage, duration) of each machine's max-CPU load.
 
-    Each machine's series is scanned in its own window partition (see machine_segments).
+    Only the segments that decide its peaks are put together and scanned in one
+    window partition for each machine.
     """
     keys = ["machine_id"]
-    segments = load.machine_segments(trace, width)
-    found = peaks.detect_peaks(peaks.segment_probe_ticks(segments, keys), keys, width=width)
+    segments = load.cut_segments(load.cpu_intervals(trace, "max"), keys, width)
+    segments = peaks.peak_segments(segments, [*keys, BUCKET])
+    found = peaks.detect_peaks(peaks.segment_probe_ticks(segments, keys), keys, width=None)
     return peaks.rank_peaks(peaks.with_double_usage(found), keys)
 
 
