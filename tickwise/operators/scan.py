@@ -43,7 +43,7 @@ def small_tasks(df: DataFrame) -> int:
     Adaptive execution joins partitions by the size of what goes in, but leaves a
     number that was asked for as it is.
     """
-    return 8 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _window(keys: Sequence[str], order: str):
