@@ -41,11 +41,16 @@ def test_machine_series_are_summed_in_one_sort(spark, small_dir):
 
 def test_pieces_of_one_job_are_dealt_to_small_tasks(spark, small_dir):
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    for analysis, keys in ((patterns.top_jobs_per_tick, "job_name"),):
+    for analysis, keys in ((patterns.top_jobs_per_tick, "job_name"), (patterns.machine_affinity, "machine_id")):
         dealt = [line for line in plan_of(analysis(spark, small_dir)) if f"hashpartitioning({keys}" in line and "REPARTITION_BY_NUM" in line]
         assert dealt and all(f", {4 * usual})" in line for line in dealt)
 
 
+def test_pairs_of_jobs_are_dealt_once_by_number(spark, small_dir):
+    dealt = [line for line in plan_of(patterns.machine_affinity(spark, small_dir)) if "hashpartitioning(a#" in line and ", b#" in line]
+    assert len(dealt) == 1 and "job_name" not in dealt[0]
+
+
 def test_machine_peaks_need_few_segments(spark):
     rng = random.Random(4)
     rows = []
