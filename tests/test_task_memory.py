@@ -41,7 +41,8 @@ def test_machine_series_are_summed_in_one_sort(spark, small_dir):
 
 def test_pieces_of_one_job_are_dealt_to_small_tasks(spark, small_dir):
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    for analysis, keys in ((patterns.top_jobs_per_tick, "job_name"), (patterns.machine_affinity, "machine_id")):
+    cases = [(patterns.top_jobs_per_tick, "job_name"), (patterns.machine_affinity, "machine_id"), (peaks.machine_load_peaks, "machine_id")]
+    for analysis, keys in cases:
         dealt = [line for line in plan_of(analysis(spark, small_dir)) if f"hashpartitioning({keys}" in line and "REPARTITION_BY_NUM" in line]
         assert dealt and all(f", {4 * usual})" in line for line in dealt)
 

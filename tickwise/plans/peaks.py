@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.exact import exact
 from tickwise.functions.parse import is_finite
 from tickwise.operators import load, peaks, report_lines
-from tickwise.operators.scan import BUCKET, DEFAULT_WIDTH, running_totals
+from tickwise.operators.scan import BUCKET, DEFAULT_WIDTH, running_totals, small_tasks
 from tickwise.plans.load import (
     CLUSTER_LOAD_AVG_SQL,
     CLUSTER_LOAD_MAX_SQL,
@@ -174,7 +174,7 @@ def ranked_machine_peaks(trace: DataFrame, width: int = DEFAULT_WIDTH) -> DataFr
     """
     keys = ["machine_id"]
     segments = load.cut_segments(load.cpu_intervals(trace, "max"), keys, width)
-    segments = peaks.peak_segments(segments, [*keys, BUCKET])
+    segments = peaks.peak_segments(segments, [*keys, BUCKET]).repartition(small_tasks(trace), *keys)
     found = peaks.detect_peaks(peaks.segment_probe_ticks(segments, keys), keys, width=None)
     return peaks.rank_peaks(peaks.with_double_usage(found), keys)
 
