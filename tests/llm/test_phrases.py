@@ -3,6 +3,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tickwise.llm import phrases
@@ -66,7 +67,7 @@ def test_spills_and_long_texts(spark, monkeypatch):
     rows = texts(150, 3)
     rows.append(("en", " ".join(t for _, t in rows if t)))
     expected = by_hand(rows, 8, 40)
-    for name, value in {"MOST_ENTRIES": 60, "SORTED_AT_ONCE": 100, "READ_AT_ONCE": 13, "MOST_WORDS": 30, "COUNTED_AT_ONCE": 9}.items():
+    for name, value in {"MOST_ENTRIES": 60, "SORTED_AT_ONCE": 100, "READ_AT_ONCE": 13, "MOST_WORDS": 30, "COUNTED_AT_ONCE": 9, "TEXTS_AT_ONCE": 7}.items():
         monkeypatch.setattr(phrases, name, value)
     table = spark.createDataFrame([(lang, text) for lang, text in rows], "lang STRING, text STRING").coalesce(1)
     counted = mine(table, least=8, most=40)
@@ -87,5 +88,22 @@ def test_trie_counts_like_a_dictionary():
     assert {int(c): int(n) for run in runs for c, n in zip(*run, strict=True)} == plain
 
 
+def test_remembers_frequent_words_only():
+    held = phrases.Words(bytes(phrases.MAP_BITS // 8), {})
+    its = held.of("en")
+    assert not any(its[b"w%d" % i] for i in range(1000)) and list(its) == [phrases.BREAK]
+
+
+def test_runs_hold_three_bytes_a_phrase():
+    held = phrases.Words(b"\xff" * (phrases.MAP_BITS // 8), {})
+    batch = pa.record_batch({"lang": ["en"] * 2, "text": [b"a b c. a b", b"b a b"]})
+    (run,) = (run for run in phrases.runs(iter([batch]), held, 5) if len(run.codes))
+    found = phrases.hash_runs(run, held, 5, 30).to_pylist()
+    expected = {(int(key) >> 24, int(key) & 0xFFFFFF): int(n) for keys, _, ns in phrases.dealt(run, held, 5) for key, n in zip(keys, ns, strict=True)}
+    assert sorted(expected.values()) == [1, 1, 1, 1, 3]
+    assert all(len(row["keys"]) == 3 * len(row["counts"]) for row in found)
+    assert {(row["part"], key): n for row in found for key, n in zip(phrases.unpacked(row["keys"]).tolist(), row["counts"], strict=True)} == expected
+
+
 def test_no_rows(spark):
     assert found(spark, []) == [] and found(spark, [("en", None), (None, "a b")]) == []

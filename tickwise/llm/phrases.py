@@ -34,16 +34,20 @@ MOST_IDS = (1 << WORD_BITS) - 1
 MOST_WORDS = 500_000
 #: Bits of the maps of frequent words and phrases (16 MB each); with more of them than this, the maps save less work.
 MAP_BITS = 1 << 27
+#: Bits of a phrase's hash within its part.  They fill three bytes.
+KEY_BITS = 24
 #: The runs of a prefix are cut so that no part has much more than one in so many of all words.
 SLICES = 2000
 #: Words of all texts for each part in which runs are merged.
 PART_WORDS = 500_000
 #: Entries at which a hash container bursts, and at which half of the trie is spilled.
 BURST = 4096
-MOST_ENTRIES = 1_500_000
+MOST_ENTRIES = 500_000
 #: Words whose phrases are sorted together, and the most of one text that are read at once.
-SORTED_AT_ONCE = 1_000_000
+SORTED_AT_ONCE = 500_000
 READ_AT_ONCE = 30_000
+#: Phrases that are turned into text at once.
+TEXTS_AT_ONCE = 100_000
 #: Distinct words that a task counts before it passes them on.
 COUNTED_AT_ONCE = 400_000
 
@@ -149,7 +153,7 @@ class Words:
         self.begin()
 
     def begin(self) -> None:
-        self.words, self.langs, self.hashes, self.slices = [b""], [""], [0], [1]
+        self.words, self.langs, self.hashes, self.slices = [b""], [""], array("Q", [0]), array("Q", [1])
         self.by_lang: dict[str, dict[bytes, int]] = {}
 
     def of(self, lang: str) -> dict[bytes, int]:
@@ -160,6 +164,8 @@ class Words:
 
 
 class _Places(dict):
+    """Rare words are looked up each time: there are too many of them to remember."""
+
     def __init__(self, owner: Words, lang: str) -> None:
         self.owner, self.lang, self.seed = owner, lang, xxhash.xxh64_intdigest(lang, seed=42)
         self[BREAK] = 0
@@ -167,14 +173,13 @@ class _Places(dict):
     def __missing__(self, word: bytes) -> int:
         value = xxhash.xxh64_intdigest(word, seed=self.seed)
         bit, held = value % MAP_BITS, self.owner
-        if held.frequent[bit >> 3] >> (bit & 7) & 1:
-            self[word] = len(held.words)
-            held.words.append(word)
-            held.langs.append(self.lang)
-            held.hashes.append(value >> 32)
-            held.slices.append(held.all_slices.get((self.lang, word.decode()), 1))
-        else:
-            self[word] = 0
+        if not held.frequent[bit >> 3] >> (bit & 7) & 1:
+            return 0
+        self[word] = len(held.words)
+        held.words.append(word)
+        held.langs.append(self.lang)
+        held.hashes.append(value >> 32)
+        held.slices.append(held.all_slices.get((self.lang, word.decode()), 1))
         return self[word]
 
 
@@ -202,15 +207,21 @@ def mix(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
     return hashes * np.uint64(31) + following
 
 
-def dealt(run: Run, held: Words, parts: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]]:
-    """The part, hash, words' places and count of each phrase of a run, by length.
+def keyed(first: np.ndarray, slices: np.ndarray, mixed: np.ndarray, parts: int) -> np.ndarray:
+    """The part of each phrase, followed by `KEY_BITS` bits of its hash.
 
     A phrase belongs to the part of its first word; common first words have several.
+    Which of them it is must not follow from the bits that are kept.
     """
+    piece = (mixed * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % slices
+    return (first + piece) % np.uint64(parts) << np.uint64(KEY_BITS) | mixed & np.uint64((1 << KEY_BITS) - 1)
+
+
+def dealt(run: Run, held: Words, parts: int) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray]]:
+    """The key (see `keyed`), words' places and count of each phrase of a run, by length."""
     hashes, slices = np.array(held.hashes, np.uint64), np.array(held.slices, np.uint64)
     for its, n in run.beginnings():
-        mixed = reduce(mix, (hashes[w] for w in its))
-        yield (hashes[its[0]] + mixed % slices[its[0]]) % np.uint64(parts), mixed, its, n
+        yield keyed(hashes[its[0]], slices[its[0]], reduce(mix, (hashes[w] for w in its)), parts), its, n
 
 
 def cut_by_part(part: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -220,39 +231,59 @@ def cut_by_part(part: np.ndarray) -> tuple[pa.Array, np.ndarray]:
 
 
 def hash_runs(run: Run, held: Words, parts: int, least: int) -> pa.RecordBatch:
-    """A row for each part with the sorted hashes (32 bits) of its phrases and their counts (up to `least`)."""
+    """A row for each part with the sorted hashes (three bytes each) of its phrases and their counts (up to `least`)."""
     keys, numbers = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for part, mixed, _, n in dealt(run, held, parts):
-        keys.append(part << np.uint64(32) | mixed & np.uint64(0xFFFFFFFF))
+    for its, _, n in dealt(run, held, parts):
+        keys.append(its)
         numbers.append(n)
     key = np.concatenate(keys)
     order = np.argsort(key)
     key, n = key[order], np.minimum(np.concatenate(numbers)[order], least).astype(np.min_scalar_type(least))
-    part, bounds = cut_by_part(key >> np.uint64(32))
+    part, bounds = cut_by_part(key >> np.uint64(KEY_BITS))
+
+    def packed(values: np.ndarray, width: int) -> pa.Array:
+        return pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(bounds * np.int32(width)), pa.py_buffer(values)])
 
-    def packed(values: np.ndarray) -> pa.Array:
-        return pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(bounds * np.int32(values.itemsize)), pa.py_buffer(values)])
+    kept = np.ascontiguousarray(key.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3])
+    return pa.RecordBatch.from_arrays([part, packed(kept, 3), packed(n, n.itemsize)], ["part", "keys", "counts"])
 
-    return pa.RecordBatch.from_arrays([part, packed(key.astype(np.uint32)), packed(n)], ["part", "keys", "counts"])
 
+def unpacked(keys: bytes) -> np.ndarray:
+    """The numbers of three bytes each that `hash_runs` has written."""
+    out = np.zeros((len(keys) // 3, 4), np.uint8)
+    out[:, :3] = np.frombuffer(keys, np.uint8).reshape(-1, 3)
+    return out.view("<u4").ravel()
 
-def text_runs(run: Run, held: Words, parts: int) -> pa.RecordBatch:
-    """A row for each part with its phrases, their languages and counts."""
-    texts, langs = pa.array(held.words, pa.binary()).cast(pa.string()), pa.array(held.langs)
-    places, first, text, numbers = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [pa.array([], pa.string())], [np.zeros(0, np.int64)]
-    for part, _, its, n in dealt(run, held, parts):
-        places.append(part)
-        first.append(its[0])
-        text.append(pc.binary_join_element_wise(*(texts.take(pa.array(w)) for w in its), " "))
+
+def text_runs(run: Run, held: Words, parts: int) -> Iterator[pa.RecordBatch]:
+    """A row for each part with its phrases, their languages and counts.
+
+    Phrases are put in order as numbers, and only some parts at a time become text.
+    """
+    keys, places, numbers = [np.zeros(0, np.uint64)], [np.zeros((LONGEST, 0), np.uint32)], [np.zeros(0, np.int64)]
+    for key, its, n in dealt(run, held, parts):
+        keys.append(key >> np.uint64(KEY_BITS))
+        places.append(np.zeros((LONGEST, len(n)), np.uint32))
+        places[-1][: len(its)] = its
         numbers.append(n)
-    part = np.concatenate(places)
+    part = np.concatenate(keys)
     order = np.argsort(part, kind="stable")
-    values = [langs.take(pa.array(np.concatenate(first)[order])), pa.concat_arrays(text).take(pa.array(order)), pa.array(np.concatenate(numbers)[order])]
+    places, numbers = np.concatenate(places, axis=1)[:, order], np.concatenate(numbers)[order]
     part, bounds = cut_by_part(part[order])
-    return pa.RecordBatch.from_arrays([part, *(pa.ListArray.from_arrays(pa.array(bounds), v) for v in values)], ["part", "lang", "phrase", "n"])
+
+    # Null where a phrase has no further word, so that it adds nothing to the text.
+    texts, langs = pa.array([None, *held.words[1:]], pa.binary()).cast(pa.string()), pa.array(held.langs)
+    cuts = np.unique(np.append(np.searchsorted(bounds, np.arange(0, len(numbers), TEXTS_AT_ONCE)), len(part))).tolist()
+    for first, last in zip(cuts, cuts[1:]):
+        low, high = bounds[first], bounds[last]
+        its = [pa.array(words) for words in places[:, low:high]]
+        phrases = pc.binary_join_element_wise(*(texts.take(words) for words in its), " ", null_handling="skip")
+        values = [langs.take(its[0]), phrases, pa.array(numbers[low:high])]
+        lists = [pa.ListArray.from_arrays(pa.array(bounds[first : last + 1] - low), v) for v in values]
+        yield pa.RecordBatch.from_arrays([part[first:last], *lists], ["part", "lang", "phrase", "n"])
 
 
-def runs(batches: Iterator[pa.RecordBatch], held: Words, known: bytes | None = None) -> Iterator[Run]:
+def runs(batches: Iterator[pa.RecordBatch], held: Words, parts: int, known: bytes | None = None) -> Iterator[Run]:
     """Sorted runs of the phrases in texts and their counts.  From each word on, the longest phrase stands for all that begin it.
 
     With a map of `known` phrases, a phrase goes on only as long as the map has it.
@@ -284,7 +315,7 @@ def runs(batches: Iterator[pa.RecordBatch], held: Words, known: bytes | None = N
         new = np.flatnonzero(new)
         ids[new] = np.arange(len(places), len(places) + len(new))
         places.extend(new.tolist())
-        code = reduce(lambda code, word: code << np.uint64(WORD_BITS) | word, ids[phrases].astype(np.uint64))
+        code = reduce(lambda code, word: code << np.uint64(WORD_BITS) | ids[word], phrases, np.zeros(phrases.shape[1], np.uint64))
         trie.add(*np.unique(code, return_counts=True))
         if trie.size > MOST_ENTRIES:
             yield spilled(MOST_ENTRIES // 2)
@@ -294,14 +325,14 @@ def runs(batches: Iterator[pa.RecordBatch], held: Words, known: bytes | None = N
         nonlocal ids
         ids = np.append(ids, np.zeros(len(held.words) - len(ids), np.uint16))
         found, size = np.append(np.frombuffer(read, np.uint32), np.zeros(LONGEST, np.uint32)), len(read)
-        hashes = np.array(held.hashes, np.uint64)[found]
+        hashes, slices = np.array(held.hashes, np.uint64)[found], np.array(held.slices, np.uint64)[found[:size]]
         phrases, mixed, there = [found[:size]], hashes[:size], found[:size] > 0
         there[again] = False
         for length in range(1, LONGEST):
             following, mixed = found[length : size + length], mix(mixed, hashes[length : size + length])
             there = there & (following > 0)
             if known:
-                there &= has(known, mixed)
+                there &= has(known, keyed(hashes[:size], slices, mixed, parts))
             phrases.append(following * there)
         yield from count(np.stack(phrases)[:, phrases[1] > 0])
         del read[:], again[:]
@@ -326,9 +357,9 @@ def runs(batches: Iterator[pa.RecordBatch], held: Words, known: bytes | None = N
     yield spilled(0)
 
 
-def has(known: bytes, hashes: np.ndarray) -> np.ndarray:
-    """Whether a map has the bit of each hash."""
-    place = hashes % np.uint64(MAP_BITS)
+def has(known: bytes, keys: np.ndarray) -> np.ndarray:
+    """Whether a map has the bit of each key."""
+    place = keys % np.uint64(MAP_BITS)
     return np.frombuffer(known, np.uint8)[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
 
 
@@ -347,16 +378,17 @@ def frequent_phrases(texts: DataFrame, frequent: bytes, slices: dict[tuple[str,
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = Words(frequent, slices)
-        for run in runs(batches, held):
+        for run in runs(batches, held, parts):
             yield hash_runs(run, held, parts, least)
 
     def merged(table: pa.Table) -> pa.Table:
         keys, counts = (b"".join(table[name].to_pylist()) for name in ("keys", "counts"))
-        keys, counts = np.frombuffer(keys, np.uint32), np.frombuffer(counts, np.min_scalar_type(least))
+        keys, counts = unpacked(keys), np.frombuffer(counts, np.min_scalar_type(least))
         order = np.argsort(keys, kind="stable")
         keys, starts = np.unique(keys[order], return_index=True)
         keys = keys[np.add.reduceat(counts[order], starts, dtype=np.int64) >= least]
-        return pa.table({"place": pa.array((keys % MAP_BITS).astype(np.int32))})
+        places = (table["part"][0].as_py() << KEY_BITS | keys.astype(np.int64)) % MAP_BITS
+        return pa.table({"place": pa.array(places.astype(np.int32))})
 
     return texts.mapInArrow(counted, "part int, keys binary, counts binary").groupBy("part").applyInArrow(merged, "place int")
 
@@ -366,8 +398,8 @@ def count_phrases(texts: DataFrame, frequent: bytes, slices: dict[tuple[str, str
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = Words(frequent, slices)
-        for run in runs(batches, held, known):
-            yield text_runs(run, held, parts)
+        for run in runs(batches, held, parts, known):
+            yield from text_runs(run, held, parts)
 
     def merged(table: pa.Table) -> pa.Table:
         phrases = pa.table({name: pc.list_flatten(table[name]) for name in ("lang", "phrase", "n")})
