@@ -1,6 +1,7 @@
 """Properties checked against brute force on seeded random inputs."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,6 +127,26 @@ def test_long_intervals_expand_in_chunks(spark):
     assert len(series) == 10_008 and series[9_995] == 1.5 and series[10_001] == 0.5
 
 
+@pytest.mark.parametrize("metric", ["avg", "max"])
+def test_ticks_are_dealt_evenly_from_one_file_part(spark, metric):
+    # One long run, and many equal ones that start together.
+    rows = [("i", "t", "j", "ok", -5, 20_000, "m", 1.0, 2.0, 1.0, 1.0)]
+    rows += [("k", "t", "j", "ok", 700, 740, None, 0.5, 1.5, 1.0, 1.0)] * 500
+    trace = spark.createDataFrame(rows, TRACE_SCHEMA).coalesce(1)
+    ticks = load.expand_ticks(load.cpu_intervals(trace, metric))
+    long_cpu, short_cpu = (1.0, 0.5) if metric == "avg" else (2.0, 1.5)
+    expected = Counter({("m", t, long_cpu): 1 for t in range(-5, 20_000)})
+    expected.update({("", t, short_cpu): 500 for t in range(700, 740)})
+    assert Counter(map(tuple, ticks.collect())) == expected
+    per_task = [r["count"] for r in ticks.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(per_task) < sum(per_task) / 2
+
+
+def test_no_intervals_expand_to_no_ticks(spark):
+    assert load.expand_ticks(load.cpu_intervals(spark.createDataFrame([], TRACE_SCHEMA))).count() == 0
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_peak_drivers_against_brute_force(spark, seed):
     from tickwise.plans.peaks import peak_drivers_of

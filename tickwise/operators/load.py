@@ -83,9 +83,36 @@ def explode_range(df: DataFrame, start: str, end: str, out: str = "tick", chunk:
     return chunked.withColumn(out, F.explode(F.sequence(F.col("_chunk"), last))).drop("_chunk")
 
 
+def cut_intervals(intervals: DataFrame, width: int) -> DataFrame:
+    """The intervals cut at every multiple of `width` ticks, the pieces numbered by the column `_bucket`."""
+    size = F.lit(int(width)).cast("bigint")
+    spans = intervals.withColumn("_last", F.col("end_time") - 1)
+    spans = spans.withColumn("_from", bucket_of("start_time", width)).withColumn("_to", bucket_of("_last", width) + 1)
+    pieces = explode_range(spans, "_from", "_to", BUCKET)
+    pieces = pieces.withColumn("start_time", F.greatest("start_time", F.col(BUCKET) * size))
+    return pieces.withColumn("end_time", F.least("end_time", F.col(BUCKET) * size + size))
+
+
+#: Longest piece, in ticks, of an interval that is expanded within one task.
+PIECE_TICKS = 256
+
+
 def expand_ticks(intervals: DataFrame) -> DataFrame:
-    """One (machine_id, tick, cpu) row per tick of every interval; nothing is summed."""
-    return explode_range(intervals, "start_time", "end_time").select("machine_id", "tick", "cpu")
+    """One (machine_id, tick, cpu) row per tick of every interval; nothing is summed.
+
+    The rows are many times the intervals, so a file read by few tasks, or one with
+    long intervals in one place, would leave most cores idle.  Intervals are cut into
+    short pieces, and these are dealt evenly to tasks.  They are dealt by time, since
+    files with few different ticks are small; pieces that start together are told
+    apart by their number, so that a tick where very many start is dealt out too.
+    """
+    pieces = cut_intervals(intervals, PIECE_TICKS).select("machine_id", "start_time", "end_time", "cpu")
+    # Adaptive execution would join tasks by the size of the pieces, if their number were left to it.
+    tasks = int(intervals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = pieces.withColumn("_piece", F.monotonically_increasing_id())
+    dealt = numbered.repartitionByRange(tasks, "start_time", "_piece")
+    ticks = F.explode(F.sequence("start_time", F.col("end_time") - 1))
+    return dealt.select("machine_id", ticks.alias("tick"), "cpu")
 
 
 def change_rows(intervals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -151,12 +178,7 @@ def cut_segments(
     one sort.  No task holds a whole series, however long it is.  The pieces are
     numbered by the column `_bucket`, and dealt to so many `partitions`, if given.
     """
-    size = F.lit(int(width)).cast("bigint")
-    spans = intervals.withColumn("_last", F.col("end_time") - 1)
-    spans = spans.withColumn("_from", bucket_of("start_time", width)).withColumn("_to", bucket_of("_last", width) + 1)
-    pieces = explode_range(spans, "_from", "_to", BUCKET)
-    pieces = pieces.withColumn("start_time", F.greatest("start_time", F.col(BUCKET) * size))
-    pieces = pieces.withColumn("end_time", F.least("end_time", F.col(BUCKET) * size + size))
+    pieces = cut_intervals(intervals, width)
     part = [*keys, BUCKET]
     changes = change_rows(pieces, part)
     if partitions:
