@@ -139,7 +139,7 @@ def test_ticks_are_dealt_evenly_from_one_file_part(spark, metric):
     expected.update({("", t, short_cpu): 500 for t in range(700, 740)})
     assert Counter(map(tuple, ticks.collect())) == expected
     per_task = [r["count"] for r in ticks.groupBy(F.spark_partition_id()).count().collect()]
-    assert len(per_task) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(per_task) == 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert max(per_task) < sum(per_task) / 2
 
 

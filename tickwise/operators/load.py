@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.exact import EXACT_TYPE, exact
 from tickwise.functions.parse import is_finite
-from tickwise.operators.scan import BUCKET, DEFAULT_WIDTH, bucket_of, running_totals
+from tickwise.operators.scan import BUCKET, DEFAULT_WIDTH, bucket_of, running_totals, small_tasks
 from tickwise.sources.storage import materialize
 
 METRICS = {"avg": "cpu_avg", "max": "cpu_max"}
@@ -107,10 +107,8 @@ def expand_ticks(intervals: DataFrame) -> DataFrame:
     apart by their number, so that a tick where very many start is dealt out too.
     """
     pieces = cut_intervals(intervals, PIECE_TICKS).select("machine_id", "start_time", "end_time", "cpu")
-    # Adaptive execution would join tasks by the size of the pieces, if their number were left to it.
-    tasks = int(intervals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbered = pieces.withColumn("_piece", F.monotonically_increasing_id())
-    dealt = numbered.repartitionByRange(tasks, "start_time", "_piece")
+    dealt = numbered.repartitionByRange(small_tasks(intervals), "start_time", "_piece")
     ticks = F.explode(F.sequence("start_time", F.col("end_time") - 1))
     return dealt.select("machine_id", ticks.alias("tick"), "cpu")
 
